@@ -107,9 +107,17 @@ def stage_orders(orders: DataFrame, tz: str = TZ) -> DataFrame:
     )
 
 
-def stage_order_items(orders: DataFrame, tz: str = TZ) -> DataFrame:
-    """One row per line item of the current orders, with order header fields."""
+def order_item_rows(orders: DataFrame, tz: str = TZ) -> DataFrame:
+    """Line items of the current orders with every order header field jobs read.
+
+    Read straight from the nested array of each order document, so lines and
+    their header need no join. :func:`stage_order_items` selects the staged
+    columns; the accounting export also reads the refund links and the
+    ship-to state.
+    """
     d = F.col("doc")
+    refund = F.get(F.filter(d["linkedOrders"], lambda x: x["purchaseType"] == F.lit("Refund")), 0)
+    ship_to = F.from_json(d["shipTo"], D.ADDRESS)
     header = orders.select(
         F.col("id").alias("order_id"),
         d["customerId"].alias("customer_id"),
@@ -121,21 +129,16 @@ def stage_order_items(orders: DataFrame, tz: str = TZ) -> DataFrame:
         d["metaData"]["event-fee-or-wine"].alias("event_fee_or_wine"),
         d["salesAssociate"]["accountId"].alias("associate_id"),
         d["salesAssociate"]["name"].alias("associate_name"),
+        d["refundOrderId"].alias("refund_order_id"),
+        refund["orderId"].alias("linked_order_id"),
+        ship_to["stateCode"].alias("state_code"),
+        d["fulfillmentStatus"].alias("fulfillment_status"),
         F.explode(d["items"]).alias("it"),
     )
     it = F.col("it")
     return header.select(
         it["id"].alias("order_item_id"),
-        "order_id",
-        "customer_id",
-        "channel",
-        "delivery_method",
-        "paid_at",
-        "fulfilled_at",
-        "external_order_vendor",
-        "event_fee_or_wine",
-        "associate_id",
-        "associate_name",
+        "*",
         it["productId"].alias("product_id"),
         it["productVariantId"].alias("variant_id"),
         it["sku"].alias("sku"),
@@ -146,7 +149,37 @@ def stage_order_items(orders: DataFrame, tz: str = TZ) -> DataFrame:
         D.cents_or_zero(it["originalPrice"]).alias("original_price"),
         D.cents_or_zero(it["costOfGood"]).alias("cost_of_good"),
         D.cents_or_zero(it["tax"]).alias("tax"),
-    )
+    ).drop("it")
+
+
+STAGED_ITEM_COLUMNS = [
+    "order_item_id",
+    "order_id",
+    "customer_id",
+    "channel",
+    "delivery_method",
+    "paid_at",
+    "fulfilled_at",
+    "external_order_vendor",
+    "event_fee_or_wine",
+    "associate_id",
+    "associate_name",
+    "product_id",
+    "variant_id",
+    "sku",
+    "item_type",
+    "product_title",
+    "quantity",
+    "price",
+    "original_price",
+    "cost_of_good",
+    "tax",
+]
+
+
+def stage_order_items(orders: DataFrame, tz: str = TZ) -> DataFrame:
+    """One row per line item of the current orders, with order header fields."""
+    return order_item_rows(orders, tz).select(*STAGED_ITEM_COLUMNS)
 
 
 def _present_object(raw: Column) -> Column:

@@ -161,7 +161,7 @@ def fct_order(staged_orders: DataFrame) -> DataFrame:
 
 def variant_by_sku(variant_dim: DataFrame) -> DataFrame:
     """One dimension row per SKU: the smallest variant id among those sharing it."""
-    keep = F.struct("case_size", "unit", "varietal", "wine_type")
+    keep = F.struct("case_size", "unit", "varietal", "wine_type", "extrapolated_price")
     return (
         variant_dim.filter(F.col("sku").isNotNull())
         .groupBy("sku")
@@ -170,11 +170,13 @@ def variant_by_sku(variant_dim: DataFrame) -> DataFrame:
     )
 
 
-def fct_order_item(staged_items: DataFrame, variant_dim: DataFrame) -> DataFrame:
-    """Order-line fact with line subtotal, local dates and case data by SKU.
+def order_lines(staged_items: DataFrame, variant_dim: DataFrame) -> DataFrame:
+    """Order lines with currency amounts, local dates and case data by SKU.
 
     The variant dimension is first reduced to one row per SKU, so the lookup
-    never multiplies lines.
+    never multiplies lines. Besides the order-line fact's columns this keeps
+    the line's item type, product, channel and delivery method, which the
+    customer and finance jobs read.
     """
     items = staged_items.select(
         "order_item_id",
@@ -188,30 +190,46 @@ def fct_order_item(staged_items: DataFrame, variant_dim: DataFrame) -> DataFrame
         .alias("product_subtotal"),
         F.to_date("paid_at").alias("paid_date"),
         F.to_date("fulfilled_at").alias("fulfilled_date"),
+        "item_type",
+        "product_id",
+        "product_title",
+        "channel",
+        "delivery_method",
+        "external_order_vendor",
+        "event_fee_or_wine",
+        "paid_at",
+        "fulfilled_at",
+        *[c for c in ("refund_order_id", "linked_order_id", "state_code", "fulfillment_status")
+          if c in staged_items.columns],
     )
-    return items.join(variant_by_sku(variant_dim), "sku", "left").select(
-        "order_item_id",
-        "order_id",
-        "customer_id",
-        "sku",
-        "quantity",
-        "unit_price",
-        "product_subtotal",
-        "paid_date",
-        "fulfilled_date",
-        "case_size",
-        "unit",
-        "varietal",
-        "wine_type",
-    )
+    return items.join(variant_by_sku(variant_dim), "sku", "left")
+
+
+ORDER_ITEM_FACT_COLUMNS = [
+    "order_item_id",
+    "order_id",
+    "customer_id",
+    "sku",
+    "quantity",
+    "unit_price",
+    "product_subtotal",
+    "paid_date",
+    "fulfilled_date",
+    "case_size",
+    "unit",
+    "varietal",
+    "wine_type",
+]
 
 
-def fct_partial_fulfillment(order_fact: DataFrame, staged_orders: DataFrame) -> DataFrame:
+def fct_order_item(staged_items: DataFrame, variant_dim: DataFrame) -> DataFrame:
+    """Order-line fact: one row per item, case data looked up by SKU."""
+    return order_lines(staged_items, variant_dim).select(*ORDER_ITEM_FACT_COLUMNS)
+
+
+def fct_partial_fulfillment(order_fact: DataFrame) -> DataFrame:
     """Partially fulfilled orders with empty shipment-tracking columns."""
-    partial = staged_orders.filter(F.col("fulfillment_status") == "Partially Fulfilled").select(
-        "order_id"
-    )
-    return order_fact.join(partial, "order_id", "left_semi").select(
+    return order_fact.filter(F.col("fulfillment_status") == "Partially Fulfilled").select(
         "order_id",
         "customer_id",
         "order_date_key",

@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.config import DEFAULT_SETTINGS, Settings
-from cellarbook.operators import revenue, staging, star
+from cellarbook.operators import customers as C
+from cellarbook.operators import finance, revenue, staging, star
 from cellarbook.session import use_utc
 from cellarbook.sources.tables import read_table
 
@@ -64,6 +65,14 @@ class Warehouse:
     def order_items(self) -> DataFrame:
         return staging.stage_order_items(self.current_orders, self.tz)
 
+    @cached_property
+    def order_item_rows(self) -> DataFrame:
+        return staging.order_item_rows(self.current_orders, self.tz)
+
+    @cached_property
+    def staged_holds(self) -> DataFrame:
+        return staging.stage_membership_holds(self.current_memberships)
+
     @cached_property
     def customers(self) -> DataFrame:
         return staging.stage_customers(self.current_customers, self.tz)
@@ -112,3 +121,30 @@ class Warehouse:
     @cached_property
     def order_revenue(self) -> DataFrame:
         return revenue.order_revenue_base(self.current_orders, self.tz)
+
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        """Order lines with currency amounts, dates, case data and header fields."""
+        return star.order_lines(self.order_item_rows, self.dim_product_variant)
+
+    @cached_property
+    def membership_flow(self) -> DataFrame:
+        return revenue.membership_flow_daily(self.memberships)
+
+    def daily_revenue(self, as_of):
+        return revenue.daily_revenue(
+            self.spark, self.order_revenue, self.fct_reservation, self.memberships, as_of, self.settings
+        )
+
+    # customers
+    def purchase_metrics(self, as_of):
+        return C.customer_purchase_metrics(self.order_lines, as_of)
+
+    # finance
+    @cached_property
+    def ledger_lines(self) -> DataFrame:
+        return finance.ledger_lines(self.order_lines, self.dim_product_variant, self.settings)
+
+    @cached_property
+    def no_charge_accounts(self) -> DataFrame:
+        return finance.no_charge_accounts(self.customers, self.table("charge_account_map"))

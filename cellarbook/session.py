@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,13 +26,16 @@ def storage_root(spark: SparkSession) -> str:
     Persistent tables (raw tables, staged tables, snapshots, stream state) live
     under it, so they survive the loss of any executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "Set spark.checkpoint.dir to a shared folder: persistent tables are written there."
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "Set spark.checkpoint.dir to a shared folder: persistent tables are written there."
+            )
+        # A single-machine session has no cluster storage; use a scratch folder.
+        root = tempfile.mkdtemp(prefix="cellarbook-")
+        spark.conf.set(CHECKPOINT_KEY, root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
