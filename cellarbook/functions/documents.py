@@ -14,15 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 CORRUPT = "_corrupt"
 
 
-def _schema(ddl: str) -> T.StructType:
-    parsed = T._parse_datatype_string(ddl)
-    assert isinstance(parsed, T.StructType)
-    return T.StructType(parsed.fields + [T.StructField(CORRUPT, T.StringType())])
+def _schema(ddl: str) -> str:
+    """A document schema in DDL form, with the corrupt-record column appended."""
+    return " ".join(ddl.split()) + f", `{CORRUPT}` string"
 
 
 ORDER = _schema(
@@ -53,12 +51,10 @@ ORDER = _schema(
 
 # billTo / shipTo are kept as raw text so that a missing field, JSON null and
 # an empty object can be told apart; this schema types the address itself.
-ADDRESS = T._parse_datatype_string(
-    """
-    id string, firstName string, lastName string, company string, phone string,
-    address string, address2 string, city string, stateCode string, zipCode string,
-    countryCode string
-    """
+ADDRESS = (
+    "id string, firstName string, lastName string, company string, phone string, "
+    "address string, address2 string, city string, stateCode string, zipCode string, "
+    "countryCode string"
 )
 
 _TAG = (
@@ -145,7 +141,7 @@ RESERVATION = _schema(
 )
 
 
-def parse(data: Column, schema: T.StructType) -> Column:
+def parse(data: Column, schema: str) -> Column:
     """Parse JSON text; non-objects keep their text in ``_corrupt``."""
     return F.from_json(data, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellarbook.functions.documents import is_object, parse
 from cellarbook.functions.text import valid_id
@@ -30,7 +29,7 @@ def export_file_number(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"-(\d+)\.json$", 1).try_cast("bigint")
 
 
-def current_commerce(feed: DataFrame, schema: T.StructType) -> DataFrame:
+def current_commerce(feed: DataFrame, schema: str) -> DataFrame:
     """Latest usable version per id of a commerce feed.
 
     Returns ``(id, load_ts, position, doc)`` where ``doc`` is the parsed
@@ -52,7 +51,7 @@ def current_commerce(feed: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def current_export(feed: DataFrame, schema: T.StructType) -> DataFrame:
+def current_export(feed: DataFrame, schema: str) -> DataFrame:
     """Last occurrence per id of the parseable records of an export feed.
 
     Returns ``(id, file_name, file_pos, doc)``.

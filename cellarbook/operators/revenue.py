@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.config import DEFAULT_SETTINGS, Settings
 from cellarbook.functions import fiscal
-from cellarbook.functions.documents import ORDER, cents_or_zero
+from cellarbook.functions.documents import cents_or_zero
 from cellarbook.functions.text import slug
 from cellarbook.functions.time import local_wall_clock
 from cellarbook.operators.calendar import calendar, day_spine
@@ -63,7 +63,7 @@ def order_revenue_base(current_orders: DataFrame, tz: str = DEFAULT_SETTINGS.bus
     d = F.col("doc")
     paid = F.to_date(local_wall_clock(d["orderPaidDate"], tz))
     meta = d["metaData"]
-    items = F.coalesce(d["items"], F.array().cast(ORDER["items"].dataType))
+    items = d["items"]
     return current_orders.select(
         F.col("id").alias("order_id"),
         d["customerId"].alias("customer_id"),
@@ -76,10 +76,16 @@ def order_revenue_base(current_orders: DataFrame, tz: str = DEFAULT_SETTINGS.bus
         meta["event-revenue-relization-date"].alias("realization"),
         to_currency(cents_or_zero(d["subTotal"])).alias("subtotal"),
         to_currency(cents_or_zero(d["shipTotal"])).alias("shipping"),
-        F.aggregate(
-            F.filter(items, lambda it: it["type"] == "Wine"), F.lit(0).cast("bigint"), lambda a, it: a + _line_qty(it)
+        F.coalesce(
+            F.aggregate(
+                F.filter(items, lambda it: it["type"] == "Wine"), F.lit(0).cast("bigint"),
+                lambda a, it: a + _line_qty(it),
+            ),
+            F.lit(0).cast("bigint"),
         ).alias("wine_qty"),
-        F.aggregate(items, F.lit(0).cast("bigint"), lambda a, it: a + _line_qty(it)).alias("item_qty"),
+        F.coalesce(
+            F.aggregate(items, F.lit(0).cast("bigint"), lambda a, it: a + _line_qty(it)), F.lit(0).cast("bigint")
+        ).alias("item_qty"),
     )
 
 
