@@ -22,11 +22,12 @@ from cellarbook.functions.text import valid_id
 from cellarbook.functions.time import utc_instant
 from cellarbook.operators import customers as C
 from cellarbook.operators import finance, incremental, kpi, quality, revenue, staff, staging, star
+from cellarbook.plans import hourly
 from cellarbook.plans.warehouse import Warehouse
 from cellarbook.session import new_table_path
 from cellarbook.sources import landing
 from cellarbook.sources.store import VersionedTable
-from cellarbook.sources.tables import COMMERCE_FEEDS, ENTITY_OF_FEED, EXPORT_FEEDS, FEEDS
+from cellarbook.sources.tables import COMMERCE_FEEDS, ENTITY_OF_FEED, FEEDS
 
 AS_OF = DEFAULT_AS_OF
 
@@ -567,3 +568,8 @@ def order_items_late_window_refresh(spark, folder):
         refresh = items(changed).withColumn("refreshed", F.lit(True))
         table.commit(incremental.upsert(first, refresh.select(*first.columns), ["order_item_id"]))
     return table.read().select("order_item_id", "order_id", "quantity", "price", "paid_at", "fulfilled_at", "refreshed")
+
+
+def hourly_refresh(spark, folder):
+    """One whole refresh cycle into a fresh warehouse root; reports the tables written."""
+    return hourly.hourly_refresh(spark, folder, new_table_path(spark, "warehouse"), AS_OF)

@@ -19,12 +19,22 @@ from cellarbook.sources.tables import read_table
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: Settings = DEFAULT_SETTINGS,
+        overrides: dict[str, DataFrame] | None = None,
+    ):
         self.spark = use_utc(spark)
         self.folder = folder
         self.settings = settings
+        self.overrides = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
+        """A table of the folder, unless an override (such as a raw table) replaces it."""
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.folder, name)
 
     @property

@@ -24,9 +24,14 @@ EXPORT_PREFIXES = ("guest-profile", "reservation")
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, wholetext=True).select(
+    """One row per file. A folder named ``file_name=<name>`` gives the landed file's name."""
+    files = spark.read.text(path, wholetext=True)
+    name = F.col("_metadata.file_name")
+    if "file_name" in files.columns:
+        name = F.coalesce(F.col("file_name").cast("string"), name)
+    return files.select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        name.alias("file_name"),
         F.col("value"),
     )
 
