@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.config import DEFAULT_SETTINGS, Settings
@@ -111,12 +111,13 @@ def load_commerce_batch(
     current = table.read()
     watermark = high_watermark(current)
     rows = feed if watermark is None else feed.filter(F.col("fetched_at") >= instant(watermark))
-    obs = Observation("load")
-    rows = rows.observe(obs, F.count_if(~F.coalesce(valid_id(F.col("id")), F.lit(False))).alias("dropped"))
+    # Counted with a separate one-column aggregate over the new rows only: an
+    # observed metric is not reliably delivered inside a streaming micro-batch.
+    dropped = rows.select("id").agg(F.count_if(~F.coalesce(valid_id(F.col("id")), F.lit(False)))).first()[0]
     batch = raw_envelope(clean_batch(rows), loaded_at)
     merged = upsert(current, batch, ["id"], compare=["last_processed_at", "row_hash"])
     table.commit(merged, batch_id=batch_id)
-    return LoadReport(as_utc(watermark), int(obs.get.get("dropped", 0) or 0))
+    return LoadReport(as_utc(watermark), int(dropped or 0))
 
 
 def export_file_number(file_name):
