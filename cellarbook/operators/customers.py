@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.ranking import exact_ntile
 from cellarbook.operators.star import MONEY, to_currency
+from cellarbook.session import materialize
 
 # Wine price tiers by unit price: (name, lower bound inclusive), cheapest first.
 PRICE_TIERS = (("Value", 0), ("Mid", 95), ("Premium", 125), ("Luxury", 175))
@@ -333,12 +334,14 @@ def customer_rfm(metrics: DataFrame) -> DataFrame:
     Quintiles are exact ``ntile(5)`` tiles computed without a global
     single-partition window (see :mod:`cellarbook.functions.ranking`).
     """
-    base = metrics.select(
+    # Each tiling scans its input three times (count, sample, numbering), so
+    # the four narrow columns are written once instead of recomputing metrics.
+    base = materialize(metrics.select(
         "customer_id",
         F.coalesce(F.col("recency_days"), F.lit(999999)).alias("rec"),
         F.coalesce(F.col("orders_12m"), F.lit(0)).alias("freq"),
         F.coalesce(F.col("revenue_12m"), F.lit(0).cast(MONEY)).alias("mon"),
-    )
+    ))
     r = exact_ntile(base.select("customer_id", "rec"), "rec", "customer_id", 5, "rq")
     f = exact_ntile(base.select("customer_id", "freq"), "freq", "customer_id", 5, "f_score")
     m = exact_ntile(base.select("customer_id", "mon"), "mon", "customer_id", 5, "m_score")

@@ -63,9 +63,14 @@ def _fiscal_header(as_of: dt.date, s: int) -> list[Column]:
 
 
 def to_date_card(
-    daily: DataFrame, date_col: str, value_col: str, value_type: str, as_of: dt.date, s: int
+    daily: DataFrame, date_col: str, value_col: str, value_type: str, as_of: dt.date, s: int,
+    extra: list[Column] | None = None,
 ) -> DataFrame:
-    """One row: value, prior and percent change for today, WTD, MTD and FYTD."""
+    """One row: value, prior and percent change for today, WTD, MTD and FYTD.
+
+    ``extra`` aggregates (over the same scoped rows) are computed in the same
+    pass and appended as the last columns.
+    """
     windows = P.to_date_windows(as_of, s)
     lo = windows["fytd"].shifted_back().start
     d, x = F.col(date_col), F.col(value_col)
@@ -74,12 +79,13 @@ def to_date_card(
     for name, w in windows.items():
         aggs.append(_sum_in(d, w, x).cast(value_type).alias(f"{name}_value"))
         aggs.append(_sum_in(d, w.shifted_back(), x).cast(value_type).alias(f"{name}_prior"))
-    row = scoped.agg(*aggs)
+    extra = extra or []
+    row = scoped.agg(*aggs, *extra)
     cols = _fiscal_header(as_of, s)
     for name in windows:
         v, p = F.col(f"{name}_value"), F.col(f"{name}_prior")
         cols += [v, p, pct_change(v, p).alias(f"{name}_pct")]
-    return row.select(*cols)
+    return row.select(*cols, *[row[c] for c in row.columns[len(aggs):]])
 
 
 def bottles_sold_kpis(lines: DataFrame, products: DataFrame, as_of: dt.date,
@@ -96,9 +102,8 @@ def bottles_sold_kpis(lines: DataFrame, products: DataFrame, as_of: dt.date,
 
 def _order_card(order_fact: DataFrame, vendor: Column, as_of: dt.date, s: int) -> DataFrame:
     kept = order_fact.filter(vendor)
-    card = to_date_card(kept, "order_date_key", "subtotal", MONEY, as_of, s)
-    today = kept.filter(F.col("order_date_key") == F.lit(as_of)).agg(F.count(F.lit(1)).alias("today_orders"))
-    return card.crossJoin(today)
+    today_orders = F.count_if(F.col("order_date_key") == F.lit(as_of)).alias("today_orders")
+    return to_date_card(kept, "order_date_key", "subtotal", MONEY, as_of, s, extra=[today_orders])
 
 
 def wine_revenue_kpis(order_fact: DataFrame, as_of: dt.date, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

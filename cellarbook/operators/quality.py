@@ -131,7 +131,9 @@ def duplicate_report(feed: DataFrame, name: str) -> DataFrame:
     rows = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("n")).agg(
         F.sum("n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    return rows.crossJoin(ids).select(
+    # Both sides are single-row aggregates; they meet on a constant key.
+    one = F.lit(1).alias("_one")
+    return rows.select("*", one).join(ids.select("*", one), "_one").select(
         F.lit(name).alias("feed"),
         F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.col("distinct_ids").cast("bigint"),

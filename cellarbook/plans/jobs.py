@@ -24,7 +24,7 @@ from cellarbook.operators import customers as C
 from cellarbook.operators import finance, incremental, kpi, quality, revenue, staff, staging, star
 from cellarbook.plans import hourly
 from cellarbook.plans.warehouse import Warehouse
-from cellarbook.session import new_table_path
+from cellarbook.session import materialize, new_table_path
 from cellarbook.sources import landing
 from cellarbook.sources.store import VersionedTable
 from cellarbook.sources.tables import COMMERCE_FEEDS, ENTITY_OF_FEED, FEEDS
@@ -306,8 +306,10 @@ def customer_lifecycle(spark, folder):
 
 
 def _segmentation(w: Warehouse) -> DataFrame:
-    lines = w.order_lines
-    metrics = w.purchase_metrics(AS_OF)
+    # Order lines feed five of the parts and the metrics three; each is
+    # written once so the document parsing behind them is not repeated.
+    lines = materialize(w.order_lines)
+    metrics = materialize(C.customer_purchase_metrics(lines, AS_OF))
     return C.customer_segmentation(
         C.customer_profile(w.current_customers, w.customers),
         C.customer_geography(w.customers, w.table("zip_ruca")),

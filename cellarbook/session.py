@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -42,3 +42,18 @@ def storage_root(spark: SparkSession) -> str:
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used location for a table written by this run."""
     return f"{storage_root(spark)}/cellarbook/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one intermediate feeds several passes (a count, a sample and
+    the final numbering, or many report branches): each pass then scans the
+    written copy instead of recomputing the whole lineage, and the copy
+    survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    root = storage_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
