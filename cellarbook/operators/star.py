@@ -223,8 +223,21 @@ ORDER_ITEM_FACT_COLUMNS = [
 
 
 def fct_order_item(staged_items: DataFrame, variant_dim: DataFrame) -> DataFrame:
-    """Order-line fact: one row per item, case data looked up by SKU."""
-    return order_lines(staged_items, variant_dim).select(*ORDER_ITEM_FACT_COLUMNS)
+    """Order-line fact: one row per item, case data looked up by SKU.
+
+    An item id carried by two current orders keeps the line of the greater
+    order id, so the fact never holds an item twice. The choice is a keyed
+    ``max_by`` (combined map-side); lines without an item id pass through.
+    """
+    lines = order_lines(staged_items, variant_dim).select(*ORDER_ITEM_FACT_COLUMNS)
+    rest = [c for c in ORDER_ITEM_FACT_COLUMNS if c != "order_item_id"]
+    keyed = (
+        lines.filter(F.col("order_item_id").isNotNull())
+        .groupBy("order_item_id")
+        .agg(F.max_by(F.struct(*rest), F.col("order_id")).alias("r"))
+        .select("order_item_id", *[F.col(f"r.{c}").alias(c) for c in rest])
+    )
+    return keyed.unionByName(lines.filter(F.col("order_item_id").isNull()))
 
 
 def fct_partial_fulfillment(order_fact: DataFrame) -> DataFrame:
