@@ -79,13 +79,16 @@ def hourly_refresh(
 
     # 2. restage from the raw tables and rebuild the star schema
     overrides = {n: _as_feed(df, n in COMMERCE_FEEDS) for n, df in raw.items()}
+    # The current documents are parsed and chosen once, written, and read
+    # back by everything below; the staged tables are pinned the same way.
     w = Warehouse(spark, landed, settings, overrides=overrides)
-    publish("stage", "stg_order", w.orders)
-    publish("stage", "stg_order_item", w.order_items)
-    publish("stage", "stg_customer", w.customers)
-    publish("stage", "stg_product", w.products)
-    publish("stage", "stg_club_membership", w.memberships)
-    publish("stage", "stg_reservation", w.reservations)
+    for name in ("current_orders", "current_customers", "current_products",
+                 "current_memberships", "current_guests", "current_reservations"):
+        w.pin(name, publish("stage", name, getattr(w, name)))
+    for table_name, name in (("stg_order", "orders"), ("stg_order_item", "order_items"),
+                             ("stg_customer", "customers"), ("stg_product", "products"),
+                             ("stg_club_membership", "memberships"), ("stg_reservation", "reservations")):
+        w.pin(name, publish("stage", table_name, getattr(w, name)))
     publish("marts", "dim_customer", w.dim_customer)
     publish("marts", "dim_product_variant", w.dim_product_variant)
     publish("marts", "dim_experience", w.dim_experience)

@@ -31,6 +31,17 @@ class Warehouse:
         self.settings = settings
         self.overrides = dict(overrides or {})
 
+    def pin(self, name: str, df: DataFrame) -> DataFrame:
+        """Use ``df`` (typically a table just written) as the derived table ``name``.
+
+        Every table built from ``name`` afterwards reads ``df`` instead of
+        recomputing it, so a refresh parses the documents once.
+        """
+        if not isinstance(getattr(type(self), name, None), cached_property):
+            raise AttributeError(f"not a derived table: {name}")
+        self.__dict__[name] = df
+        return df
+
     def table(self, name: str) -> DataFrame:
         """A table of the folder, unless an override (such as a raw table) replaces it."""
         if name in self.overrides:
