@@ -86,6 +86,15 @@ def without_boilerplate(docs: DataFrame, site: str = "source", most_sites: int =
     )
 
 
+def cleaned_documents(docs: DataFrame) -> DataFrame:
+    """Columns of ``docs`` with shorter texts and their ``n_chars``.
+
+    A document that consisted of widespread lines alone is left out.
+    """
+    cleaned = without_boilerplate(docs).where((F.col("removed_lines") == 0) | (F.btrim("text", F.lit(" \t\n\r\x0b\f")) != ""))
+    return cleaned.drop("removed_lines").withColumn("n_chars", F.length("text").cast("long"))
+
+
 def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table without lines that spread over many sources."""
     return without_boilerplate(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -129,15 +129,15 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     reach, and those without words, are left out. Null ids match null ids; rows
     that repeat both id and words count as one document each.
     """
-    plan = curriculum(docs, seed).where("taken > 0")
-    plan = plan.groupBy("doc_id", "source", "size").agg(F.flatten(F.collect_list(
-        F.slice("positions", F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))
-    )).alias("positions"))
-    rows = docs.withColumn("mix_size", word_count()).dropDuplicates(["doc_id", "source", "mix_size"]).alias("d")
-    matched = F.expr("d.doc_id <=> p.doc_id and d.source <=> p.source and d.mix_size = p.size")
+    key = F.xxhash64("doc_id", "source", "size").alias("mix_key")
+    whole = F.slice("positions", F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))
+    plan = curriculum(docs, seed).where("taken > 0").select(key, whole.alias("positions"))
+    plan = plan.groupBy("mix_key").agg(F.flatten(F.collect_list("positions")).alias("mix_positions"))
+    rows = docs.withColumn("mix_key", F.xxhash64("doc_id", "source", word_count()))
     return (
-        rows.join(plan.alias("p"), matched)
-        .select(*[F.col(f"d.`{c}`") for c in docs.columns], F.explode("positions").alias("mix_position"))
+        rows.join(plan, "mix_key")
+        .dropDuplicates(["mix_key"])
+        .select(*[F.col(f"`{c}`") for c in docs.columns], F.explode("mix_positions").alias("mix_position"))
         .orderBy("mix_position")
         .drop("mix_position")
     )

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cellarbook.llm.components import connected_components
 from cellarbook.llm.storage import stored
@@ -62,6 +62,10 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([*arrays, np.zeros(0, np.int64)]))
 
 
+def _row_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key")
+
+
 def sketches(docs: DataFrame, width: int) -> DataFrame:
     """Per document: size and fingerprint of its shingle set, and the smallest values."""
 
@@ -72,15 +76,16 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("row_key"),
                     pa.array([len(x) for x in sets], pa.int64()),
                     pa.array(prints, pa.int64()),
                     _lists([x[:KEPT_VALUES] for x in sets]),
                 ],
-                ["doc_id", "n_shingles", "set_hash", "sketch"],
+                ["doc_id", "row_key", "n_shingles", "set_hash", "sketch"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_hash long, sketch array<long>"
+    return docs.select(F.col("doc_id").cast("long"), "text", _row_key()).mapInArrow(
+        run, "doc_id long, row_key long, n_shingles long, set_hash long, sketch array<long>"
     )
 
 
@@ -187,7 +192,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_shingles``,
     ``component_id`` (smallest ``doc_id`` reachable over links), ``kept`` (the
-    document is that one) and ``set_hash``. Null and word-free texts have no
+    document is that one) and ``row_key``, a hash of id and text. Null and word-free texts have no
     shingles and are linked with nothing. Rows that repeat a ``doc_id`` count as
     one document. A null ``doc_id`` takes part through equal sets only and is
     kept when no document has that set. Other columns of ``docs`` are ignored.
@@ -209,12 +214,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             "doc_id",
             "n_shingles",
             F.coalesce("component", "node", "doc_id").alias("component_id"),
-            "set_hash",
+            "row_key",
         )
-        .select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"), "set_hash")
+        .select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"), "row_key")
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of near-duplicates, and all others; repeated rows once."""
+    dropped = near_duplicates(docs).where("not kept").select("row_key").distinct()
+    rows = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    return rows.join(dropped.hint("merge"), "row_key", "left_anti").dropDuplicates(["row_key"]).select(*docs.columns)
+
+
 def _candidates(held: DataFrame, percent: int) -> DataFrame:
     """Edges that keep together every two nodes whose sketches may belong to a link."""
     posted = held.select("node", "n_shingles", F.explode(F.slice("sketch", 1, POSTED_VALUES)).alias("value"))

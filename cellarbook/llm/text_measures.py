@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cellarbook.llm.words import Words, coded, hash_strings, scramble, window_hashes, words_of
+from cellarbook.llm.words import Words, coded, hash_strings, scramble, text_index, window_hashes, words_of
 
 # Kinds of characters; what none of the patterns matches counts as "other".
 CHARACTER_CLASSES = {
@@ -40,11 +40,6 @@ def matches(strings: pa.Array, pattern: str) -> np.ndarray:
     return pc.count_substring_regex(strings, pattern).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def text_index(words: Words) -> np.ndarray:
-    """For each word, the index of its text."""
-    return np.repeat(np.arange(len(words.starts) - 1), np.diff(words.starts))
-
-
 def repeated_words(words: Words, width: int = REPEAT_WIDTH) -> np.ndarray:
     """Words of each text inside a run of ``width`` words that the text has twice or more."""
     texts = text_index(words)

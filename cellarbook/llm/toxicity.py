@@ -17,8 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cellarbook.llm.text_measures import text_index
-from cellarbook.llm.words import Words, coded, hash_strings, scramble, small_batches
+from cellarbook.llm.words import Words, coded, hash_strings, scramble, small_batches, text_index
 
 TOXIC_SAMPLE = 4000
 CLEAN_SAMPLE = 20000
@@ -26,7 +25,7 @@ STEMS = (4, 5, 6)
 LEAST_TEXTS = 3
 GRADE_WORDS = (2, 5)
 PENALTY = 1e-3
-REJECTED_FROM = 0.3
+REJECTED_FROM = 0.5
 
 
 class SeverityModel(NamedTuple):
@@ -122,7 +121,7 @@ def fit_severity(toxic: DataFrame, clean: DataFrame, n_clean: int, n_toxic: int)
 
 
 def fit_ordinal(
-    rows: np.ndarray, columns: np.ndarray, grade: np.ndarray, n_features: int, n_grades: int, steps: int = 400
+    rows: np.ndarray, columns: np.ndarray, grade: np.ndarray, n_features: int, n_grades: int, steps: int = 1500
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the likelihood of the grades.
 
@@ -201,3 +200,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Severity of every row of ``documents``, learnt from ``labels``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return severity_of(docs, spark.read.parquet(f"{folder}/labels.parquet")).select("doc_id", "severity", "toxic_text")
+
+
+def without_toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose text is not toxic."""
+    return severity_of(docs, labels).where("not toxic_text").select(*[F.col(f"`{c}`") for c in docs.columns])
