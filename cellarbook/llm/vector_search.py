@@ -111,8 +111,8 @@ def _assign(centroids: Centroids):
     return run
 
 
-def _route(centroids: Centroids):
-    """Lists to read for each query."""
+def _route(centroids: Centroids, list_rows: np.ndarray, least_rows: int):
+    """Lists to read for each query: near ones, and more until they hold ``least_rows`` rows."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -120,7 +120,8 @@ def _route(centroids: Centroids):
                 lifted = np.append(np.asarray(vector, dtype=np.float64), 0.0)
                 lifted *= centroids.radius / np.linalg.norm(lifted)
                 place, far = centroids.nearest(lifted)
-                place = place[far <= SEARCH_RATIO * far[0] + 1e-12]
+                earlier = np.cumsum(list_rows[place]) - list_rows[place]
+                place = place[(far <= SEARCH_RATIO * far[0] + 1e-12) | (earlier < least_rows)]
                 yield pd.DataFrame({"list": place, "query_id": query, "query": [vector] * len(place)})
 
     return run
@@ -181,7 +182,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
 
     lists = rows.mapInPandas(_assign(centroids), "list long, vec_id long, vector array<double>")
     lists = stored(lists, "posting-lists")
-    asked = usable_vectors(queries).mapInPandas(_route(centroids), "list long, query_id long, query array<double>")
+    list_rows = np.zeros(len(centroids.points), np.int64)
+    for row in lists.groupBy("list").count().collect():  # one row per centroid
+        list_rows[row["list"]] = row["count"]
+    route = _route(centroids, list_rows, 2 * MOST_COPIES * count)
+    asked = usable_vectors(queries).mapInPandas(route, "list long, query_id long, query array<double>")
     asked = stored(asked, "routed-queries")
 
     blocks = lists.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("row_blocks")).join(
