@@ -284,7 +284,8 @@ def _confirmed(docs: DataFrame, classes: DataFrame, width: int, percent: int) ->
     members = classes.join(sizes, "component").select(
         "node", F.col("component").alias("class"), F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks")
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(members, "node")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    texts = texts.join(members.hint("merge"), "node")  # the classes grow with the corpus: no broadcast
     sets = _full_sets(texts, width).where(F.size("values") > 0)
     bundles = max(1, math.ceil(classes.count() / BLOCK_ROWS))
     bundle = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("class"), F.lit(bundles))).otherwise(F.col("class"))
