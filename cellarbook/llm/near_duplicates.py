@@ -34,8 +34,10 @@ from cellarbook.llm.words import hash_strings, scramble, small_batches, window_h
 
 KEPT_VALUES = 32
 POSTED_VALUES = 16
+DENSE_VALUES = 10
 SHORT_LIST = 64
 BLOCK_ROWS = 256
+LIST_BLOCK_ROWS = 1024
 CERTAINTY = 5.0
 
 
@@ -105,10 +107,10 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
 
 def _spanning(nodes: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
     """Edges that join the same nodes as the boolean matrix ``linked``, one per node at most."""
-    label = np.arange(len(nodes))
+    label = np.arange(len(nodes), dtype=np.int32)
     np.fill_diagonal(linked, True)
     while True:
-        least = np.where(linked, label, len(nodes)).min(axis=1)
+        least = np.where(linked, label, np.int32(len(nodes))).min(axis=1)
         least = least[least]
         if (least == label).all():
             break
@@ -126,13 +128,13 @@ def common_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
     owner, code = owner[shared], place[code[shared]]
     order = np.argsort(code, kind="stable")
     owner, code = owner[order], code[order]
-    total = np.zeros((len(sets), len(sets)), dtype=np.float64)
+    total = np.zeros((len(sets), len(sets)), dtype=np.float32)
     for first in range(0, int(code[-1]) + 1 if len(code) else 0, columns):
         start, end = np.searchsorted(code, [first, first + columns])
         has = np.zeros((len(sets), columns), dtype=np.float32)
         has[owner[start:end], code[start:end] - first] = 1
         total += has @ has.T
-    return total.astype(np.int64)
+    return total.astype(np.int32)  # exact: counts stay far below 2^24
 
 
 def _least_common(size, percent: int):
@@ -150,8 +152,7 @@ def _estimate_links(percent: int):
         common = common_counts(sets)
         whole = np.array([len(x) < KEPT_VALUES for x in sets])
         last = np.where(whole, np.iinfo(np.int64).max, [x[-1] for x in sets])
-        below = np.array([np.searchsorted(x, last, side="right") for x in sets])
-        below = np.where(last[None, :] < last[:, None], below, np.array([len(x) for x in sets])[:, None])
+        below = np.array([np.searchsorted(x, last, side="right") for x in sets], dtype=np.int32)
         union = below + below.T - common
         return _spanning(rows["node"].to_numpy(), common >= _least_common(union, percent))
 
@@ -229,7 +230,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _candidates(held: DataFrame, percent: int) -> DataFrame:
     """Edges that keep together every two nodes whose sketches may belong to a link."""
-    posted = held.select("node", "n_shingles", F.explode(F.slice("sketch", 1, POSTED_VALUES)).alias("value"))
+    posted = held.select("node", "n_shingles", F.posexplode(F.slice("sketch", 1, POSTED_VALUES)).alias("place", "value"))
     lengths = posted.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
     lists = stored(posted.join(lengths, "value"), "lists")
 
@@ -260,9 +261,10 @@ def _candidates(held: DataFrame, percent: int) -> DataFrame:
     widespread = widespread.join(held, "node").where(
         f"{POSTED_VALUES} * (least({POSTED_VALUES}, size(sketch)) - widespread) <= {own} * least({POSTED_VALUES}, size(sketch))"
     )
-    dense = lists.where(is_long).select("value", "node").join(widespread.select("node", "sketch"), "node")
+    # Two linked sketches have one of their smallest values in common for certain.
+    dense = lists.where(is_long & (F.col("place") < DENSE_VALUES)).select("value", "node").join(widespread.select("node", "sketch"), "node")
     members = dense.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK_ROWS)
+    blocks = F.ceil(F.col("members") / LIST_BLOCK_ROWS)
     far = (
         _block_pairs(dense.join(members, "value"), blocks)
         .select("value", "pair", "node", "sketch")
