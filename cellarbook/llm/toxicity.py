@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from cellarbook.llm.storage import stored
 from cellarbook.llm.words import Words, coded, hash_strings, scramble, small_batches, text_index
 
 TOXIC_SAMPLE = 4000
@@ -93,6 +94,24 @@ def _text_counts(features: np.ndarray, text: np.ndarray, keys: np.ndarray) -> np
     return np.bincount(pairs % max(1, len(keys)), minlength=len(keys))
 
 
+def _counts_by_task(docs: DataFrame, keys: np.ndarray) -> np.ndarray:
+    """The same, added up in tasks, so that no text's features reach the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(keys), np.int64)
+        for batch in small_batches(batches):
+            words = _letter_words(batch.column("text"))
+            text, code = _distinct(words)
+            total += _text_counts(_word_features(words)[code], text, keys)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "texts"])
+
+    counted = docs.select("text").mapInArrow(run, "place long, texts long").groupBy("place").agg(F.sum("texts")).toArrow()
+    result = np.zeros(len(keys), np.int64)
+    result[counted.column(0).to_numpy()] = counted.column(1).to_numpy()
+    return result
+
+
 def fit_severity(toxic: DataFrame, clean: DataFrame, n_clean: int, n_toxic: int) -> SeverityModel:
     """Fit the model on two bounded samples of texts.
 
@@ -103,10 +122,10 @@ def fit_severity(toxic: DataFrame, clean: DataFrame, n_clean: int, n_toxic: int)
     features, text = _collect(toxic)
     keys, counts = np.unique(features, return_counts=True)
     keys = keys[counts >= LEAST_TEXTS]
-    clean_features, clean_text = _collect(clean, keys)
-    in_toxic, in_clean = _text_counts(features, text, keys), _text_counts(clean_features, clean_text, keys)
+    in_toxic, in_clean = _text_counts(features, text, keys), _counts_by_task(clean, keys)
     telltale = (in_toxic >= LEAST_TEXTS) & (in_toxic / max(1, n_toxic) >= 5 * (in_clean + 1) / max(1, n_clean))
     keys = keys[telltale]
+    clean_features, clean_text = _collect(clean, keys)
 
     marked = np.isin(features, keys)
     hits = np.bincount(text[marked.any(axis=1)], minlength=n_toxic)
@@ -186,7 +205,7 @@ def severity_of(docs: DataFrame, labels: DataFrame, texts: DataFrame | None = No
     for toxic, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE)):
         ids = labels.where((F.col("toxic") == toxic) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
         ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        samples[toxic] = texts.select("doc_id", "text").join(ids, "doc_id").orderBy("doc_id", F.xxhash64("text"))
+        samples[toxic] = stored(texts.select("doc_id", "text").join(ids, "doc_id"), "severity-sample")
     counts = {k: v.count() for k, v in samples.items()}
     if counts[1]:
         model = fit_severity(samples[1], samples[0], counts[0], counts[1])
