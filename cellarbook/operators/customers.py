@@ -184,9 +184,9 @@ def customer_channel_mix(order_fact: DataFrame) -> DataFrame:
 
 
 def customer_primary_associate(staged_items: DataFrame) -> DataFrame:
-    """Per customer, the associate name seen on most lines (ties: smallest name)."""
+    """Per customer, the associate name seen on most lines (ties: smallest name; lines without one do not count)."""
     lines = staged_items.filter(F.col("customer_id").isNotNull() & F.col("associate_id").isNotNull())
-    by_name = lines.groupBy("customer_id", "associate_name").agg(F.count(F.lit(1)).alias("n"))
+    by_name = lines.filter(F.col("associate_name").isNotNull()).groupBy("customer_id", "associate_name").agg(F.count(F.lit(1)).alias("n"))
     primary = by_name.groupBy("customer_id").agg(
         F.min_by("associate_name", F.struct(-F.col("n"), F.col("associate_name"))).alias("primary_associate")
     )
@@ -198,7 +198,7 @@ def customer_primary_associate(staged_items: DataFrame) -> DataFrame:
         lines.select("customer_id", "order_id").distinct()
         .groupBy("customer_id").agg(F.count(F.lit(1)).alias("associated_orders"))
     )
-    return associates.join(primary, "customer_id").join(orders, "customer_id").select(
+    return associates.join(primary, "customer_id", "left").join(orders, "customer_id").select(
         "customer_id",
         F.col("associate_count").cast("bigint"),
         "primary_associate",
@@ -212,7 +212,7 @@ def _active_on(d: Column) -> Column:
         s.isNotNull()
         & (s <= d)
         & (c.isNull() | (c > d))
-        & ~((F.col("status") == "Cancelled") & c.isNull())
+        & ~(F.col("status").eqNullSafe("Cancelled") & c.isNull())
     )
 
 

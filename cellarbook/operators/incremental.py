@@ -1,11 +1,9 @@
 """Incremental loading: clean, upsert, watermarks and late-update refreshes.
 
-The raw tables hold one current document per id. A load reads the table's
-high watermark (the greatest ``last_processed_at``), takes the landed rows
-fetched at or after it, keeps the last arrival of each id and upserts those
-rows whole, without comparing versions. Taking the last arrival over all new
-runs at once equals applying the runs one after another in run order, so a
-load of many runs is a single aggregate, not a loop over runs.
+The raw tables hold one current document per id: the arrival with the greatest
+``(fetched_at, position)`` among all rows ever loaded. A load compares the landed
+rows with the stored ones by that rule, so runs may arrive late, in any order,
+split in any way or more than once, and the table ends up the same.
 
 Upserts skip rows identical to the stored ones, so replaying a batch (or all
 batches) leaves a table unchanged, down to its load times.
@@ -24,7 +22,7 @@ from cellarbook.functions.text import valid_id
 from cellarbook.functions.time import utc_instant
 from cellarbook.sources.store import VersionedTable
 
-RAW_COLUMNS = ["id", "last_processed_at", "data", "row_hash", "loaded_at"]
+RAW_COLUMNS = ["id", "last_processed_at", "data", "row_hash", "loaded_at", "position"]
 EXPORT_RAW_COLUMNS = ["id", "data", "source_file", "last_processed_at"]
 
 
@@ -45,8 +43,8 @@ def clean_batch(batch: DataFrame) -> DataFrame:
     return (
         batch.filter(valid_id(F.col("id")))
         .groupBy("id")
-        .agg(F.max_by(F.struct("fetched_at", "data"), F.struct("fetched_at", "position")).alias("r"))
-        .select("id", F.col("r.fetched_at").alias("fetched_at"), F.col("r.data").alias("data"))
+        .agg(F.max_by(F.struct("fetched_at", "position", "data"), F.struct("fetched_at", "position")).alias("r"))
+        .select("id", "r.*")
     )
 
 
@@ -63,6 +61,19 @@ def raw_envelope(clean: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         "data",
         row_hash("id", "data").alias("row_hash"),
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
+        "position",
+    )
+
+
+def later_arrivals(target: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Rows of ``batch`` that arrived after the stored row of their id, or have none."""
+    if target is None:
+        return batch
+    stored = target.select("id", F.struct("last_processed_at", "position").alias("stored"))
+    return (
+        batch.join(stored, "id", "left")
+        .filter(F.col("stored").isNull() | (F.struct("last_processed_at", "position") > F.col("stored")))
+        .drop("stored")
     )
 
 
@@ -104,19 +115,18 @@ def as_utc(micros: int | None) -> dt.datetime | None:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
-def load_commerce_batch(
-    table: VersionedTable, feed: DataFrame, loaded_at: dt.datetime, batch_id: int | None = None
-) -> LoadReport:
-    """Clean the landed rows at or after the watermark and upsert them into ``table``."""
+def load_commerce_batch(table: VersionedTable, feed: DataFrame, loaded_at: dt.datetime) -> LoadReport:
+    """Clean the landed rows and upsert those that are later than what ``table`` holds.
+
+    The reported watermark is the table's before the load.
+    """
     current = table.read()
     watermark = high_watermark(current)
-    rows = feed if watermark is None else feed.filter(F.col("fetched_at") >= instant(watermark))
-    # Counted with a separate one-column aggregate over the new rows only: an
-    # observed metric is not reliably delivered inside a streaming micro-batch.
-    dropped = rows.select("id").agg(F.count_if(~F.coalesce(valid_id(F.col("id")), F.lit(False)))).first()[0]
-    batch = raw_envelope(clean_batch(rows), loaded_at)
-    merged = upsert(current, batch, ["id"], compare=["last_processed_at", "row_hash"])
-    table.commit(merged, batch_id=batch_id)
+    # Counted with a separate one-column aggregate: an observed metric is not
+    # reliably delivered inside a streaming micro-batch.
+    dropped = feed.select("id").agg(F.count_if(~F.coalesce(valid_id(F.col("id")), F.lit(False)))).first()[0]
+    batch = later_arrivals(current, raw_envelope(clean_batch(feed), loaded_at))
+    table.commit(upsert(current, batch, ["id"]))
     return LoadReport(as_utc(watermark), int(dropped or 0))
 
 
@@ -148,12 +158,16 @@ def load_export_files(table: VersionedTable, feed: DataFrame, loaded_at: dt.date
 
 def commerce_current_from_raw(raw: DataFrame) -> DataFrame:
     """Raw-table rows in the shape of a landed feed (one row per id)."""
-    return raw.select("id", F.col("last_processed_at").alias("fetched_at"), F.lit(0).alias("position"), "data")
+    return raw.select("id", F.col("last_processed_at").alias("fetched_at"), "position", "data")
 
 
 def median_fetch_time(feed: DataFrame) -> int:
-    """Approximate median ``fetched_at`` (epoch microseconds): a cut between two loads."""
-    return int(feed.agg(F.percentile_approx(F.unix_micros("fetched_at"), 0.5, 10000)).first()[0])
+    """Median ``fetched_at`` (epoch microseconds): a cut between two loads.
+
+    Exact: Spark counts the rows of each distinct fetch time and takes the middle one.
+    """
+    middle = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(fetched_at))")
+    return int(feed.agg(middle).first()[0])
 
 
 def newer_than_staged(raw: DataFrame, staged: DataFrame | None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -216,7 +216,7 @@ def active_members_daily(
     s, c = F.col("signup_date"), F.col("cancel_date")
     valid = memberships.filter(
         s.isNotNull()
-        & ~((F.col("status") == "Cancelled") & c.isNull())
+        & ~(F.col("status").eqNullSafe("Cancelled") & c.isNull())
         & (c.isNull() | (c > s))
     )
     lo = F.lit(start)

@@ -472,19 +472,19 @@ def read_feed(spark, folder, feed):
 
 
 def raw_orders_load(spark, folder):
-    return load_raw_table(spark, folder, "order_feed").read()
+    return load_raw_table(spark, folder, "order_feed").read().drop("position")
 
 
 def raw_customers_load(spark, folder):
-    return load_raw_table(spark, folder, "customer_feed").read()
+    return load_raw_table(spark, folder, "customer_feed").read().drop("position")
 
 
 def raw_memberships_load(spark, folder):
-    return load_raw_table(spark, folder, "membership_feed").read()
+    return load_raw_table(spark, folder, "membership_feed").read().drop("position")
 
 
 def raw_products_load(spark, folder):
-    return load_raw_table(spark, folder, "product_feed").read()
+    return load_raw_table(spark, folder, "product_feed").read().drop("position")
 
 
 def raw_guests_load(spark, folder):

@@ -5,14 +5,14 @@ files it is reading. A :class:`VersionedTable` therefore writes every new
 state of a table to a fresh folder and then appends one line to the table's
 manifest; readers take the newest version listed there. A job that dies
 before the manifest line is written leaves an unreferenced folder and the
-previous version stays current, so any step can be rerun after a failure.
-
-The manifest line also records an optional batch id, which lets a stream
-skip a micro-batch it has already applied.
+previous version stays current. Every attempt has a folder name of its own, so
+any step can be rerun after a failure.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ _MANIFEST = T.StructType(
     [
         T.StructField("seq", T.LongType()),
         T.StructField("path", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -42,18 +41,17 @@ class VersionedTable:
         except AnalysisException:
             return None
 
-    def _latest(self) -> tuple[int, str | None, list[int]]:
+    def _latest(self) -> tuple[int, str | None]:
         m = self._manifest()
         if m is None:
-            return 0, None, []
+            return 0, None
         rows = m.agg(
             F.max_by("path", "seq").alias("path"),
             F.max("seq").alias("seq"),
-            F.collect_set("batch_id").alias("batches"),
         ).first()
         if rows is None or rows["seq"] is None:
-            return 0, None, []
-        return int(rows["seq"]), rows["path"], list(rows["batches"] or [])
+            return 0, None
+        return int(rows["seq"]), rows["path"]
 
     def exists(self) -> bool:
         return self._latest()[1] is not None
@@ -63,17 +61,14 @@ class VersionedTable:
         path = self._latest()[1]
         return None if path is None else self.spark.read.parquet(path)
 
-    def applied_batches(self) -> set[int]:
-        return set(self._latest()[2])
-
-    def commit(self, df: DataFrame, batch_id: int | None = None, partition_by: list[str] | None = None) -> str:
+    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version and make it current."""
         seq = self._latest()[0] + 1
-        path = f"{self.root}/v{seq:06d}"
+        path = f"{self.root}/v{seq:06d}-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        entry = self.spark.createDataFrame([(seq, path, batch_id)], _MANIFEST)
+        entry = self.spark.createDataFrame([(seq, path)], _MANIFEST)
         entry.coalesce(1).write.mode("append").json(self.manifest_path)
         return path

@@ -4,11 +4,9 @@ Each fetch run lands its rows as new Parquet files under one landing folder.
 The stream reads the folder with an explicit schema, and every micro-batch is
 cleaned and upserted exactly as a batch load does (see
 :func:`cellarbook.operators.incremental.load_commerce_batch`). Progress lives
-in the checkpoint; the raw table records the id of each applied micro-batch,
-so a batch replayed after a failure between the table commit and the
-checkpoint commit is skipped. Re-landed rows at or before the table's
-watermark are filtered out by the load itself, so a re-delivered last batch
-changes nothing.
+in the checkpoint. The load keeps the latest arrival of each id whatever the
+order, so a micro-batch that is applied again, after a failure or with a new
+checkpoint, changes nothing.
 """
 
 from __future__ import annotations
@@ -49,10 +47,8 @@ def upsert_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.applied_batches():
-            return
-        load_commerce_batch(table, batch, dt.datetime.now(dt.timezone.utc), batch_id=batch_id)
+    def apply(batch: DataFrame, _: int) -> None:
+        load_commerce_batch(table, batch, dt.datetime.now(dt.timezone.utc))
 
     return (
         stream.writeStream.foreachBatch(apply)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellarbook.operators import incremental
 from cellarbook.session import new_table_path
 from cellarbook.sources.store import VersionedTable
+from cellarbook.streaming.raw_upsert import upsert_stream
 
 FEED = "id string, fetched_at timestamp, run_id bigint, position int, data string"
 T0 = dt.datetime(2024, 1, 1, 10, 0, 0)
@@ -73,6 +74,50 @@ def test_two_loads_equal_one_full_load(spark):
     assert _state(split.read()) == _state(full.read())
 
 
+def test_runs_in_any_order_give_the_same_table(spark):
+    """Late runs are neither lost nor do they replace what was fetched after them."""
+    feed = _feed(spark)
+    now = dt.datetime.now(dt.timezone.utc)
+    full, late = _table(spark), _table(spark)
+    incremental.load_commerce_batch(full, feed, now)
+    for part in ("run_id = 2", "run_id = 1 and position > 0", "run_id = 1 and position = 0"):
+        incremental.load_commerce_batch(late, feed.filter(part), now)
+    assert _state(late.read()) == _state(full.read())
+
+
+def test_load_can_be_rerun_after_a_crash_before_the_manifest(spark, monkeypatch):
+    table, feed = _table(spark), _feed(spark)
+    now = dt.datetime.now(dt.timezone.utc)
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "createDataFrame", None)  # the write of the manifest line fails
+        try:
+            incremental.load_commerce_batch(table, feed, now)
+        except TypeError:
+            pass
+    assert table.read() is None
+    incremental.load_commerce_batch(table, feed, now)
+    assert table.read().count() == 3
+
+
+def test_stream_of_single_files_and_new_checkpoint(spark, tmp_path):
+    feed = _feed(spark)
+    landing = str(tmp_path / "landing")
+    for run in (2, 1):
+        feed.filter(F.col("run_id") == run).repartition(4).write.mode("append").parquet(landing)
+    full, table = _table(spark), _table(spark)
+    incremental.load_commerce_batch(full, feed, dt.datetime.now(dt.timezone.utc))
+    for checkpoint in ("first", "second"):
+        upsert_stream(spark, landing, table, str(tmp_path / checkpoint), max_files_per_trigger=1).awaitTermination()
+        assert _state(table.read()) == _state(full.read())
+
+
+def test_median_fetch_time_is_exact(spark):
+    feed = _feed(spark)
+    times = sorted(r.fetched_at for r in feed.collect())
+    cut = incremental.median_fetch_time(feed)
+    assert feed.filter(F.col("fetched_at") <= incremental.instant(cut)).count() == sum(t <= times[4] for t in times)
+
+
 def test_upsert_replaces_whole_rows_and_never_deletes(spark):
     target = spark.createDataFrame([("a", 1), ("b", 2)], "id string, v int")
     batch = spark.createDataFrame([("b", 20), ("c", 30)], "id string, v int")
