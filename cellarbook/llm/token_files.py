@@ -2,8 +2,8 @@
 
 All texts form one stream of ids in ascending ``doc_id`` order, each document
 closed by an end id. The stream is cut into sequences of one length. A file holds
-record batches with two fixed-size-list columns, ``ids`` and ``mask`` (1 for an
-id, 0 for padding), so any sequence is found by arithmetic and read in place. A
+record batches with two fixed-size-list columns, ``ids`` (in the smallest type that
+holds the vocabulary) and ``mask`` (false for padding), so any sequence is found by arithmetic and read in place. A
 second small file lists the documents and their numbers of ids.
 """
 
@@ -48,15 +48,23 @@ def _tokenizer(definition: str):
 def encode_words(words: Words, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """Flat ids of all texts and the number of ids of each.
 
-    For a tokenizer that never joins words and drops blanks. Every distinct word is
+    For a tokenizer with a special token that never joins words and drops blanks. Every distinct word is
     encoded once and its ids are copied to all places where it occurs.
     """
     tokenizer, distinct = _tokenizer(definition), words.dictionary.to_pylist()
+    marker_id, marker = min((i, str(t.content)) for i, t in tokenizer.get_added_tokens_decoder().items())
     ids, owner = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for first in range(0, len(distinct), WORDS_PER_CALL):
-        found = tokenizer.encode(distinct[first : first + WORDS_PER_CALL], is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(found.ids, dtype=np.int64))
-        owner.append(np.array(found.word_ids, dtype=np.int64) + first)
+        some = distinct[first : first + WORDS_PER_CALL]
+        joined = marker.join(some)
+        if joined.count(marker) == len(some) - 1:  # a special token parts the words: the fastest way
+            found = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.int64)
+            place, keep = np.cumsum(found == marker_id), found != marker_id
+        else:
+            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            found, place, keep = np.array(encoded.ids), np.array(encoded.word_ids), slice(None)
+        ids.append(found[keep])
+        owner.append(place[keep] + first)
     flat = np.concatenate(ids)
     counts = np.bincount(np.concatenate(owner), minlength=len(distinct))
     starts = np.cumsum(counts) - counts
@@ -68,25 +76,26 @@ def encode_words(words: Words, definition: str) -> tuple[np.ndarray, np.ndarray]
 class SequenceWriter:
     """Cuts a stream of ids into sequences and writes them as an Arrow file."""
 
-    def __init__(self, sink, length: int) -> None:
-        self.length, self.pending, self.waiting = length, [], 0
-        self.schema = pa.schema({"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length)})
+    def __init__(self, sink, length: int, largest_id: int) -> None:
+        self.length, self.pending, self.waiting, self.type = length, [], 0, np.min_scalar_type(largest_id)
+        ids = pa.list_(pa.from_numpy_dtype(self.type), length)
+        self.schema = pa.schema({"ids": ids, "mask": pa.list_(pa.bool_(), length)})
         self.file = pa.ipc.new_file(sink, self.schema)
 
     def add(self, ids: np.ndarray) -> None:
-        self.pending.append(ids.astype(np.uint32))
+        self.pending.append(ids.astype(self.type))
         self.waiting += len(ids)
         if self.waiting >= self.length * BATCH_SEQUENCES:
             self._write(self.waiting - self.waiting % (self.length * BATCH_SEQUENCES))
 
     def _write(self, count: int) -> None:
-        stream = np.concatenate([*self.pending, np.zeros(0, np.uint32)])
+        stream = np.concatenate([*self.pending, np.zeros(0, self.type)])
         self.pending, self.waiting = [stream[count:]], len(stream) - count
         for first in range(0, count, self.length * BATCH_SEQUENCES):
             ids = stream[first : min(count, first + self.length * BATCH_SEQUENCES)]
             pad = -len(ids) % self.length
-            mask = np.concatenate([np.ones(len(ids), np.uint8), np.zeros(pad, np.uint8)])
-            ids = np.concatenate([ids, np.zeros(pad, np.uint32)])
+            mask = np.arange(len(ids) + pad) < len(ids)
+            ids = np.concatenate([ids, np.zeros(pad, self.type)])
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids, mask)]
             self.file.write_batch(pa.RecordBatch.from_arrays(lists, schema=self.schema))
 
@@ -108,20 +117,19 @@ class SequenceFile:
     def _load(self, batch: int) -> None:
         if batch != self.batch:
             record = self.file.get_batch(batch)
-            self.batch, self.columns = batch, [c.flatten().to_numpy() for c in record.columns]
+            self.batch, self.columns = batch, [c.flatten() for c in record.columns]
 
-    def sequence(self, index: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, index: int) -> tuple[pa.Array, pa.Array]:
         """Ids and mask of one sequence, without a copy of local files."""
         self._load(index // BATCH_SEQUENCES)
-        first = index % BATCH_SEQUENCES * self.length
-        return tuple(c[first : first + self.length] for c in self.columns)
+        return tuple(c.slice(index % BATCH_SEQUENCES * self.length, self.length) for c in self.columns)
 
     def ids(self, start: int, count: int) -> np.ndarray:
         """``count`` ids of the file's stream from ``start`` on."""
-        size, parts = self.length * BATCH_SEQUENCES, [np.zeros(0, np.uint32)]
+        size, parts = self.length * BATCH_SEQUENCES, [np.zeros(0, np.uint8)]
         for batch in range(start // size, -(-(start + count) // size)):
             self._load(batch)
-            parts.append(self.columns[0][max(0, start - batch * size) : start + count - batch * size])
+            parts.append(self.columns[0].to_numpy()[max(0, start - batch * size) : start + count - batch * size])
         return np.concatenate(parts)
 
 
@@ -140,6 +148,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     """
     with open(tokenizer_file, encoding="utf-8") as source:
         definition = source.read()
+    largest_id = max(end_id, _tokenizer(definition).get_vocab_size() - 1)
     folder = _uri(folder)
     store, place = fs.FileSystem.from_uri(folder)
     store.create_dir(place)
@@ -153,7 +162,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
         for batch in small_batches(batches):
             if writer is None:
                 sinks = [store.open_output_stream(f"{place}/{name}{end}") for end in (".arrow", ".docs.arrow")]
-                writer, index = SequenceWriter(sinks[0], length), pa.ipc.new_file(sinks[1], index_schema)
+                writer, index = SequenceWriter(sinks[0], length, largest_id), pa.ipc.new_file(sinks[1], index_schema)
             ids, counts = encode_words(words_of(batch.column("text")), definition)
             writer.add(np.insert(ids, np.cumsum(counts), end_id))
             index.write_batch(pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts + 1)], schema=index_schema))

@@ -33,9 +33,9 @@ def test_round_trip_and_random_access(spark, made_up_texts):
     for row in files.collect():
         file, part = SequenceFile(f"{row.file}.arrow"), stream[row.start : row.start + row.n_tokens]
         for index in (0, (len(part) - 1) // 16):
-            ids, mask = file.sequence(index)
+            ids, mask = (x.to_numpy(zero_copy_only=False) for x in file.sequence(index))
             assert len(ids) == len(mask) == 16
-            assert ids[mask == 1].tolist() == part[16 * index : 16 * index + 16].tolist()
+            assert ids[mask].tolist() == part[16 * index : 16 * index + 16].tolist()
 
 
 def test_empty_table(spark):
