@@ -27,6 +27,7 @@ from cellarbook.llm.words import coded, hash_strings, scramble, small_batches, t
 DROPOUT = 0.1
 VARIANTS = 4
 AGENDA_CHARS = 48
+BATCH_BYTES = 4 << 20
 BLANK = "▁"
 NO_MERGE = np.iinfo(np.int64).max
 
@@ -145,7 +146,7 @@ def segment(model: PieceModel, units: pa.Array, keys: np.ndarray, dropout: float
         unit, start, end, piece, rank, made = (x[keep] for x in (unit, start, end, piece, rank, made))
         hit = place[hit]
         rank[hit], made[hit] = NO_MERGE, -1
-        changed = np.unique(np.r_[hit, hit[hit > 0] - 1])
+        changed = np.r_[hit, hit[hit > 0] - 1]
         changed = changed[changed + 1 < len(unit)]
         rank[changed], made[changed] = offers(changed)
     owner = np.concatenate([u for u, _ in done] or [unit])
@@ -243,7 +244,7 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = DROPOUT, se
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(definition)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=BATCH_BYTES):
             *columns, variant = batch.columns
             text = pc.fill_null(batch.column("text"), "")
             ids = encode(model, text, variant.to_numpy(), seed, dropout)
