@@ -5,9 +5,9 @@ raw text of a number, boolean or object when the field is a string, so a
 numeric string such as ``"12"`` and the number ``12`` both arrive as ``"12"``.
 Typed leaves would silently turn such values into NULL.
 
-Each schema ends with ``_corrupt``: a document that is not a JSON object
-(truncated text, an array, a scalar) lands there, so one parse both types the
-document and validates it.
+Each schema ends with ``_corrupt``, which keeps the text of a document with a
+field of an unexpected type; :func:`is_json_object` tells whether a text is a
+document at all.
 """
 
 from __future__ import annotations
@@ -142,13 +142,19 @@ RESERVATION = _schema(
 
 
 def parse(data: Column, schema: str) -> Column:
-    """Parse JSON text; non-objects keep their text in ``_corrupt``."""
+    """Parse JSON text; a field of an unexpected type is NULL and the others keep their values."""
     return F.from_json(data, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
-def is_object(doc: Column) -> Column:
-    """True when the parsed document came from a JSON object."""
-    return doc.isNotNull() & doc[CORRUPT].isNull()
+def is_json_object(data: Column) -> Column:
+    """True when the text is exactly one JSON object, whatever its fields hold.
+
+    Wrapped in brackets the text must be an array of one element, which also
+    rejects anything that follows the closing brace.
+    """
+    text = F.btrim(data, F.lit(" \t\r\n"))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.startswith("{") & text.endswith("}") & alone, F.lit(False))
 
 
 def cents(c: Column) -> Column:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.documents import is_object, parse
+from cellarbook.functions.documents import is_json_object, parse
 from cellarbook.functions.text import valid_id
 from cellarbook.functions.time import utc_instant
 
@@ -35,9 +35,10 @@ def current_commerce(feed: DataFrame, schema: str) -> DataFrame:
     Returns ``(id, load_ts, position, doc)`` where ``doc`` is the parsed
     document and ``load_ts`` the ``fetched_at`` of the chosen row.
     """
-    parsed = feed.select(
+    usable = feed.filter(valid_id(F.col("id")) & is_json_object(F.col("data")))
+    parsed = usable.select(
         "id", "fetched_at", "position", parse(F.col("data"), schema).alias("doc")
-    ).filter(valid_id(F.col("id")) & is_object(F.col("doc")))
+    )
     updated = utc_instant(F.col("doc.updatedAt"))
     rank = F.struct(F.col("fetched_at"), F.col("position"), updated.isNull(), updated)
     latest = parsed.groupBy("id").agg(
@@ -56,9 +57,9 @@ def current_export(feed: DataFrame, schema: str) -> DataFrame:
 
     Returns ``(id, file_name, file_pos, doc)``.
     """
-    parsed = feed.select(
+    parsed = feed.filter(is_json_object(F.col("data"))).select(
         "id", "file_name", "file_pos", parse(F.col("data"), schema).alias("doc")
-    ).filter(is_object(F.col("doc")))
+    )
     rank = F.struct(export_file_number(F.col("file_name")), F.col("file_pos"))
     latest = parsed.groupBy("id").agg(
         F.max_by(F.struct("file_name", "file_pos", "doc"), rank).alias("r")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.ranking import exact_ntile
@@ -390,6 +390,24 @@ def customer_lifecycle(staged_customers: DataFrame, metrics: DataFrame) -> DataF
     )
 
 
+def segment_moves(history: DataFrame) -> DataFrame:
+    """Month-end snapshots with each customer's stage in the month before.
+
+    A customer missing from the month before has no previous stage. A
+    customer has one row per month, so the window's groups stay small.
+    """
+    before = F.lag(F.struct("snapshot_date", "lifecycle_stage")).over(
+        Window.partitionBy("customer_id").orderBy("snapshot_date")
+    )
+    month_before = F.last_day(F.add_months("snapshot_date", -1))
+    previous = F.when(F.col("before.snapshot_date") == month_before, F.col("before.lifecycle_stage"))
+    return history.withColumn("before", before).select(
+        "snapshot_date", "customer_id", "value_tier", "frequency_tier", "lifecycle_stage", "club_engagement",
+        previous.alias("previous_stage"),
+        F.coalesce(previous != F.col("lifecycle_stage"), F.lit(False)).alias("stage_changed"),
+    )
+
+
 def customer_profile(current_customers: DataFrame, staged_customers: DataFrame) -> DataFrame:
     """Segmentation base: staged profile plus the source's active-club flag."""
     flag = current_customers.select(

@@ -191,8 +191,9 @@ def _route_labels() -> Column:
 
 
 def _cases() -> Column:
-    """Cases of a group: summed quantity over the case size, to 5 places."""
-    return F.round(F.sum("quantity").cast("decimal(28,5)") / F.max("case_size").cast("decimal(18,5)"), 5)
+    """Cases of a group: summed quantity over the case size, to 5 places; NULL without a case size."""
+    size = F.nullif(F.max("case_size"), F.lit(0)).cast("decimal(18,5)")
+    return F.round(F.sum("quantity").cast("decimal(28,5)") / size, 5)
 
 
 def _receipt_frame(lines: DataFrame, routes: list[int], date_col: str, same_month: bool,
@@ -336,16 +337,9 @@ def export_ledger_totals(export_ledger: DataFrame) -> DataFrame:
     )
 
 
-def record_export(export_ledger: DataFrame, deferred: DataFrame, exported_at: dt.datetime) -> DataFrame:
-    """The ledger with one more export appended: the deferred entries just produced."""
-    new_rows = deferred.select(
-        F.col("payment_date"),
-        F.col("item"),
-        F.col("class_code"),
-        F.col("quantity").cast(CASES).alias("exported_quantity"),
-        F.lit(exported_at).cast("timestamp").alias("exported_at"),
-    )
-    return export_ledger.select(*new_rows.columns).unionByName(new_rows)
+def export_entries(deferred: DataFrame) -> DataFrame:
+    """Deferred entries as ledger rows, without the time of posting."""
+    return deferred.select("payment_date", "item", "class_code", F.col("quantity").cast(CASES).alias("exported_quantity"))
 
 
 def deferred_revenue(lines: DataFrame, export_totals: DataFrame) -> DataFrame:

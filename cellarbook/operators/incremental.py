@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.config import DEFAULT_SETTINGS, Settings
@@ -93,6 +93,35 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str], compare:
     return kept.unionByName(incoming.select(*target.columns))
 
 
+# Ways to treat a load whose columns differ from the stored table's.
+COLUMN_CHANGES = ("sync_all_columns", "append_new_columns", "ignore")
+
+
+def upsert_changed(target: DataFrame, batch: DataFrame, keys: list[str], on_change: str) -> DataFrame:
+    """Merge a batch with other columns than the stored table; nothing is deleted.
+
+    ``sync_all_columns`` gives the table the batch's columns,
+    ``append_new_columns`` adds new ones and ``ignore`` keeps the stored ones.
+    A merged row takes the batch's values and keeps stored values of columns
+    that the batch lacks.
+    """
+    added = [c for c in batch.columns if c not in target.columns]
+    columns = {
+        "sync_all_columns": batch.columns,
+        "append_new_columns": target.columns + added,
+        "ignore": target.columns,
+    }[on_change]
+    stored = target.select(*keys, F.struct(*target.columns).alias("_stored"))
+    loaded = batch.select(*keys, F.struct(*batch.columns).alias("_loaded"))
+
+    def value(c: str) -> Column:
+        old = F.col("_stored")[c] if c in target.columns else F.lit(None)
+        new = F.col("_loaded")[c] if c in batch.columns else old
+        return F.when(F.col("_loaded").isNotNull(), new).otherwise(old).alias(c)
+
+    return stored.join(loaded, keys, "full_outer").select(*[value(c) for c in columns])
+
+
 def high_watermark(table: DataFrame | None, column: str = "last_processed_at") -> int | None:
     """Greatest load time in a table as epoch microseconds; None before the first load.
 

@@ -323,16 +323,38 @@ def kpi_dashboard(
     As-of dates are ``as_of`` and the backfill days before it. Facts are read
     for ``[min as-of - lookback, max as-of]`` only; every as-of row reads the
     same facts, so month and quarter columns of an earlier as-of date also see
-    days up to the latest one. The as-of bounds are a handful of literal rows
-    exploded next to each fact row, and all 20 periods are one aggregate.
+    days up to the latest one.
     """
-    s = settings.fiscal_start_month
     dates = as_of_dates(as_of, settings.dashboard_backfill_days)
+    return _period_values(_dated_facts(facts, dates, settings), settings.fiscal_start_month)
+
+
+def kpi_snapshots(
+    facts: DataFrame, first: dt.date, last: dt.date, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Dashboard rows of every as-of date from ``first`` to ``last``, from one pass over the facts.
+
+    Each date sees only facts up to itself and within its own lookback, so a
+    snapshot is the same whichever range it is rebuilt in.
+    """
+    dates = as_of_dates(last, (last - first).days)
+    age = F.datediff(F.col("b.as_of_date"), F.col("date_key"))
+    known = _dated_facts(facts, dates, settings).filter(age.between(0, settings.dashboard_lookback_days))
+    return _period_values(known, settings.fiscal_start_month)
+
+
+def _dated_facts(facts: DataFrame, dates: list[dt.date], settings: Settings) -> DataFrame:
+    """Facts next to the period bounds of each as-of date, a handful of literal rows."""
+    s = settings.fiscal_start_month
     scan_start = min(dates) - dt.timedelta(days=settings.dashboard_lookback_days)
     bounds = [period_bounds(d, s) for d in dates]
     bound_structs = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in b.items()]) for b in bounds])
     f = facts.filter(F.col("date_key").between(F.lit(scan_start), F.lit(max(dates))))
-    x = f.select("kpi_id", "entity_id", "date_key", "value", F.explode(bound_structs).alias("b"))
+    return f.select("kpi_id", "entity_id", "date_key", "value", F.explode(bound_structs).alias("b"))
+
+
+def _period_values(x: DataFrame, s: int) -> DataFrame:
+    """All twenty periods per as-of date, KPI and entity, as one aggregate."""
     d, v, b = F.col("date_key"), F.col("value"), F.col("b")
     aggs = []
     for p in DASHBOARD_PERIODS:

@@ -11,19 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.documents import CORRUPT
+from cellarbook.functions.documents import is_json_object
 from cellarbook.functions.text import valid_id
-from pyspark.sql import types as T
-
-# Any JSON object parses into this one-field schema; anything else lands in
-# the corrupt-record column or gives NULL.
-_OBJECT_PROBE = T.StructType([T.StructField(CORRUPT, T.StringType())])
-
-
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object."""
-    parsed = F.from_json(text, _OBJECT_PROBE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -65,10 +54,6 @@ def check_accepted_values(df: DataFrame, table: str, column: str, accepted: list
     )
 
 
-def not_null_failures(df: DataFrame, column: str) -> Column:
-    return F.count_if(F.col(column).isNull())
-
-
 def source_tests(tables: dict[str, DataFrame], attribution: DataFrame) -> DataFrame:
     """Unique and non-null ids of the raw tables, and the attribution lookup's keys.
 
@@ -143,5 +128,16 @@ def duplicate_report(feed: DataFrame, name: str) -> DataFrame:
     )
 
 
+def without_repeated_ids(raw: DataFrame) -> DataFrame:
+    """One row per id, the one loaded last, and how many other rows the id had.
+
+    Ties on load time go to the greatest position, then the greatest text. A
+    NULL id counts as one id.
+    """
+    last = F.max(F.struct("fetched_at", "position", "data")).alias("last")
+    removed = (F.count(F.lit(1)) - 1).alias("removed")
+    return raw.groupBy("id").agg(last, removed).select("id", "last.*", "removed")
+
+
 def duplicate_reports(feeds: dict[str, DataFrame]) -> DataFrame:
     return _union([duplicate_report(df, name) for name, df in feeds.items()])

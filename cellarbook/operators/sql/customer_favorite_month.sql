@@ -12,15 +12,23 @@ with cur as (
                  (try_cast(doc->>'$.updatedAt' as timestamptz)) is null desc,
                  try_cast(doc->>'$.updatedAt' as timestamptz) desc) = 1
 ),
-items as (
+all_items as (
     select id as order_id,
+           try_cast(doc->>'$.updatedAt' as timestamptz) as order_updated_at,
            doc->>'$.customerId' as customer_id,
            cast(timezone('America/Los_Angeles', try_cast(doc->>'$.orderPaidDate' as timestamptz)) as date) as paid_date,
-           doc->'$.salesAssociate'->>'$.accountId' as associate_id,
-           doc->'$.salesAssociate'->>'$.name' as associate_name,
            unnest(doc->'$.items[*]') as it
     from cur
 ),
+-- An item id counts once: the line of the order updated last.
+items as (
+    select * from all_items
+    qualify row_number() over (
+        partition by it->>'$.id'
+        order by order_updated_at is null desc, order_updated_at desc, order_id desc,
+                 coalesce(try_cast(it->>'$.quantity' as integer), 0) desc,
+                 coalesce(try_cast(it->>'$.price' as bigint), 0) desc) = 1
+),
 wine as (
     select customer_id, month(paid_date) as m,
            coalesce(try_cast(it->>'$.price' as bigint), 0) * coalesce(try_cast(it->>'$.quantity' as integer), 0) as cents

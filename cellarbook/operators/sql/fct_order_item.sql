@@ -34,7 +34,7 @@ dim as (
 by_sku as (
     select sku, case_size, case when case_size = 1 then 'EA' else 'CS' end as unit, varietal, wine_type
     from dim where sku is not null
-    qualify row_number() over (partition by sku order by variant_id asc nulls last) = 1
+    qualify row_number() over (partition by sku order by variant_id asc nulls last, product_id) = 1
 ),
 cur as (
     select id, doc from (
@@ -54,6 +54,7 @@ items as (
 ),
 lines as (
     select it->>'$.id' as order_item_id,
+           try_cast(doc->>'$.updatedAt' as timestamptz) as order_updated_at,
            order_id,
            doc->>'$.customerId' as customer_id,
            it->>'$.sku' as sku,
@@ -70,5 +71,7 @@ select l.order_item_id, l.order_id, l.customer_id, l.sku, l.quantity,
        cast(s.case_size as integer) as case_size, s.unit, s.varietal, s.wine_type
 from lines l
 left join by_sku s on s.sku = l.sku
-qualify l.order_item_id is null
-     or row_number() over (partition by l.order_item_id order by l.order_id desc) = 1
+qualify row_number() over (
+    partition by l.order_item_id
+    order by l.order_updated_at is null desc, l.order_updated_at desc, l.order_id desc,
+             l.quantity desc, l.price desc) = 1

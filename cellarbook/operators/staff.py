@@ -19,9 +19,10 @@ def associate_leaderboard(
     """Per associate name, month and fiscal-year-to-date sales, tips, bottles and signups.
 
     The month window runs from the first of ``as_of``'s month to its last
-    day, exclusive; the fiscal window from the fiscal year's start up to
-    ``as_of`` at midnight. Anyone with an order or any signup in either
-    window is listed, with zeros where they have none.
+    day, exclusive; the fiscal window from the fiscal year's start up to and
+    including ``as_of``'s midnight, and so with the signups dated ``as_of``.
+    Anyone with an order or any signup in either window is listed, with zeros
+    where they have none; cancelled signups are not counted.
     """
     s = settings.fiscal_start_month
     m_start, m_end = P.month_start(as_of), P.month_end(as_of)
@@ -32,11 +33,10 @@ def associate_leaderboard(
         return (ts >= F.lit(m_start)) & (ts < F.lit(m_end))
 
     def fytd(ts: Column) -> Column:
-        return (ts >= F.lit(fy_start)) & (ts < F.lit(as_of))
+        return (ts >= F.lit(fy_start)) & (ts <= F.lit(as_of))
 
-    paid = F.col("paid_at").cast("date")
     orders = staged_orders.filter(
-        F.col("associate_name").isNotNull() & (F.col("paid_at") >= F.lit(lo)) & (F.col("paid_at") < F.lit(max(m_end, as_of)))
+        F.col("associate_name").isNotNull() & (F.col("paid_at") >= F.lit(lo)) & (F.col("paid_at") <= F.lit(max(m_end, as_of)))
     )
     sales = orders.groupBy(F.col("associate_name").alias("name")).agg(
         F.sum(F.when(month(F.col("paid_at")), F.col("subtotal"))).alias("revenue"),
@@ -48,7 +48,7 @@ def associate_leaderboard(
     )
     wine = staged_items.filter(
         (F.col("item_type") == "Wine") & F.col("associate_name").isNotNull()
-        & (F.col("paid_at") >= F.lit(lo)) & (F.col("paid_at") < F.lit(max(m_end, as_of)))
+        & (F.col("paid_at") >= F.lit(lo)) & (F.col("paid_at") <= F.lit(max(m_end, as_of)))
     )
     bottles = wine.groupBy(F.col("associate_name").alias("name")).agg(
         F.sum(F.when(month(F.col("paid_at")), F.col("quantity"))).alias("bottles"),
@@ -56,15 +56,16 @@ def associate_leaderboard(
     )
     signup = F.col("signup_date")
     members = staged_memberships.filter(
-        F.col("associate_name").isNotNull() & (F.col("status") != "Cancelled") & (signup >= F.lit(lo))
+        F.col("associate_name").isNotNull() & (month(signup) | fytd(signup))
     )
+    live = F.col("cancel_date").isNull()
     signups = members.groupBy(F.col("associate_name").alias("name")).agg(
-        F.count_if(month(signup)).alias("club_signups"),
-        F.count_if(fytd(signup)).alias("club_signups_fytd"),
+        F.count_if(month(signup) & live).alias("club_signups"),
+        F.count_if(fytd(signup) & live).alias("club_signups_fytd"),
     )
     names = (
         sales.filter((F.col("orders") > 0) | (F.col("orders_fytd") > 0)).select("name")
-        .union(signups.filter((F.col("club_signups") > 0) | (F.col("club_signups_fytd") > 0)).select("name"))
+        .union(signups.select("name"))
         .distinct()
     )
     j = names.join(sales, "name", "left").join(bottles, "name", "left").join(signups, "name", "left")
@@ -106,7 +107,8 @@ def vintage_depletion(
     """Club and non-club sales and depletion rates per available or draft wine variant.
 
     Sales are aggregated per SKU before they meet the variant list, so a hot
-    SKU is reduced map-side; the variant list is the (small) catalogue.
+    SKU is reduced map-side; the variant list is the (small) catalogue. Only
+    wine lines count, and the thirty-day window includes its first day.
     """
     status = F.when(
         (F.col("web_status") == "Available") | (F.col("admin_status") == "Available"), F.lit("active")
@@ -125,14 +127,14 @@ def vintage_depletion(
         .filter(F.col("vintage_status").isNotNull())
     )
     since = as_of - dt.timedelta(days=30)
-    sold = lines.filter(F.col("paid_date").isNotNull() & (F.col("paid_date") <= F.lit(as_of)))
+    sold = lines.filter((F.col("item_type") == "Wine") & F.col("paid_date").isNotNull() & (F.col("paid_date") <= F.lit(as_of)))
     club = F.coalesce(F.col("channel") == "Club", F.lit(False))
     # Reduce to one row per SKU and order first: order counts become plain
     # counts and only the selling-day count needs a distinct aggregate.
     per_order = sold.groupBy("sku", "order_id", club.alias("club"), "paid_date").agg(
         F.sum("quantity").alias("qty")
     )
-    c, r = F.col("club"), F.col("paid_date") > F.lit(since)
+    c, r = F.col("club"), F.col("paid_date") >= F.lit(since)
     per_sku = per_order.groupBy("sku").agg(
         F.sum(F.when(c, F.col("qty"))).alias("club_bottles_sold"),
         F.count_if(c).alias("club_orders"),
@@ -145,7 +147,7 @@ def vintage_depletion(
     )
     j = variants.join(per_sku, "sku", "left")
     release = F.coalesce(F.col("first_sale_date"), F.to_date("vintage_created_at"))
-    days = F.datediff(F.lit(as_of), release)
+    days = F.greatest(F.datediff(F.lit(as_of), release), F.lit(0))
     def z(col: str) -> Column:
         return F.coalesce(F.col(col), F.lit(0))
 

@@ -133,6 +133,7 @@ def order_item_rows(orders: DataFrame, tz: str = TZ) -> DataFrame:
         refund["orderId"].alias("linked_order_id"),
         ship_to["stateCode"].alias("state_code"),
         d["fulfillmentStatus"].alias("fulfillment_status"),
+        utc_instant(d["updatedAt"]).alias("order_updated_at"),
         F.explode(d["items"]).alias("it"),
     )
     it = F.col("it")

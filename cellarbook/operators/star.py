@@ -160,36 +160,47 @@ def fct_order(staged_orders: DataFrame) -> DataFrame:
 
 
 def variant_by_sku(variant_dim: DataFrame) -> DataFrame:
-    """One dimension row per SKU: the smallest variant id among those sharing it."""
+    """One dimension row per SKU: the smallest variant id, then product id, among those sharing it."""
     keep = F.struct("case_size", "unit", "varietal", "wine_type", "extrapolated_price")
     return (
         variant_dim.filter(F.col("sku").isNotNull())
         .groupBy("sku")
-        .agg(F.min_by(keep, F.col("variant_id")).alias("v"))
+        .agg(F.min_by(keep, F.struct(F.col("variant_id").isNull(), "variant_id", "product_id")).alias("v"))
         .select("sku", "v.*")
     )
 
 
-def order_lines(staged_items: DataFrame, variant_dim: DataFrame) -> DataFrame:
-    """Order lines with currency amounts, local dates and case data by SKU.
+def one_line_per_item(lines: DataFrame) -> DataFrame:
+    """Keep one line of each item id: that of the order updated last.
+
+    An order without an update time counts as updated last; further ties go to
+    the greatest order id, then quantity and price. Lines without an item id
+    count as one item. The choice is a keyed ``max_by``, which combines map-side.
+    """
+    updated = F.col("order_updated_at")
+    rank = F.struct(updated.isNull(), updated, "order_id", "quantity", "price")
+    rest = [c for c in lines.columns if c != "order_item_id"]
+    return (
+        lines.groupBy("order_item_id")
+        .agg(F.max_by(F.struct(*rest), rank).alias("line"))
+        .select("order_item_id", "line.*")
+    )
+
+
+def order_lines(item_rows: DataFrame, variant_dim: DataFrame) -> DataFrame:
+    """One line per item with currency amounts, local dates and case data by SKU.
 
     The variant dimension is first reduced to one row per SKU, so the lookup
     never multiplies lines. Besides the order-line fact's columns this keeps
     the line's item type, product, channel and delivery method, which the
     customer and finance jobs read.
     """
-    items = staged_items.select(
+    header = [
         "order_item_id",
         "order_id",
         "customer_id",
         "sku",
         "quantity",
-        to_currency(F.col("price")).alias("unit_price"),
-        ((F.col("price") * F.col("quantity")).cast("decimal(20,0)") / F.lit(100))
-        .cast(MONEY)
-        .alias("product_subtotal"),
-        F.to_date("paid_at").alias("paid_date"),
-        F.to_date("fulfilled_at").alias("fulfilled_date"),
         "item_type",
         "product_id",
         "product_title",
@@ -199,8 +210,19 @@ def order_lines(staged_items: DataFrame, variant_dim: DataFrame) -> DataFrame:
         "event_fee_or_wine",
         "paid_at",
         "fulfilled_at",
-        *[c for c in ("refund_order_id", "linked_order_id", "state_code", "fulfillment_status")
-          if c in staged_items.columns],
+        "refund_order_id",
+        "linked_order_id",
+        "state_code",
+        "fulfillment_status",
+    ]
+    items = one_line_per_item(item_rows.select(*header, "price", "order_updated_at")).select(
+        *header,
+        to_currency(F.col("price")).alias("unit_price"),
+        ((F.col("price") * F.col("quantity")).cast("decimal(20,0)") / F.lit(100))
+        .cast(MONEY)
+        .alias("product_subtotal"),
+        F.to_date("paid_at").alias("paid_date"),
+        F.to_date("fulfilled_at").alias("fulfilled_date"),
     )
     return items.join(variant_by_sku(variant_dim), "sku", "left")
 
@@ -222,22 +244,9 @@ ORDER_ITEM_FACT_COLUMNS = [
 ]
 
 
-def fct_order_item(staged_items: DataFrame, variant_dim: DataFrame) -> DataFrame:
-    """Order-line fact: one row per item, case data looked up by SKU.
-
-    An item id carried by two current orders keeps the line of the greater
-    order id, so the fact never holds an item twice. The choice is a keyed
-    ``max_by`` (combined map-side); lines without an item id pass through.
-    """
-    lines = order_lines(staged_items, variant_dim).select(*ORDER_ITEM_FACT_COLUMNS)
-    rest = [c for c in ORDER_ITEM_FACT_COLUMNS if c != "order_item_id"]
-    keyed = (
-        lines.filter(F.col("order_item_id").isNotNull())
-        .groupBy("order_item_id")
-        .agg(F.max_by(F.struct(*rest), F.col("order_id")).alias("r"))
-        .select("order_item_id", *[F.col(f"r.{c}").alias(c) for c in rest])
-    )
-    return keyed.unionByName(lines.filter(F.col("order_item_id").isNull()))
+def fct_order_item(lines: DataFrame) -> DataFrame:
+    """Order-line fact: the keyed columns of :func:`order_lines`."""
+    return lines.select(*ORDER_ITEM_FACT_COLUMNS)
 
 
 def fct_partial_fulfillment(order_fact: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cellarbook.config import DEFAULT_AS_OF
 from cellarbook.functions.text import valid_id
-from cellarbook.functions.time import utc_instant
 from cellarbook.operators import customers as C
 from cellarbook.operators import finance, incremental, kpi, quality, revenue, staff, staging, star
 from cellarbook.plans import hourly
@@ -214,7 +213,7 @@ def kpi_snapshot_backfill(spark, folder):
 
 def kpi_lookup(spark, folder):
     w = _wh(spark, folder)
-    dash = kpi.kpi_dashboard(_kpi_facts(w), AS_OF, w.settings)
+    dash = kpi.kpi_snapshots(_kpi_facts(w), AS_OF - dt.timedelta(days=29), AS_OF, w.settings)
     return kpi.kpi_lookup(dash, kpi.kpi_payload(dash), w.table("kpi_definitions"), AS_OF)
 
 
@@ -554,12 +553,8 @@ def order_items_late_window_refresh(spark, folder):
     early = staging.current_orders(feed.filter(F.col("fetched_at") <= incremental.instant(cut)))
 
     def items(current):
-        rows = staging.order_item_rows(current, w.tz).join(
-            current.select(F.col("id").alias("order_id"),
-                           utc_instant(F.col("doc.updatedAt")).alias("order_updated_at")),
-            "order_id",
-        )
-        return rows.select(*staging.STAGED_ITEM_COLUMNS, "order_updated_at")
+        rows = staging.order_item_rows(current, w.tz).select(*staging.STAGED_ITEM_COLUMNS, "order_updated_at")
+        return star.one_line_per_item(rows)
 
     table = VersionedTable(spark, new_table_path(spark, "staged_order_items"))
     table.commit(items(early).withColumn("refreshed", F.lit(False)))

@@ -133,7 +133,7 @@ class Warehouse:
 
     @cached_property
     def fct_order_item(self) -> DataFrame:
-        return star.fct_order_item(self.order_items, self.dim_product_variant)
+        return star.fct_order_item(self.order_lines)
 
     @cached_property
     def fct_reservation(self) -> DataFrame:
