@@ -27,9 +27,9 @@ from cellarbook.llm.words import coded, hash_strings, scramble, small_batches, t
 DROPOUT = 0.1
 VARIANTS = 4
 AGENDA_CHARS = 48
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 BLANK = "▁"
-NO_MERGE = np.iinfo(np.int64).max
+NO_MERGE = np.iinfo(np.int32).max
 
 
 class PieceModel:
@@ -47,8 +47,8 @@ class PieceModel:
         for value, i in enumerate(self.byte_ids.tolist()):
             self.bytes_of[i] = bytes([value])
         order = {s: r for r, s in enumerate(sorted({source.get_score(i) for i in range(len(names))}, reverse=True))}
-        self.rank = np.array([order[source.get_score(i)] for i in range(len(names))])
-        self.of_char = np.full(0x110000, -1, dtype=np.int64)
+        self.rank = np.array([order[source.get_score(i)] for i in range(len(names))], dtype=np.int32)
+        self.of_char = np.full(0x110000, -1, dtype=np.int32)
         for piece, i in self.ids.items():
             if len(piece) == 1:
                 self.of_char[ord(piece)] = i
@@ -63,7 +63,7 @@ class PieceModel:
 
     def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Piece that two neighbours make, or -1."""
-        key = left * len(self.rank) + right
+        key = left.astype(np.int64) * len(self.rank) + right
         place = np.searchsorted(self.pairs, key).clip(max=len(self.pairs) - 1)
         return np.where((self.pairs[place] == key) & (left >= 0) & (right >= 0), self.merged[place], -1)
 
@@ -109,9 +109,9 @@ def segment(model: PieceModel, units: pa.Array, keys: np.ndarray, dropout: float
     without a piece come out as minus one minus their code point.
     """
     sizes = pc.utf8_length(units).to_numpy(zero_copy_only=False).astype(np.int64)
-    chars = np.frombuffer("".join(units.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    unit = np.repeat(np.arange(len(sizes)), sizes)
-    start = ragged(np.zeros(len(sizes), np.int64), sizes)
+    chars = np.frombuffer("".join(units.to_pylist()).encode("utf-32-le", "surrogatepass"), np.int32)
+    unit = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    start = ragged(np.zeros(len(sizes), np.int64), sizes).astype(np.int32)
     piece = np.where(model.of_char[chars] >= 0, model.of_char[chars], -1 - chars)
     end = start + 1
 
@@ -119,7 +119,7 @@ def segment(model: PieceModel, units: pa.Array, keys: np.ndarray, dropout: float
         """Rank and piece of merging each position in ``i`` with the next one."""
         i = i[i + 1 < len(unit)] if len(i) else i
         joined = np.flatnonzero(unit[i] == unit[i + 1])
-        made = np.full(len(i), -1)
+        made = np.full(len(i), -1, np.int32)
         a = i[joined]
         made[joined] = model.merge(piece[a], piece[a + 1])
         maybe = np.flatnonzero(made >= 0)
@@ -128,7 +128,7 @@ def segment(model: PieceModel, units: pa.Array, keys: np.ndarray, dropout: float
         return np.where(made >= 0, model.rank[made], NO_MERGE), made
 
     done = []
-    rank, made = np.full(len(unit), NO_MERGE), np.full(len(unit), -1)
+    rank, made = np.full(len(unit), NO_MERGE, np.int32), np.full(len(unit), -1, np.int32)
     if len(unit):
         rank[:-1], made[:-1] = offers(np.arange(len(unit) - 1))
     while len(unit):
@@ -214,7 +214,7 @@ def _segment_all(model: PieceModel, units: pa.Array, keys: np.ndarray, dropout:
     counts = np.zeros(len(units), np.int64)
     counts[~long], counts[long] = short_counts, [len(a) for a in agendas]
     starts = np.cumsum(counts) - counts
-    pieces = np.zeros(counts.sum(), np.int64)
+    pieces = np.zeros(counts.sum(), np.int32)
     pieces[ragged(starts[~long], short_counts)] = short_pieces
     pieces[ragged(starts[long], counts[long])] = np.concatenate([*agendas, np.zeros(0, np.int64)])
     return _with_bytes(model, pieces, counts)
