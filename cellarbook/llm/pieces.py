@@ -27,7 +27,8 @@ from cellarbook.llm.words import coded, hash_strings, scramble, small_batches, t
 DROPOUT = 0.1
 VARIANTS = 4
 AGENDA_CHARS = 48
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 19
+KEPT_UNITS = 200_000
 BLANK = "▁"
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -170,8 +171,52 @@ def _with_bytes(model: PieceModel, pieces: np.ndarray, counts: np.ndarray) -> tu
     return out, np.bincount(owner, sizes, minlength=len(counts)).astype(np.int64)
 
 
-def encode(model: PieceModel, texts: pa.Array, variants: np.ndarray, seed: int, dropout: float) -> pa.ListArray:
-    """Piece ids of each text; ``variants`` picks one of several segmentations per text."""
+class SegmentedUnits:
+    """Segments each unit once and keeps its pieces for later batches of the same task.
+
+    Beyond ``KEPT_UNITS`` units only those of the latest batch are kept, which
+    bounds the memory and changes no result.
+    """
+
+    def __init__(self, model: PieceModel, dropout: float) -> None:
+        self.model, self.dropout = model, dropout
+        self.keys, self.pieces = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def pieces_of(self, units: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of pieces, and where each unit's pieces start in it and how many they are."""
+        starts, counts = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        place = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, np.uint64(0))[place] == keys
+        known &= place < len(self.keys)
+        starts[known], counts[known] = self.starts[place[known]], self.counts[place[known]]
+        new = np.flatnonzero(~known)
+        if len(new):
+            pieces, counts[new] = _segment_all(self.model, units.take(pa.array(new)), keys[new], self.dropout)
+            starts[new] = len(self.pieces) + np.cumsum(counts[new]) - counts[new]
+            self.pieces = np.concatenate([self.pieces, pieces.astype(np.int32)])
+            self._keep(keys, starts, counts, new)
+        return self.pieces, starts, counts
+
+    def _keep(self, keys: np.ndarray, starts: np.ndarray, counts: np.ndarray, new: np.ndarray) -> None:
+        if len(self.keys) + len(new) > KEPT_UNITS:
+            self.pieces = self.pieces[ragged(starts, counts)]
+            starts[:] = np.cumsum(counts) - counts
+            merged = keys, starts, counts
+        else:
+            merged = [np.concatenate([a, b[new]]) for a, b in ((self.keys, keys), (self.starts, starts), (self.counts, counts))]
+        order = np.argsort(merged[0], kind="stable")
+        self.keys, self.starts, self.counts = (a[order] for a in merged)
+
+
+def encode(
+    model: PieceModel, texts: pa.Array, variants: np.ndarray, seed: int, dropout: float, seen: SegmentedUnits | None = None
+) -> pa.ListArray:
+    """Piece ids of each text; ``variants`` picks one of several segmentations per text.
+
+    ``seen`` carries the segmented units from one call to the next.
+    """
+    seen = seen or SegmentedUnits(model, dropout)
     texts = pc.fill_null(texts, "")
     filled = pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0
     more_blanks = pc.match_substring_regex(texts, "^ |  | $").to_numpy(zero_copy_only=False)
@@ -189,8 +234,7 @@ def encode(model: PieceModel, texts: pa.Array, variants: np.ndarray, seed: int,
         variant, word = np.divmod(place, size)
         units = pc.binary_join_element_wise(prefix, words.dictionary.take(pa.array(word)), "")
         keys = scramble(hash_strings(units) + scramble((variant + VARIANTS * seed + 1).astype(np.uint64)))
-        pieces, counts = _segment_all(model, units, keys, dropout)
-        starts = np.cumsum(counts) - counts
+        pieces, starts, counts = seen.pieces_of(units, keys)
         flat = pieces[ragged(starts[code], counts[code])]
         total = np.concatenate([[0], np.cumsum(counts[code])])[words.starts]
         parts.append((rows, flat, np.diff(total)))
@@ -244,10 +288,11 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = DROPOUT, se
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(definition)
+        seen = SegmentedUnits(model, dropout)
         for batch in small_batches(batches, limit=BATCH_BYTES):
             *columns, variant = batch.columns
             text = pc.fill_null(batch.column("text"), "")
-            ids = encode(model, text, variant.to_numpy(), seed, dropout)
+            ids = encode(model, text, variant.to_numpy(), seed, dropout, seen)
             same = pc.equal(decode(model, ids), text)
             yield pa.RecordBatch.from_arrays([*columns, ids, same], [*batch.schema.names[:-1], "piece_ids", "restored"])
 

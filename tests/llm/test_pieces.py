@@ -57,3 +57,13 @@ def test_table(spark):
     result = pieces.encode_pieces(docs, MODEL).collect()
     assert len(result) == len(rows) and all(r.restored for r in result)
     assert pieces.encode_pieces(docs.limit(0), MODEL).count() == 0
+
+
+def test_units_kept_between_batches_change_no_piece(model, monkeypatch):
+    monkeypatch.setattr(pieces, "KEPT_UNITS", 5)
+    texts = pa.array(["one two three", None, "two  three four", "one two", "five six seven eight nine ten", "two three"])
+    variants = np.array([0, 1, 0, 1, 2, 0])
+    seen = pieces.SegmentedUnits(model, 0.3)
+    parts = [pieces.encode(model, texts.slice(i, 1), variants[i : i + 1], 7, 0.3, seen) for i in range(len(texts))]
+    assert pa.concat_arrays(parts).equals(pieces.encode(model, texts, variants, 7, 0.3))
+    assert len(seen.keys) <= 6
