@@ -7,8 +7,10 @@ One call runs the whole cycle against a warehouse root on shared storage:
    to the quarantine table;
 2. staging, dimensions and facts are rebuilt from the raw tables (the order
    fact partitioned by paid month);
-3. the daily revenue table, KPI facts, finance exports and customer segments
-   are rebuilt;
+3. the daily tables, staff and product reports, KPI facts, finance exports and
+   customer scores are rebuilt, and deferred revenue that was exported is
+   recorded in the warehouse's own export ledger, so the next refresh exports
+   only differences;
 4. the KPI dashboard's recomputed as-of dates replace theirs in the snapshot
    history, older snapshots staying frozen.
 
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.config import DEFAULT_SETTINGS, Settings
 from cellarbook.operators import customers as C
-from cellarbook.operators import finance, incremental, kpi, quality
+from cellarbook.operators import finance, incremental, kpi, quality, revenue, staff, star
 from cellarbook.plans.warehouse import Warehouse
 from cellarbook.sources.store import VersionedTable
 from cellarbook.sources.tables import COMMERCE_FEEDS, FEEDS, read_table
@@ -47,6 +49,13 @@ def _as_feed(raw: DataFrame, commerce: bool) -> DataFrame:
     return raw.select("id", F.col("source_file").alias("file_name"), F.lit(0).alias("file_pos"), "data")
 
 
+def record_exported(ledger: VersionedTable, exported: DataFrame, posted_at: dt.datetime) -> None:
+    """Add exported deferred revenue to the ledger; a refresh without any leaves it as it is."""
+    if not exported.isEmpty():
+        entries = finance.export_entries(exported).withColumn("exported_at", F.lit(posted_at))
+        ledger.commit(ledger.read().unionByName(entries))
+
+
 def hourly_refresh(
     spark: SparkSession, landed: str, root: str, as_of: dt.date, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -89,16 +98,29 @@ def hourly_refresh(
                              ("stg_customer", "customers"), ("stg_product", "products"),
                              ("stg_club_membership", "memberships"), ("stg_reservation", "reservations")):
         w.pin(name, publish("stage", table_name, getattr(w, name)))
-    publish("marts", "dim_customer", w.dim_customer)
-    publish("marts", "dim_product_variant", w.dim_product_variant)
-    publish("marts", "dim_experience", w.dim_experience)
+    w.pin("dim_customer", publish("marts", "dim_customer", w.dim_customer))
+    w.pin("dim_product_variant", publish("marts", "dim_product_variant", w.dim_product_variant))
+    # An experience that left the lookup keeps the attribution of the previous refresh.
+    experiences = star.dim_experience(
+        w.reservations, w.table("experience_attribution"), table("dim_experience").read())
+    w.pin("dim_experience", publish("marts", "dim_experience", experiences))
     publish("marts", "fct_order", w.fct_order.withColumn("paid_month", F.trunc("order_date_key", "month")),
                      partition_by=["paid_month"])
     publish("marts", "fct_order_item", w.fct_order_item)
-    publish("marts", "fct_reservation", w.fct_reservation)
+    w.pin("fct_reservation", publish("marts", "fct_reservation", w.fct_reservation))
 
-    # 3. daily table, KPI facts, finance exports, segments
+    # 3. daily tables, reports, KPI facts, finance exports, customer scores
     daily = publish("marts", "agg_daily_revenue", w.daily_revenue(as_of))
+    publish("marts", "daily_revenue_chart",
+            revenue.daily_revenue_chart(spark, w.order_revenue, w.fct_reservation, as_of, settings))
+    publish("marts", "daily_sales", revenue.daily_sales(w.fct_order))
+    publish("marts", "daily_visitors", revenue.daily_visitors(spark, w.fct_reservation, as_of))
+    publish("marts", "associate_leaderboard",
+            staff.associate_leaderboard(w.orders, w.order_items, w.memberships, as_of, settings))
+    publish("marts", "vintage_depletion",
+            staff.vintage_depletion(w.dim_product_variant, w.products, w.order_lines, as_of))
+    publish("marts", "house_account_sales",
+            staff.house_account_sales(w.order_items, w.dim_customer, as_of, settings))
     facts = publish("kpi", "fact_kpi_daily", kpi.kpi_daily(daily, w.table("kpi_definitions")))
     lines = publish("finance", "ledger_lines", w.ledger_lines)
     publish("finance", "sales_receipts", finance.sales_receipts(lines), partition_by=["route"])
@@ -107,8 +129,12 @@ def hourly_refresh(
     publish("finance", "unfulfilled_receipts_discounted", finance.unfulfilled_receipts_discounted(lines))
     publish("finance", "outstanding_receivables", finance.outstanding_receivables(lines))
     publish("finance", "no_charge_adjustments", finance.no_charge_adjustments(lines, w.no_charge_accounts))
-    publish("finance", "deferred_revenue",
-            finance.deferred_revenue(lines, finance.export_ledger_totals(w.table("export_ledger"))))
+    ledger = table("export_ledger")
+    if not ledger.exists():
+        ledger.commit(w.table("export_ledger"))
+    due = publish("finance", "deferred_revenue",
+                  finance.deferred_revenue(lines, finance.export_ledger_totals(ledger.read())))
+    record_exported(ledger, due, now)
     metrics = w.purchase_metrics(as_of)
     publish("marts", "customer_rfm", C.customer_rfm(metrics))
 

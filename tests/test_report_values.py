@@ -10,6 +10,9 @@ import pytest
 
 from cellarbook.config import Settings
 from cellarbook.operators import finance, kpi, revenue, staff
+from cellarbook.plans.hourly import record_exported
+from cellarbook.session import new_table_path
+from cellarbook.sources.store import VersionedTable
 
 D = dt.date
 DAY, NEXT = D(2024, 7, 2), D(2024, 7, 3)
@@ -150,6 +153,19 @@ def test_adjustments_and_deferred_revenue(spark, ledger):
     assert finance.deferred_revenue(ledger, exported.selectExpr("* except (exported_quantity)", "1.0 exported_quantity")).isEmpty()
 
 
+def test_a_recorded_export_is_not_due_again(spark, ledger):
+    exports = VersionedTable(spark, new_table_path(spark, "exports-test"))
+    exports.commit(spark.sql("select date'2024-05-31' payment_date, 'A' item, '56 Ecommerce' class_code, "
+                             "cast(0.25 as decimal(18,5)) exported_quantity, timestamp'2024-06-01' exported_at"))
+    posted = []
+    for hour in (1, 2):
+        due = finance.deferred_revenue(ledger, finance.export_ledger_totals(exports.read()))
+        posted.append([float(r["quantity"]) for r in due.collect()])
+        record_exported(exports, due, dt.datetime(2024, 7, 1, hour, tzinfo=dt.timezone.utc))
+    assert posted == [[0.75], []]
+    assert exports.read().count() == 2
+
+
 def test_leaderboard_lists_everyone_with_a_signup(spark):
     march, august = dt.datetime(2025, 3, 2, 12), dt.datetime(2024, 8, 1, 12)
     sold = spark.createDataFrame([("Ana", march, 10000, 500), ("Ana", august, 5000, 0), (None, march, 7, 7)],
