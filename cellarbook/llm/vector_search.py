@@ -3,13 +3,14 @@
 Vectors are gathered in lists around centroids; a vector near a border is put in
 several lists. A small graph over the centroids leads a query to the nearest
 ones, and only lists whose distance is within a ratio of the nearest are read.
+How many lists and which ratio that takes depends on the vectors and their
+number, so both are measured on a sample whose true neighbours are known.
 Spark joins queries with lists; each task compares a block of queries with a
 block of one list.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,42 +24,52 @@ LIST_ROWS = 256
 SAMPLE_ROWS = 20000
 BORDER_RATIO = 1.15
 MOST_COPIES = 4
-SEARCH_RATIO = 1.5
+LEAST_RATIO = 1.5
 GRAPH_DEGREE = 24
-VISITED = 48
+LEAST_LISTS = 48
+SOUGHT_RECALL = 0.99
+TRIAL_QUERIES = 1000
 BLOCK_ROWS = 2048
 
 
 class Centroids(NamedTuple):
-    """Centres of the posting lists and the graph that links each to near ones."""
+    """Centres of the posting lists and the graph that links each to near ones.
+
+    Links go both ways: some centres are among the nearest of no other.
+    """
 
     points: np.ndarray
-    neighbours: np.ndarray
+    links: np.ndarray
     radius: float
 
     def distances(self, vectors: np.ndarray) -> np.ndarray:
         squares = (vectors**2).sum(1)[:, None] + (self.points**2).sum(1)[None, :] - 2 * vectors @ self.points.T
         return np.sqrt(np.maximum(squares, 0))
 
-    def nearest(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first walk over the graph: the nearest lists found and their distances."""
-        seen = np.zeros(len(self.points), bool)
-        start = np.arange(0, len(self.points), max(1, len(self.points) // 8))
-        waiting, best = [], []
-
-        def visit(places: np.ndarray) -> None:
-            places = places[~seen[places]]
-            seen[places] = True
-            for far, place in zip(np.sqrt(((self.points[places] - vector) ** 2).sum(1)).tolist(), places.tolist()):
-                if len(best) < VISITED or far < -best[0][0]:
-                    heapq.heappush(waiting, (far, place))
-                    (heapq.heappush if len(best) < VISITED else heapq.heapreplace)(best, (-far, place))
-
-        visit(start)
-        while waiting and (len(best) < VISITED or waiting[0][0] <= -best[0][0]):
-            visit(self.neighbours[heapq.heappop(waiting)[1]])
-        far, place = zip(*sorted((-d, p) for d, p in best))
-        return np.array(place), np.array(far)
+    def nearest(self, vector: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Walk over the graph: the ``width`` nearest lists found and their distances.
+
+        Each step opens all lists among the nearest whose neighbours are not seen yet.
+        """
+        far = np.full(len(self.points), np.inf)
+        opened = np.zeros(len(self.points), bool)
+        best = np.zeros(0, np.int64)
+        fresh = np.arange(0, len(self.points), max(1, len(self.points) // 8))
+        while len(fresh):
+            far[fresh] = np.sqrt(((self.points[fresh] - vector) ** 2).sum(1))
+            best = np.concatenate([best, fresh])
+            best = best[np.argsort(far[best], kind="stable")[:width]]
+            edge = best[~opened[best]]
+            opened[edge] = True
+            fresh = np.flatnonzero(self.links[edge].any(0) & np.isinf(far))
+        return best, far[best]
+
+    def lists_of(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Nearest lists of each vector, and which of them hold it: the first, and others hardly farther."""
+        far = self.distances(_lifted(vectors, self.radius))
+        near = np.argsort(far, axis=1, kind="stable")[:, :MOST_COPIES]
+        far = np.take_along_axis(far, near, 1)
+        return near, far <= BORDER_RATIO * far[:, :1] + 1e-12
 
 
 def fit_centroids(sample: np.ndarray, n_lists: int, radius: float, rounds: int = 8) -> Centroids:
@@ -79,7 +90,9 @@ def fit_centroids(sample: np.ndarray, n_lists: int, radius: float, rounds: int =
                 points[spare] = sample[rng.choice(np.flatnonzero(owner == full))]
     points = np.unique(points, axis=0)
     squares = (points**2).sum(1)[None, :] - 2 * points @ points.T
-    return Centroids(points, squares.argsort(1)[:, : GRAPH_DEGREE + 1], radius)
+    links = np.zeros(squares.shape, bool)
+    np.put_along_axis(links, squares.argsort(1)[:, : GRAPH_DEGREE + 1], True, 1)
+    return Centroids(points, links | links.T, radius)
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -95,33 +108,62 @@ def _lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
     return np.column_stack([vectors, rest])
 
 
+def _aimed(queries: np.ndarray, radius: float) -> np.ndarray:
+    """Queries among lifted vectors: of the same length, without the added coordinate."""
+    return np.column_stack([queries * (radius / np.linalg.norm(queries, axis=1))[:, None], np.zeros(len(queries))])
+
+
+def search_limits(
+    centroids: Centroids, sample: pd.DataFrame, queries: pd.DataFrame, n_rows: int, count: int
+) -> tuple[int, float]:
+    """How many of the nearest lists to read, and how much farther than the nearest they may be.
+
+    Each limit alone lets ``SOUGHT_RECALL`` of the queries' true neighbours through.
+    The nearest few of the sample stand for the ``count`` nearest of all ``n_rows``
+    vectors: as many as the sample has of those on average, and one at least.
+    """
+    if not len(queries):
+        return LEAST_LISTS, LEAST_RATIO
+    vectors, asked = _matrix(sample["vector"]), _matrix(queries["vector"])
+    scores = asked @ vectors.T
+    scores[queries["vec_id"].to_numpy()[:, None] == sample["vec_id"].to_numpy()] = -np.inf
+    few = min(len(sample), -(-count * len(sample) // n_rows))
+    close = np.argpartition(-scores, few - 1, axis=1)[:, :few]
+    query = np.repeat(np.arange(len(asked)), few)
+    far = centroids.distances(_aimed(asked, centroids.radius))
+    near, held = centroids.lists_of(vectors[close.ravel()])
+    first = np.where(held, far.argsort(1).argsort(1)[query[:, None], near], len(centroids.points)).min(1)
+    far = np.maximum(np.sort(far, axis=1), 1e-9)
+    lists = np.quantile(first, SOUGHT_RECALL, method="higher") + 1
+    ratio = np.quantile(far[query, first] / far[query, 0], SOUGHT_RECALL, method="higher")
+    return max(LEAST_LISTS, int(lists)), max(LEAST_RATIO, float(ratio))
+
+
 def _assign(centroids: Centroids):
-    """Lists of each vector: the nearest, and others hardly farther."""
+    """One row for each list that holds a vector."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
-            far = centroids.distances(_lifted(_matrix(batch["vector"]), centroids.radius))
-            near = np.argsort(far, axis=1, kind="stable")[:, :MOST_COPIES]
-            far = np.take_along_axis(far, near, 1)
-            row, copy = np.nonzero(far <= BORDER_RATIO * far[:, :1] + 1e-12)
+            near, held = centroids.lists_of(_matrix(batch["vector"]))
+            row, copy = np.nonzero(held)
             yield pd.DataFrame({"list": near[row, copy], "vec_id": batch["vec_id"].to_numpy()[row], "vector": batch["vector"].to_numpy()[row]})
 
     return run
 
 
-def _route(centroids: Centroids, list_rows: np.ndarray, least_rows: int):
-    """Lists to read for each query: near ones, and more until they hold ``least_rows`` rows."""
+def _route(centroids: Centroids, width: int, ratio: float, list_rows: np.ndarray, least_rows: int):
+    """Lists to read for each query: near ones of the ``width`` nearest, and more until they hold ``least_rows`` rows."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for query, vector in zip(batch["vec_id"], batch["vector"]):
-                lifted = np.append(np.asarray(vector, dtype=np.float64), 0.0)
-                lifted *= centroids.radius / np.linalg.norm(lifted)
-                place, far = centroids.nearest(lifted)
+            if not len(batch):
+                continue
+            for query, vector, aimed in zip(batch["vec_id"], batch["vector"], _aimed(_matrix(batch["vector"]), centroids.radius)):
+                place, far = centroids.nearest(aimed, width)
                 earlier = np.cumsum(list_rows[place]) - list_rows[place]
-                place = place[(far <= SEARCH_RATIO * far[0] + 1e-12) | (earlier < least_rows)]
+                place = place[(far <= ratio * far[0] + 1e-12) | (earlier < least_rows)]
                 yield pd.DataFrame({"list": place, "query_id": query, "query": [vector] * len(place)})
 
     return run
@@ -176,7 +218,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
     schema = "query_id long, rank int, vec_id long, score double"
     if not n_rows:
         return vectors.sparkSession.createDataFrame([], schema)
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("vector").toPandas()
+    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
     n_lists = min(-(-n_rows // LIST_ROWS), -(-len(sample) // 8))
     centroids = fit_centroids(_lifted(_matrix(sample["vector"]), longest), n_lists, longest)
 
@@ -185,8 +227,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
     list_rows = np.zeros(len(centroids.points), np.int64)
     for row in lists.groupBy("list").count().collect():  # one row per centroid
         list_rows[row["list"]] = row["count"]
-    route = _route(centroids, list_rows, 2 * MOST_COPIES * count)
-    asked = usable_vectors(queries).mapInPandas(route, "list long, query_id long, query array<double>")
+    asked = stored(usable_vectors(queries), "queries")
+    trial = asked.orderBy(F.xxhash64("vec_id")).limit(TRIAL_QUERIES).toPandas()
+    width, ratio = search_limits(centroids, sample, trial, n_rows, count)
+    route = _route(centroids, width, ratio, list_rows, 2 * MOST_COPIES * count)
+    asked = asked.mapInPandas(route, "list long, query_id long, query array<double>")
     asked = stored(asked, "routed-queries")
 
     blocks = lists.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("row_blocks")).join(

@@ -33,6 +33,20 @@ def test_recall_scores_and_ties(spark, monkeypatch):
     assert hits / len(found) >= 0.9
 
 
+def test_recall_with_many_lists(spark, monkeypatch):
+    """Vectors without clusters have their neighbours spread over many lists."""
+    monkeypatch.setattr("cellarbook.llm.vector_search.LIST_ROWS", 8)
+    vectors = np.random.default_rng(2).normal(size=(8000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, score string")
+    found = nearest_vectors(table, table.where("vec_id % 40 = 0")).collect()
+    scores = vectors[::40] @ vectors.T
+    scores[np.arange(200), np.arange(0, 8000, 40)] = -np.inf
+    true = {(40 * q, i) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :20].tolist()) for i in row}
+    assert len(found) == len(true) == 200 * 20
+    assert len({(r.query_id, r.vec_id) for r in found} & true) / len(true) >= 0.95
+
+
 def test_few_and_no_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0], ""), (1, [1.0, 0.0], ""), (2, [3.0, 0.0], "")], SCHEMA)
     found = nearest_vectors(table, table.where("vec_id = 0")).orderBy("rank").collect()
