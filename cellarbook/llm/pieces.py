@@ -2,9 +2,9 @@
 
 A text is split into units, each a word with the blanks before it; merges never
 cross units. An agenda offers the possible merges of neighbouring pieces, best
-score first. A keyed hash of the merge's place decides whether it is skipped, so
-equal seeds give equal segmentations and different documents get different ones.
-Whatever is skipped, the pieces spell the text, so decoding restores it.
+score first. A hash of the document, the word's place in it and the merge's place
+in the word decides whether a merge is skipped, so equal seeds give equal
+segmentations and every occurrence of a word is varied on its own. Whatever is skipped, the pieces spell the text, so decoding restores it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from cellarbook.llm.token_files import ragged
 from cellarbook.llm.words import coded, hash_strings, scramble, small_batches, text_index
 
 DROPOUT = 0.1
-VARIANTS = 4
 AGENDA_CHARS = 48
 BATCH_BYTES = 1 << 19
 KEPT_UNITS = 200_000
@@ -69,14 +68,22 @@ class PieceModel:
         return np.where((self.pairs[place] == key) & (left >= 0) & (right >= 0), self.merged[place], -1)
 
 
-def _skipped(key, start, middle, end, dropout: float) -> np.ndarray:
-    """Whether the keyed hash skips the merge of the pieces that meet at ``middle``."""
+def _merge_hash(start, middle, end) -> np.ndarray:
+    """Hash of the place in a unit where two pieces meet at ``middle``."""
     place = (np.asarray(start, np.uint64) << np.uint64(42)) ^ (np.asarray(middle, np.uint64) << np.uint64(21)) ^ np.asarray(end, np.uint64)
-    return scramble(np.atleast_1d(scramble(np.atleast_1d(place)) ^ key)) < np.uint64(min(dropout, 1 - 1e-12) * 2.0**64)
+    return scramble(np.atleast_1d(place))
 
 
-def segment_by_agenda(model: PieceModel, unit: str, key: np.uint64, dropout: float) -> list[int]:
-    """Pieces of one unit: merges leave a heap by score, then from the left."""
+def _skipped(key, merges: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the keyed hash skips each merge."""
+    return scramble(merges ^ key) < np.uint64(min(dropout, 1 - 1e-12) * 2.0**64)
+
+
+def segment_by_agenda(model: PieceModel, unit: str, key: np.uint64, dropout: float, merges: list | None = None) -> list[int]:
+    """Pieces of one unit: merges leave a heap by score, then from the left.
+
+    ``merges`` collects the start, middle and end of each merge.
+    """
     piece = model.of_char[[ord(c) for c in unit]].tolist()
     end, before, after = list(range(1, len(piece) + 1)), list(range(-1, len(piece) - 1)), list(range(1, len(piece) + 1))
     agenda = []
@@ -86,7 +93,7 @@ def segment_by_agenda(model: PieceModel, unit: str, key: np.uint64, dropout: flo
         if lefts:
             rights = [after[i] for i in lefts]
             made = model.merge(np.array([piece[i] for i in lefts]), np.array([piece[i] for i in rights]))
-            skip = _skipped(key, lefts, rights, [end[i] for i in rights], dropout)
+            skip = _skipped(key, _merge_hash(lefts, rights, [end[i] for i in rights]), dropout)
             for i, j, m, s in zip(lefts, rights, made.tolist(), skip.tolist()):
                 if m >= 0 and not s:
                     heapq.heappush(agenda, (int(model.rank[m]), i, j, end[j], m))
@@ -96,6 +103,8 @@ def segment_by_agenda(model: PieceModel, unit: str, key: np.uint64, dropout: flo
         _, i, j, stop, made = heapq.heappop(agenda)
         if piece[i] is None or piece[j] is None or after[i] != j or end[j] != stop:
             continue
+        if merges is not None:
+            merges.append((i, j, stop))
         piece[i], piece[j], end[i], after[i] = made, None, stop, after[j]
         if after[i] < len(piece):
             before[after[i]] = i
@@ -103,11 +112,14 @@ def segment_by_agenda(model: PieceModel, unit: str, key: np.uint64, dropout: flo
     return [(p if p >= 0 else -1 - ord(unit[i])) for i, p in enumerate(piece) if p is not None]
 
 
-def segment(model: PieceModel, units: pa.Array, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+def segment(
+    model: PieceModel, units: pa.Array, keys: np.ndarray, dropout: float, merges: list | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of many short units at once, and how many each has.
 
     Every round takes the first merge off the agenda of each unit. Characters
-    without a piece come out as minus one minus their code point.
+    without a piece come out as minus one minus their code point. ``merges``
+    collects the units and hashes of the merges.
     """
     sizes = pc.utf8_length(units).to_numpy(zero_copy_only=False).astype(np.int64)
     chars = np.frombuffer("".join(units.to_pylist()).encode("utf-32-le", "surrogatepass"), np.int32)
@@ -125,7 +137,8 @@ def segment(model: PieceModel, units: pa.Array, keys: np.ndarray, dropout: float
         made[joined] = model.merge(piece[a], piece[a + 1])
         maybe = np.flatnonzero(made >= 0)
         a = i[maybe]
-        made[maybe[_skipped(keys[unit[a]], start[a], start[a + 1], end[a + 1], dropout)]] = -1
+        if dropout:
+            made[maybe[_skipped(keys[unit[a]], _merge_hash(start[a], start[a + 1], end[a + 1]), dropout)]] = -1
         return np.where(made >= 0, model.rank[made], NO_MERGE), made
 
     done = []
@@ -140,6 +153,8 @@ def segment(model: PieceModel, units: pa.Array, keys: np.ndarray, dropout: float
         done.append((unit[~active], piece[~active]))
         hit = np.flatnonzero((rank == np.repeat(best, counts)) & active)
         hit = hit[np.r_[True, unit[hit[1:]] != unit[hit[:-1]]]] if len(hit) else hit
+        if merges is not None:
+            merges.append((unit[hit], _merge_hash(start[hit], start[hit + 1], end[hit + 1])))
         piece[hit], end[hit] = made[hit], end[hit + 1]
         keep = active.copy()
         keep[hit + 1] = False
@@ -172,52 +187,77 @@ def _with_bytes(model: PieceModel, pieces: np.ndarray, counts: np.ndarray) -> tu
 
 
 class SegmentedUnits:
-    """Segments each unit once and keeps its pieces for later batches of the same task.
+    """Keeps what each unit gives without dropout for later batches of the same task.
 
-    Beyond ``KEPT_UNITS`` units only those of the latest batch are kept, which
-    bounds the memory and changes no result.
+    An occurrence that skips none of the merges made without dropout has the same
+    pieces; only the others are segmented anew. A new unit that a batch has only once
+    is segmented for its occurrence alone and not kept. Beyond ``KEPT_UNITS`` units only
+    those of the latest batch are kept, which bounds the memory and changes no result.
     """
 
-    def __init__(self, model: PieceModel, dropout: float) -> None:
-        self.model, self.dropout = model, dropout
-        self.keys, self.pieces = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def __init__(self, model: PieceModel) -> None:
+        self.model = model
+        self.keys, self.pool = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        self.places = np.zeros((3, 0), np.int64)  # start in the pool, number of pieces, number of merges after them
+
+    def pieces_of(self, units: pa.Array, codes: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of the occurrences ``units[codes]``, each varied by its key, and how many each has."""
+        repeated = np.bincount(codes, minlength=len(units)) > 1
+        starts, counts, merges = self._undropped(units, repeated if dropout else np.ones(len(units), bool))[:, codes]
+        changed = starts < 0
+        if dropout:
+            skipped = _skipped(np.repeat(keys, merges), self.pool[ragged(starts + counts, merges)], dropout)
+            changed[np.repeat(np.arange(len(codes)), merges)[skipped]] = True
+        anew, counts[changed] = _segment_all(self.model, units.take(pa.array(codes[changed])), keys[changed], dropout)
+        fresh = np.repeat(changed, counts)
+        pieces = np.zeros(len(fresh), np.int32)
+        pieces[fresh] = anew
+        pieces[~fresh] = self.pool[ragged(starts[~changed], counts[~changed])]
+        return pieces, counts
 
-    def pieces_of(self, units: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A pool of pieces, and where each unit's pieces start in it and how many they are."""
-        starts, counts = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+    def _undropped(self, units: pa.Array, wanted: np.ndarray) -> np.ndarray:
+        """Places of distinct units in the pool; unknown ones are segmented and added if wanted, else start at -1."""
+        keys = hash_strings(units)
         place = np.searchsorted(self.keys, keys)
-        known = np.append(self.keys, np.uint64(0))[place] == keys
-        known &= place < len(self.keys)
-        starts[known], counts[known] = self.starts[place[known]], self.counts[place[known]]
-        new = np.flatnonzero(~known)
-        if len(new):
-            pieces, counts[new] = _segment_all(self.model, units.take(pa.array(new)), keys[new], self.dropout)
-            starts[new] = len(self.pieces) + np.cumsum(counts[new]) - counts[new]
-            self.pieces = np.concatenate([self.pieces, pieces.astype(np.int32)])
-            self._keep(keys, starts, counts, new)
-        return self.pieces, starts, counts
-
-    def _keep(self, keys: np.ndarray, starts: np.ndarray, counts: np.ndarray, new: np.ndarray) -> None:
+        known = (np.append(self.keys, np.uint64(0))[place] == keys) & (place < len(self.keys))
+        found = np.repeat([[-1], [0], [0]], len(keys), axis=1)
+        found[:, known] = self.places[:, place[known]]
+        new = np.flatnonzero(~known & wanted)
+        if not len(new):
+            return found
+        made = []
+        pieces, counts = _segment_all(self.model, units.take(pa.array(new)), keys[new], 0.0, made)
+        owner, hashes = (np.concatenate(x) for x in zip(*made)) if made else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        merges = np.bincount(owner, minlength=len(new))
+        starts = np.cumsum(counts + merges) - counts - merges
+        added = np.zeros((counts + merges).sum(), np.uint64)
+        added[ragged(starts, counts)] = pieces
+        added[ragged(starts + counts, merges)] = hashes[np.argsort(owner, kind="stable")]
+        found[:, new] = len(self.pool) + starts, counts, merges
+        self.pool = np.concatenate([self.pool, added])
         if len(self.keys) + len(new) > KEPT_UNITS:
-            self.pieces = self.pieces[ragged(starts, counts)]
-            starts[:] = np.cumsum(counts) - counts
-            merged = keys, starts, counts
+            sizes = found[1] + found[2]
+            self.pool = self.pool[ragged(found[0], sizes)]
+            found[0] = np.where(found[0] < 0, -1, np.cumsum(sizes) - sizes)
+            held = found[0] >= 0
+            self.keys, self.places = keys[held], found[:, held]
         else:
-            merged = [np.concatenate([a, b[new]]) for a, b in ((self.keys, keys), (self.starts, starts), (self.counts, counts))]
-        order = np.argsort(merged[0], kind="stable")
-        self.keys, self.starts, self.counts = (a[order] for a in merged)
+            self.keys, self.places = np.concatenate([self.keys, keys[new]]), np.concatenate([self.places, found[:, new]], axis=1)
+        order = np.argsort(self.keys, kind="stable")
+        self.keys, self.places = self.keys[order], self.places[:, order]
+        return found
 
 
 def encode(
-    model: PieceModel, texts: pa.Array, variants: np.ndarray, seed: int, dropout: float, seen: SegmentedUnits | None = None
+    model: PieceModel, texts: pa.Array, text_keys: np.ndarray, seed: int, dropout: float, seen: SegmentedUnits | None = None
 ) -> pa.ListArray:
-    """Piece ids of each text; ``variants`` picks one of several segmentations per text.
+    """Piece ids of each text; its key and the places of its words vary the segmentation.
 
     ``seen`` carries the segmented units from one call to the next.
     """
-    seen = seen or SegmentedUnits(model, dropout)
+    seen = seen or SegmentedUnits(model)
     texts = pc.fill_null(texts, "")
+    text_keys = scramble(text_keys.astype(np.uint64) + scramble(np.array([seed + 1]).astype(np.uint64)))
     filled = pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0
     more_blanks = pc.match_substring_regex(texts, "^ |  | $").to_numpy(zero_copy_only=False)
     parts = []
@@ -229,14 +269,11 @@ def encode(
             words, prefix = coded(pa.array([re.findall(" +[^ ]*", " " + t) for t in chosen.to_pylist()])), ""
         else:
             words, prefix = coded(pc.split_pattern(chosen, " ")), " "
-        size = len(words.dictionary)
-        place, code = np.unique(variants[rows][text_index(words)] * size + words.codes, return_inverse=True)
-        variant, word = np.divmod(place, size)
-        units = pc.binary_join_element_wise(prefix, words.dictionary.take(pa.array(word)), "")
-        keys = scramble(hash_strings(units) + scramble((variant + VARIANTS * seed + 1).astype(np.uint64)))
-        pieces, starts, counts = seen.pieces_of(units, keys)
-        flat = pieces[ragged(starts[code], counts[code])]
-        total = np.concatenate([[0], np.cumsum(counts[code])])[words.starts]
+        text = text_index(words)
+        place = (np.arange(len(text)) - words.starts[text]).astype(np.uint64)
+        units = pc.binary_join_element_wise(prefix, words.dictionary, "")
+        flat, counts = seen.pieces_of(units, words.codes, scramble(text_keys[rows][text] + place), dropout)
+        total = np.concatenate([[0], np.cumsum(counts)])[words.starts]
         parts.append((rows, flat, np.diff(total)))
     sizes = np.zeros(len(texts), np.int64)
     for rows, _, counts in parts:
@@ -248,13 +285,21 @@ def encode(
     return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids))
 
 
-def _segment_all(model: PieceModel, units: pa.Array, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+def _segment_all(
+    model: PieceModel, units: pa.Array, keys: np.ndarray, dropout: float, merges: list | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Segment short units together and each long one by its own agenda."""
     long = pc.utf8_length(units).to_numpy(zero_copy_only=False) > AGENDA_CHARS
-    short_pieces, short_counts = segment(model, units.filter(pa.array(~long)), keys[~long], dropout)
-    agendas = [
-        np.array(segment_by_agenda(model, units[i].as_py(), keys[i], dropout)) for i in np.flatnonzero(long).tolist()
-    ]
+    made = None if merges is None else []
+    short_pieces, short_counts = segment(model, units.filter(pa.array(~long)), keys[~long], dropout, made)
+    if made:
+        merges += [(np.flatnonzero(~long)[unit], hashes) for unit, hashes in made]
+    agendas = []
+    for i in np.flatnonzero(long).tolist():
+        made = None if merges is None else []
+        agendas.append(np.array(segment_by_agenda(model, units[i].as_py(), keys[i], dropout, made)))
+        if made:
+            merges.append((np.full(len(made), i), _merge_hash(*zip(*made))))
     counts = np.zeros(len(units), np.int64)
     counts[~long], counts[long] = short_counts, [len(a) for a in agendas]
     starts = np.cumsum(counts) - counts
@@ -279,7 +324,7 @@ def _model(definition: bytes) -> PieceModel:
 def encode_pieces(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """Add each text's ``piece_ids`` and ``restored``: they decode to the same text.
 
-    A null or empty text has no pieces. A hash of ``doc_id`` picks the segmentation;
+    A null or empty text has no pieces. A hash of ``doc_id`` varies the segmentation;
     ``dropout`` 0 gives the model's own. Columns with these names are replaced.
     """
     with open(model_file, "rb") as source:
@@ -288,17 +333,17 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = DROPOUT, se
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(definition)
-        seen = SegmentedUnits(model, dropout)
+        seen = SegmentedUnits(model)
         for batch in small_batches(batches, limit=BATCH_BYTES):
-            *columns, variant = batch.columns
+            *columns, key = batch.columns
             text = pc.fill_null(batch.column("text"), "")
-            ids = encode(model, text, variant.to_numpy(), seed, dropout, seen)
+            ids = encode(model, text, key.to_numpy(), seed, dropout, seen)
             same = pc.equal(decode(model, ids), text)
             yield pa.RecordBatch.from_arrays([*columns, ids, same], [*batch.schema.names[:-1], "piece_ids", "restored"])
 
     added = [StructField("piece_ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]
-    variant = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(VARIANTS)).alias("piece_variant")
-    return docs.select("*", variant).mapInArrow(run, StructType([*docs.schema.fields, *added]))
+    key = F.xxhash64(F.lit(seed), "doc_id").alias("piece_key")
+    return docs.select("*", key).mapInArrow(run, StructType([*docs.schema.fields, *added]))
 
 
 def document_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

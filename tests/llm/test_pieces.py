@@ -63,7 +63,25 @@ def test_units_kept_between_batches_change_no_piece(model, monkeypatch):
     monkeypatch.setattr(pieces, "KEPT_UNITS", 5)
     texts = pa.array(["one two three", None, "two  three four", "one two", "five six seven eight nine ten", "two three"])
     variants = np.array([0, 1, 0, 1, 2, 0])
-    seen = pieces.SegmentedUnits(model, 0.3)
+    seen = pieces.SegmentedUnits(model)
     parts = [pieces.encode(model, texts.slice(i, 1), variants[i : i + 1], 7, 0.3, seen) for i in range(len(texts))]
     assert pa.concat_arrays(parts).equals(pieces.encode(model, texts, variants, 7, 0.3))
     assert len(seen.keys) <= 6
+
+
+def test_each_occurrence_is_varied_on_its_own(model):
+    """A word of few merges is split at about the dropout's rate, within a text and between texts."""
+    found = pieces.encode(model, pa.array(["of " * 2000 + "of"] + ["of"] * 2000), np.arange(2001), 0, 0.1).to_pylist()
+    plain = pieces.encode(model, pa.array(["of"]), np.zeros(1, np.int64), 0, 0.0).to_pylist()[0]
+    assert len(plain) == 1
+    assert 0.05 < 1 - found[0].count(plain[0]) / 2001 < 0.3
+    assert 0.05 < sum(ids != plain for ids in found[1:]) / 2000 < 0.3
+
+
+def test_reused_pieces_equal_segmenting_each_occurrence(model, made_up_texts):
+    units = pa.array([" " + w for w in sorted({w for t in made_up_texts(5) for w in t.split()})] + [" the", " nation", " " + "unbroken" * 9])
+    codes = np.tile(np.arange(len(units)), 20)
+    keys = np.arange(len(codes), dtype=np.uint64) * np.uint64(977)
+    flat, counts = pieces.SegmentedUnits(model).pieces_of(units, codes, keys, 0.1)
+    for code, key, ids in zip(codes.tolist(), keys, np.split(flat, np.cumsum(counts)[:-1])):
+        assert ids.tolist() == pieces.segment_by_agenda(model, units[code].as_py(), key, 0.1)
