@@ -63,7 +63,7 @@ def curriculum(docs: DataFrame, seed: int = 0) -> DataFrame:
     """What the mix takes from each document, and when.
 
     Needs ``doc_id``, ``source`` and ``text``; returns ``doc_id``, ``source``,
-    ``size`` (words), ``source_size``, ``target`` (words wanted from the source),
+    ``text_hash``, ``size`` (words), ``source_size``, ``target`` (words wanted from the source),
     ``taken`` (words taken, repeats counted), ``before`` (words of the source that
     come earlier in its order) and ``positions``: where each pass over the
     document begins in the whole mix, counted in words. The document on the
@@ -75,14 +75,14 @@ def curriculum(docs: DataFrame, seed: int = 0) -> DataFrame:
     most of the rows is spread over many tasks.
     """
     sizes = stored(
-        docs.select("doc_id", "source", word_count().alias("size")).withColumn(
+        docs.select("doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("text_hash")).withColumn(
             "draw", F.xxhash64(F.lit(seed), "doc_id", "size")
         ),
         "sizes",
     )
     bits = max(1, sizes.count().bit_length() // 2)
     ranged = sizes.withColumn("range", F.shiftright("draw", 64 - bits))
-    within = Window.partitionBy("source", "range").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "range").orderBy("draw", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
     across = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranged.groupBy("source", "range").agg(F.sum("size").alias("n"))
     ranges = ranges.withColumn("ahead", F.coalesce(F.sum("n").over(across), F.lit(0)))
@@ -93,7 +93,7 @@ def curriculum(docs: DataFrame, seed: int = 0) -> DataFrame:
     )
     targets = source_targets(sizes)
     joined = placed.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source")).select(
-        "d.doc_id", "d.source", "size", "source_size", "target", "total", "tilt", "before"
+        "d.doc_id", "d.source", "text_hash", "size", "source_size", "target", "total", "tilt", "before"
     )
     passes = F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0)
     rest = F.round("target").cast("long") - F.col("passes") * F.col("source_size")
@@ -106,7 +106,7 @@ def curriculum(docs: DataFrame, seed: int = 0) -> DataFrame:
         joined.withColumn("passes", passes.cast("long"))
         .withColumn("taken", taken.cast("long"))
         .withColumn("positions", F.transform(pass_starts, _time_of_demand))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", "before", "positions")
+        .select("doc_id", "source", "text_hash", "size", "source_size", "target", "taken", "before", "positions")
     )
 
 
@@ -126,14 +126,14 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     Documents stay whole: the last pass over the document on a source's border
     counts when at least half of it is wanted. Documents that the mix does not
-    reach, and those without words, are left out. Null ids match null ids; rows
-    that repeat both id and words count as one document each.
+    reach, and those without words, are left out. Ids may be null or repeated: of
+    rows alike in id, source and text, one takes the positions of all.
     """
-    key = F.xxhash64("doc_id", "source", "size").alias("mix_key")
+    key = F.xxhash64("doc_id", "source", "text_hash").alias("mix_key")
     whole = F.slice("positions", F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))
     plan = curriculum(docs, seed).where("taken > 0").select(key, whole.alias("positions"))
     plan = plan.groupBy("mix_key").agg(F.flatten(F.collect_list("positions")).alias("mix_positions"))
-    rows = docs.withColumn("mix_key", F.xxhash64("doc_id", "source", word_count()))
+    rows = docs.withColumn("mix_key", F.xxhash64("doc_id", "source", F.xxhash64("text")))
     return (
         rows.join(plan, "mix_key")
         .dropDuplicates(["mix_key"])

@@ -77,6 +77,12 @@ def test_mixed_documents_are_whole_and_repeated(spark):
     assert max(counts.values()) == 3
 
 
+def test_texts_with_equal_ids_and_lengths_all_stay(spark):
+    docs = spark.createDataFrame([(i, "a", f"text {n}", "") for i in (None, 7) for n in range(20)], SCHEMA)
+    mixed = [(r.doc_id, r.text) for r in mixing.mixed_documents(docs).collect()]
+    assert len(mixed) == 40 and set(mixed) == {(r.doc_id, r.text) for r in docs.collect()}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mixing.curriculum(docs).count() == 0 and mixing.mixed_documents(docs).count() == 0
