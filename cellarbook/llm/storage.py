@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from cellarbook.session import new_table_path
@@ -16,3 +19,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_table_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """File system of a shared folder and the folder's place in it, for tasks that write their own files."""
+    uri = path if "://" in path or path.startswith("file:") else f"file://{os.path.abspath(path)}"
+    return fs.FileSystem.from_uri(uri)
