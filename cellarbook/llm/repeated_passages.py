@@ -18,14 +18,16 @@ Texts are written once, as files of some megabytes called blocks. In each pass a
 block sends its distinct digits to buckets, with the first document that has each,
 and gets back one bit per digit: whether other blocks know it (passes 1 and 3) or
 know an earlier document (2 and 4). So a passage that a third of all documents
-share costs one digit per block, and no text is shuffled. A block repeats its
-earlier passes from the bits it got, so any task can be rerun. The deciding passes
-compare 64 bits and the bucket, which another hash chooses.
+share costs one digit per block, and no text is shuffled. What a block still has to
+look at travels with its digits and comes back with the answer, so any task can be
+rerun. The deciding passes compare 64 bits and the bucket, which another hash
+chooses.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -42,8 +44,8 @@ from cellarbook.llm.words import scramble, small_batches
 from cellarbook.session import new_table_path
 
 BLOCK_BYTES = 16 << 20
-SLICE_BYTES = 1 << 20
-ANCHOR_SHARE = 0.56  # part of a window that its anchor takes
+SLICE_BYTES = 1 << 17
+ANCHOR_SHARE = 0.6  # part of a window that its anchor takes
 BUCKET_BYTES = 4 << 20  # text whose digits meet in one bucket
 MOST_TASKS = 50_000
 PASSES = 4
@@ -51,28 +53,47 @@ PLACE_BITS = np.uint64(21)  # enough for a place in a slice and its overlap
 BLOCK_SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.large_string()})
 
 
-class Digits(NamedTuple):
-    """Digits by bucket, in ascending order, and the first document that has each."""
+class Windows(NamedTuple):
+    """Runs of windows (first window and their number) and the parts removed so far (start and end)."""
 
-    buckets: np.ndarray
-    keys: np.ndarray
-    docs: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    removed: np.ndarray
 
+    def packed(self) -> bytes:
+        """As small numbers, which compress well: differences of neighbours, modulo 2^32."""
+        return pickle.dumps([np.diff(x.astype(np.uint32), prepend=np.uint32(0)) for x in (self.starts, self.counts, *self.removed)])
 
-class Groups(NamedTuple):
-    """Rows with equal digits: the first row of each group, and the group of each row."""
+    @classmethod
+    def unpacked(cls, data: bytes) -> Windows:
+        starts, counts, *removed = (np.cumsum(x, dtype=np.uint32).astype(np.int64) for x in pickle.loads(data))
+        return cls(starts, counts, np.stack(removed))
 
+
+class Digits(NamedTuple):
+    """One digit per run: bucket and key, with the first row that has each and the group of each row."""
+
+    buckets: np.ndarray
+    keys: np.ndarray
     first: np.ndarray
     group: np.ndarray
 
 
-def grouped(buckets: np.ndarray, keys: np.ndarray) -> Groups:
-    order = np.lexsort((keys, buckets))
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (np.diff(keys[order]) != 0) | (np.diff(buckets[order]) != 0)
+def grouped(buckets: np.ndarray, keys: np.ndarray) -> Digits:
+    """Group rows with equal bucket and key; groups ascend by bucket, then key."""
+    if keys.dtype == np.uint32:
+        joined = buckets.astype(np.uint64) << np.uint64(32) | keys
+        order = np.argsort(joined)
+        joined = joined[order]
+        new = np.concatenate(([True], joined[1:] != joined[:-1]))[: len(order)]
+    else:
+        order = np.lexsort((keys, buckets))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (np.diff(keys[order]) != 0) | (np.diff(buckets[order]) != 0)
     group = np.empty(len(order), dtype=np.int64)
     group[order] = np.cumsum(new) - 1
-    return Groups(order[new], group)
+    first = np.minimum.reduceat(order, np.flatnonzero(new)) if len(order) else order
+    return Digits(buckets[first], keys[first], first, group)
 
 
 @lru_cache(maxsize=1)
@@ -83,12 +104,22 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(base)), up, down
 
 
-def _gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """Hash of the ``width`` bytes from each place on, by differences of one running sum."""
-    values, up, down = _tables()
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(values[data] * down[: len(data)], out=sums[1:])
-    return scramble((sums[width:] - sums[:-width]) * up[: len(data) - width + 1])
+class Sums(NamedTuple):
+    """Running sums over a slice, which give a hash of any part of it."""
+
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, other: bool = False) -> Sums:
+        """Sums of one of two independent hashes."""
+        values, _, down = _tables()
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum((scramble(~values) if other else values)[data] * down[: len(data)], out=sums[1:])
+        return cls(sums)
+
+    def hashes(self, starts: np.ndarray | slice, width: int) -> np.ndarray:
+        """Hash of the ``width`` bytes from each start on."""
+        return scramble((self.sums[width:][starts] - self.sums[:-width][starts]) * _tables()[1][: len(self.sums) - width][starts])
 
 
 def _least_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -119,7 +150,7 @@ class Block:
         mask, found = (np.uint64(1) << PLACE_BITS) - np.uint64(1), [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)]
         for begin in range(0, len(self.data) - self.length + 1, SLICE_BYTES):
             part = self.data[begin : begin + SLICE_BYTES + self.length - 1]
-            grams = _gram_hashes(part, self.anchor)
+            grams = Sums.of(part).hashes(slice(None), self.anchor)
             placed = (grams & ~mask) | np.arange(len(grams), dtype=np.uint64)
             least = _least_of(placed, self.length - self.anchor + 1)
             starts = np.flatnonzero(self.whole[begin : begin + len(least)])
@@ -129,67 +160,66 @@ class Block:
         return tuple(np.concatenate(x) for x in zip(*found))
 
     def hashes(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent hashes of the window at each start."""
-        values, up, down = _tables()
-        sums = np.zeros((2, len(starts)), dtype=np.uint64)
-        for i in range(self.length):
-            value = values[self.data[starts + i]]
-            sums[0] += value * up[i]
-            sums[1] += value * scramble(down[i : i + 1])
-        return scramble(sums[0]), scramble(sums[1])
+        """Two independent hashes of the window at each start; starts ascend."""
+        found = np.zeros((2, len(starts)), dtype=np.uint64)
+        borders = np.searchsorted(starts, np.arange(0, len(self.data) + SLICE_BYTES, SLICE_BYTES)).tolist()
+        for number, (first, end) in enumerate(zip(borders, borders[1:])):
+            begin = number * SLICE_BYTES
+            part = self.data[begin : begin + SLICE_BYTES + self.length - 1]
+            if end > first:
+                for row, other in enumerate((False, True)):
+                    found[row, first:end] = Sums.of(part, other).hashes(starts[first:end] - begin, self.length)
+        return found[0], found[1]
 
     def bucket(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int32)
 
-    def next_digits(self, answers: list[list[dict]]) -> Digits | list[tuple[np.ndarray, np.ndarray]]:
-        """Digits of the pass after ``answers``; after the last one, first byte and end of all removed parts."""
-        starts, counts, keys = self.runs()
-        removed = []
-        for number in range(PASSES):
-            last = starts + counts - 1
-            if number == 0:
-                short, other = keys & np.uint64(0xFFFFFFFF), keys
-            elif number == 2:
-                starts = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-                counts, last = np.ones(len(starts), dtype=np.int64), starts
-                keys, other = self.hashes(starts)
-                short = other & np.uint64(0xFFFFFFFF)
-            elif number == 1:
-                (keys, other), (end_keys, end_other) = self.hashes(starts), self.hashes(last)
-                short = scramble(keys * np.uint64(3) + end_keys + counts.astype(np.uint64))
-                other = scramble(other * np.uint64(3) + end_other)
-            else:
-                short = keys
-            buckets, docs = self.bucket(other), self.doc_of(starts)
-            first, group = grouped(buckets, short)
-            if number == len(answers):
-                return Digits(buckets[first], short[first], docs[first])
-            known = _known(answers[number], buckets[first])
-            later = docs > docs[first][group]
-            if number % 2 == 0:
-                known[group[later]] = True
-                going_on = known[group]
-            else:
-                repeated = later | known[group]
-                removed.append((starts[repeated], last[repeated] + self.length))
-                going_on = ~repeated
-            starts, counts, keys, other = (x[going_on] for x in (starts, counts, keys, other))
-        return removed
-
-    def removed(self, answers: list[list[dict]]) -> np.ndarray:
+    def digits(self, number: int, windows: Windows | None) -> tuple[Windows, Digits]:
+        """Digits of a pass over what is left; the first pass starts with all windows of the block."""
+        if number == 0:
+            starts, counts, keys = self.runs()
+            windows = Windows(starts, counts, np.zeros((2, 0), dtype=np.int64))
+            return windows, grouped(self.bucket(keys), keys.astype(np.uint32))
+        starts, counts, removed = windows
+        if number == 2:
+            starts = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+            windows = Windows(starts, np.ones(len(starts), dtype=np.int64), removed)
+        keys, other = self.hashes(starts)
+        if number == 1:
+            end_keys, end_other = self.hashes(starts + counts - 1)
+            keys = scramble(keys * np.uint64(3) + end_keys + counts.astype(np.uint64))
+            other = scramble(other * np.uint64(3) + end_other)
+        return windows, grouped(self.bucket(other), other.astype(np.uint32) if number == 2 else keys)
+
+    def settle(self, number: int, windows: Windows, digits: Digits, answer: dict[int, bytes]) -> Windows:
+        """What is left of the windows after the answer to the digits of a pass."""
+        known = _known(answer, digits.buckets)
+        if number % 2 == 0:
+            known |= np.bincount(digits.group, minlength=len(known)) > 1
+            return Windows(*(x[known[digits.group]] for x in windows[:2]), windows.removed)
+        docs = self.doc_of(windows.starts)
+        repeated = known[digits.group] | (docs > docs[digits.first][digits.group])
+        starts, counts = (x[repeated] for x in windows[:2])
+        parts = np.stack([starts, starts + counts - 1 + self.length])
+        left = (x[~repeated] for x in windows[:2])
+        return Windows(*left, np.concatenate([windows.removed, parts], axis=1))
+
+    def after(self, number: int, answer: dict[int, bytes]) -> Windows:
+        """What is left after pass ``number``; its answer brings the windows that went into it."""
+        state = next((Windows.unpacked(x) for bucket, x in answer.items() if bucket < 0), None)
+        return self.settle(number, *self.digits(number, state), answer)
+
+    def removed(self, windows: Windows) -> np.ndarray:
         """For each byte, whether an earlier document holds a window that covers it."""
-        depth = np.zeros(len(self.data) + 1, dtype=np.int32)
-        for starts, ends in self.next_digits(answers):
-            np.add.at(depth, starts, 1)
-            np.add.at(depth, ends, -1)
-        return np.cumsum(depth[:-1]) > 0
+        size = len(self.data) + 1
+        starts, ends = (np.bincount(x, minlength=size).astype(np.int32) for x in windows.removed)
+        return np.cumsum(starts - ends, dtype=np.int32)[:-1] > 0
 
 
-def _known(answer: list[dict], buckets: np.ndarray) -> np.ndarray:
+def _known(answer: dict[int, bytes], buckets: np.ndarray) -> np.ndarray:
     """The bits of an answer in the order of the digits."""
-    sizes = dict(zip(*(x.tolist() for x in np.unique(buckets, return_counts=True))))
-    bits = {row["bucket"]: np.frombuffer(row["known"], np.uint8) for row in answer}
-    parts = [np.unpackbits(bits[bucket], count=size) for bucket, size in sorted(sizes.items())]
+    names, sizes = np.unique(buckets, return_counts=True)
+    parts = [np.unpackbits(np.frombuffer(answer[b], np.uint8), count=n) for b, n in zip(names.tolist(), sizes.tolist())]
     return np.concatenate([*parts, np.zeros(0, np.uint8)]).astype(bool)
 
 
@@ -231,31 +261,43 @@ def _read_block(folder: str, file: str, length: int, buckets: int) -> tuple[Bloc
     return Block(texts, docs, length, buckets), docs
 
 
-def _ask(folder: str, length: int, buckets: int):
-    """Digits that each block sends in its next pass, a row per bucket."""
+def _answer_of(row: dict) -> dict[int, bytes]:
+    return {x["bucket"]: x["known"] for x in row["answer"]}
+
+
+def _ask(folder: str, length: int, buckets: int, number: int):
+    """Digits that each block sends in a pass, a row per bucket, and a row with the windows they belong to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block, _ = _read_block(folder, row["file"], length, buckets)
-                digits = block.next_digits(row["answers"])
-                short = len(row["answers"]) % 2 == 0
-                cuts = np.flatnonzero(np.diff(digits.buckets, prepend=-1, append=-1))
+                before = block.after(number - 1, _answer_of(row)) if number else None
+                windows, digits = block.digits(number, before)
+                cuts = np.flatnonzero(np.diff(digits.buckets, prepend=-1, append=-1)).tolist()
                 parts = [slice(*cut) for cut in zip(cuts, cuts[1:])]
-                keys = digits.keys.astype(np.uint32) if short else digits.keys
-                columns = [
-                    pa.array(np.full(len(parts), row["block"])),
-                    pa.array([digits.buckets[p.start] for p in parts], pa.int32()),
-                    pa.array([keys[p].tobytes() for p in parts], pa.binary()),
-                    pa.array([None if short else digits.docs[p].tobytes() for p in parts], pa.binary()),
-                ]
+                docs = block.doc_of(windows.starts[digits.first]) if number % 2 else None
+                names = [int(digits.buckets[p.start]) for p in parts]
+                keys = [digits.keys[p].tobytes() for p in parts]
+                first = [None if docs is None else docs[p].tobytes() for p in parts]
+                if number:
+                    names.append(-1 - row["block"] % buckets)
+                    keys.append(before.packed())
+                    first.append(None)
+                columns = [pa.array([row["block"]] * len(names), pa.int64()), pa.array(names, pa.int32())]
+                columns += [pa.array(x, pa.binary()) for x in (keys, first)]
                 yield pa.RecordBatch.from_arrays(columns, ["block", "bucket", "keys", "docs"])
 
     return run
 
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each digit of a bucket, whether another block has it or, with documents, has an earlier one."""
+    """For each digit of a bucket, whether another block has it or, with documents, has an earlier one.
+
+    A negative bucket returns what blocks sent for themselves.
+    """
+    if rows["bucket"].iloc[0] < 0:
+        return rows[["block", "bucket", "keys"]].set_axis(["block", "bucket", "known"], axis=1)
     short = rows["docs"].isna().all()
     keys = [np.frombuffer(x, np.uint32 if short else np.uint64) for x in rows["keys"]]
     flat, ends = np.concatenate(keys), np.cumsum([len(x) for x in keys])
@@ -289,23 +331,21 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     blocks = write_blocks(docs, folder)
     count, n_bytes = blocks.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     tasks, buckets = min(max(1, count), MOST_TASKS), math.ceil((n_bytes + 1) / BUCKET_BYTES)
-    answer_type = "array<array<struct<bucket: int, known: binary>>>"
-    blocks = blocks.select("block", "file", F.array().cast(answer_type).alias("answers"))
-    for _ in range(PASSES):
+    blocks = blocks.select("block", "file", F.array().cast("array<struct<bucket: int, known: binary>>").alias("answer"))
+    for number in range(PASSES):
         digits = blocks.repartition(tasks).mapInArrow(
-            _ask(folder, length, buckets), "block long, bucket int, keys binary, docs binary"
+            _ask(folder, length, buckets, number), "block long, bucket int, keys binary, docs binary"
         )
         known = digits.groupBy("bucket").applyInPandas(_answer, "block long, bucket int, known binary")
-        answers = known.groupBy("block").agg(F.collect_list(F.struct("bucket", "known")).alias("answer"))
-        answer = F.coalesce("answer", F.array().cast("array<struct<bucket: int, known: binary>>"))
-        blocks = blocks.join(answers, "block", "left").withColumn("answers", F.array_append("answers", answer))
-        blocks = stored(blocks.drop("answer"), "block-answers")
+        answers = known.groupBy("block").agg(F.collect_list(F.struct("bucket", "known")).alias("new"))
+        blocks = blocks.join(answers, "block", "left").select("block", "file", F.coalesce("new", "answer").alias("answer"))
+        blocks = stored(blocks, "block-answers")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block, docs = _read_block(folder, row["file"], length, buckets)
-                yield from _results(block, docs, block.removed(row["answers"]))
+                yield from _results(block, docs, block.removed(block.after(PASSES - 1, _answer_of(row))))
 
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return blocks.repartition(tasks).mapInArrow(finish, schema)

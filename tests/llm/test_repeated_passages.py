@@ -72,11 +72,11 @@ def test_small_blocks_and_slices_change_nothing():
     try:
         docs, texts = pa.array([r[0] for r in rows]), pa.array([r[1] or "" for r in rows], pa.large_string())
         block = repeated_passages.Block(texts, docs, length, 1)
-        answers = []
-        for _ in range(repeated_passages.PASSES):
-            digits = block.next_digits(answers)
-            answers.append([{"bucket": 0, "known": bytes(len(digits.keys) // 8 + 1)}])
-        gone = block.removed(answers)
+        windows = None
+        for number in range(repeated_passages.PASSES):
+            windows, digits = block.digits(number, windows)
+            windows = block.settle(number, windows, digits, {0: bytes(len(digits.keys) // 8 + 1)})
+        gone = block.removed(windows)
     finally:
         repeated_passages.SLICE_BYTES = size
     expected = by_search(rows, length)
