@@ -14,43 +14,35 @@ the most significant first, and only what shares all digits so far goes on:
    document has drop out.
 4. *Window.* All bytes of the windows that are left.
 
-Texts are written once, as files of some megabytes called blocks. In each pass a
-block sends its distinct digits to buckets, with the first document that has each,
-and gets back one bit per digit: whether other blocks know it (passes 1 and 3) or
-know an earlier document (2 and 4). So a passage that a third of all documents
-share costs one digit per block, and no text is shuffled. What a block still has to
-look at travels with its digits and comes back with the answer, so any task can be
-rerun. The deciding passes compare 64 bits and the bucket, which another hash
-chooses.
+The texts lie in blocks (see :mod:`cellarbook.llm.blocks`), which ask each other in
+passes 1 and 3 who else has a digit, in 2 and 4 whether an earlier document has it.
+What a block still has to look at travels with its digits and comes back with the
+answer, so any task can be rerun. The deciding passes compare 64 bits and the bucket,
+which another hash chooses.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellarbook.llm.storage import open_store, stored
-from cellarbook.llm.words import scramble, small_batches
+from cellarbook.llm.blocks import Digits, answer_of, ask, bucket_of, grouped, known_digits, read_block, spread, write_blocks
+from cellarbook.llm.words import scramble
 from cellarbook.session import new_table_path
 
-BLOCK_BYTES = 16 << 20
 SLICE_BYTES = 1 << 17
 ANCHOR_SHARE = 0.6  # part of a window that its anchor takes
 BUCKET_BYTES = 4 << 20  # text whose digits meet in one bucket
-MOST_TASKS = 50_000
 PASSES = 4
 PLACE_BITS = np.uint64(21)  # enough for a place in a slice and its overlap
-BLOCK_SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.large_string()})
 
 
 class Windows(NamedTuple):
@@ -70,32 +62,6 @@ class Windows(NamedTuple):
         return cls(starts, counts, np.stack(removed))
 
 
-class Digits(NamedTuple):
-    """One digit per run: bucket and key, with the first row that has each and the group of each row."""
-
-    buckets: np.ndarray
-    keys: np.ndarray
-    first: np.ndarray
-    group: np.ndarray
-
-
-def grouped(buckets: np.ndarray, keys: np.ndarray) -> Digits:
-    """Group rows with equal bucket and key; groups ascend by bucket, then key."""
-    if keys.dtype == np.uint32:
-        joined = buckets.astype(np.uint64) << np.uint64(32) | keys
-        order = np.argsort(joined)
-        joined = joined[order]
-        new = np.concatenate(([True], joined[1:] != joined[:-1]))[: len(order)]
-    else:
-        order = np.lexsort((keys, buckets))
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = (np.diff(keys[order]) != 0) | (np.diff(buckets[order]) != 0)
-    group = np.empty(len(order), dtype=np.int64)
-    group[order] = np.cumsum(new) - 1
-    first = np.minimum.reduceat(order, np.flatnonzero(new)) if len(order) else order
-    return Digits(buckets[first], keys[first], first, group)
-
-
 @lru_cache(maxsize=1)
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Random values of the 256 bytes; powers of an odd base and of its inverse modulo 2^64."""
@@ -171,15 +137,12 @@ class Block:
                     found[row, first:end] = Sums.of(part, other).hashes(starts[first:end] - begin, self.length)
         return found[0], found[1]
 
-    def bucket(self, hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int32)
-
     def digits(self, number: int, windows: Windows | None) -> tuple[Windows, Digits]:
         """Digits of a pass over what is left; the first pass starts with all windows of the block."""
         if number == 0:
             starts, counts, keys = self.runs()
             windows = Windows(starts, counts, np.zeros((2, 0), dtype=np.int64))
-            return windows, grouped(self.bucket(keys), keys.astype(np.uint32))
+            return windows, grouped(bucket_of(keys, self.buckets), keys.astype(np.uint32))
         starts, counts, removed = windows
         if number == 2:
             starts = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
@@ -189,11 +152,11 @@ class Block:
             end_keys, end_other = self.hashes(starts + counts - 1)
             keys = scramble(keys * np.uint64(3) + end_keys + counts.astype(np.uint64))
             other = scramble(other * np.uint64(3) + end_other)
-        return windows, grouped(self.bucket(other), other.astype(np.uint32) if number == 2 else keys)
+        return windows, grouped(bucket_of(other, self.buckets), other.astype(np.uint32) if number == 2 else keys)
 
     def settle(self, number: int, windows: Windows, digits: Digits, answer: dict[int, bytes]) -> Windows:
         """What is left of the windows after the answer to the digits of a pass."""
-        known = _known(answer, digits.buckets)
+        known = known_digits(answer, digits.buckets)
         if number % 2 == 0:
             known |= np.bincount(digits.group, minlength=len(known)) > 1
             return Windows(*(x[known[digits.group]] for x in windows[:2]), windows.removed)
@@ -216,103 +179,11 @@ class Block:
         return np.cumsum(starts - ends, dtype=np.int32)[:-1] > 0
 
 
-def _known(answer: dict[int, bytes], buckets: np.ndarray) -> np.ndarray:
-    """The bits of an answer in the order of the digits."""
-    names, sizes = np.unique(buckets, return_counts=True)
-    parts = [np.unpackbits(np.frombuffer(answer[b], np.uint8), count=n) for b, n in zip(names.tolist(), sizes.tolist())]
-    return np.concatenate([*parts, np.zeros(0, np.uint8)]).astype(bool)
-
-
-def write_blocks(docs: DataFrame, folder: str) -> DataFrame:
-    """Write all texts as Arrow files; returns a row per file: ``block``, ``file`` and ``n_bytes``."""
-    store, place = open_store(folder)
-    store.create_dir(place)
-
-    def save(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        store, place = open_store(folder)
-        block = uuid.uuid4().int >> 65
-        table = pa.Table.from_batches(batches).cast(BLOCK_SCHEMA).sort_by("doc_id")
-        file = f"{place}/{block:016x}.arrow"
-        with store.open_output_stream(file) as sink:
-            with pa.ipc.new_stream(sink, BLOCK_SCHEMA, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write_table(table)
-        n_bytes = pc.sum(pc.binary_length(table.column("text"))).as_py() or 0
-        return pa.RecordBatch.from_pylist([{"block": block, "file": file, "n_bytes": n_bytes}])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in small_batches(batches, limit=BLOCK_BYTES // 4):
-            waiting.append(batch)
-            size += pc.sum(pc.binary_length(batch.column("text"))).as_py() or 0
-            if size >= BLOCK_BYTES:
-                yield save(waiting)
-                waiting, size = [], 0
-        if waiting:
-            yield save(waiting)
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return stored(texts.mapInArrow(run, "block long, file string, n_bytes long"), "blocks")
-
-
-def _read_block(folder: str, file: str, length: int, buckets: int) -> tuple[Block, pa.Array]:
-    with open_store(folder)[0].open_input_stream(file) as source:
-        table = pa.ipc.open_stream(source).read_all().combine_chunks()
-    texts, docs = (table.column(c).combine_chunks() for c in ("text", "doc_id"))
+def _read(folder: str, file: str, length: int, buckets: int) -> tuple[Block, pa.Array]:
+    texts, docs = (read_block(folder, file).column(c).combine_chunks() for c in ("text", "doc_id"))
     return Block(texts, docs, length, buckets), docs
 
 
-def _answer_of(row: dict) -> dict[int, bytes]:
-    return {x["bucket"]: x["known"] for x in row["answer"]}
-
-
-def _ask(folder: str, length: int, buckets: int, number: int):
-    """Digits that each block sends in a pass, a row per bucket, and a row with the windows they belong to."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block, _ = _read_block(folder, row["file"], length, buckets)
-                before = block.after(number - 1, _answer_of(row)) if number else None
-                windows, digits = block.digits(number, before)
-                cuts = np.flatnonzero(np.diff(digits.buckets, prepend=-1, append=-1)).tolist()
-                parts = [slice(*cut) for cut in zip(cuts, cuts[1:])]
-                docs = block.doc_of(windows.starts[digits.first]) if number % 2 else None
-                names = [int(digits.buckets[p.start]) for p in parts]
-                keys = [digits.keys[p].tobytes() for p in parts]
-                first = [None if docs is None else docs[p].tobytes() for p in parts]
-                if number:
-                    names.append(-1 - row["block"] % buckets)
-                    keys.append(before.packed())
-                    first.append(None)
-                columns = [pa.array([row["block"]] * len(names), pa.int64()), pa.array(names, pa.int32())]
-                columns += [pa.array(x, pa.binary()) for x in (keys, first)]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "bucket", "keys", "docs"])
-
-    return run
-
-
-def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each digit of a bucket, whether another block has it or, with documents, has an earlier one.
-
-    A negative bucket returns what blocks sent for themselves.
-    """
-    if rows["bucket"].iloc[0] < 0:
-        return rows[["block", "bucket", "keys"]].set_axis(["block", "bucket", "known"], axis=1)
-    short = rows["docs"].isna().all()
-    keys = [np.frombuffer(x, np.uint32 if short else np.uint64) for x in rows["keys"]]
-    flat, ends = np.concatenate(keys), np.cumsum([len(x) for x in keys])
-    _, group, count = np.unique(flat, return_inverse=True, return_counts=True)
-    if short:
-        known = count[group] > 1
-    else:
-        docs = np.concatenate([np.frombuffer(x, np.int64) for x in rows["docs"]])
-        least = np.full(len(count), np.iinfo(np.int64).max)
-        np.minimum.at(least, group, docs)
-        known = least[group] < docs
-    bits = [np.packbits(part).tobytes() for part in np.split(known, ends[:-1])]
-    return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "known": bits})
-
-
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """Find and take out what earlier documents hold.
 
@@ -328,27 +199,32 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     empty table gives an empty result.
     """
     folder = new_table_path(docs.sparkSession, "text-blocks")
-    blocks = write_blocks(docs, folder)
-    count, n_bytes = blocks.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
-    tasks, buckets = min(max(1, count), MOST_TASKS), math.ceil((n_bytes + 1) / BUCKET_BYTES)
-    blocks = blocks.select("block", "file", F.array().cast("array<struct<bucket: int, known: binary>>").alias("answer"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    blocks = write_blocks(texts, folder)
+    n_bytes = blocks.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
+    buckets = math.ceil((n_bytes + 1) / BUCKET_BYTES)
+
+    def digits_of(number: int):
+        def digits(row: dict) -> tuple[Digits, np.ndarray | None, bytes | None]:
+            block, _ = _read(folder, row["file"], length, buckets)
+            before = block.after(number - 1, answer_of(row)) if number else None
+            windows, digits = block.digits(number, before)
+            docs = block.doc_of(windows.starts[digits.first]) if number % 2 else None
+            return digits, docs, before.packed() if number else None
+
+        return digits
+
     for number in range(PASSES):
-        digits = blocks.repartition(tasks).mapInArrow(
-            _ask(folder, length, buckets, number), "block long, bucket int, keys binary, docs binary"
-        )
-        known = digits.groupBy("bucket").applyInPandas(_answer, "block long, bucket int, known binary")
-        answers = known.groupBy("block").agg(F.collect_list(F.struct("bucket", "known")).alias("new"))
-        blocks = blocks.join(answers, "block", "left").select("block", "file", F.coalesce("new", "answer").alias("answer"))
-        blocks = stored(blocks, "block-answers")
+        blocks = ask(blocks, digits_of(number), buckets)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                block, docs = _read_block(folder, row["file"], length, buckets)
-                yield from _results(block, docs, block.removed(block.after(PASSES - 1, _answer_of(row))))
+                block, docs = _read(folder, row["file"], length, buckets)
+                yield from _results(block, docs, block.removed(block.after(PASSES - 1, answer_of(row))))
 
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return blocks.repartition(tasks).mapInArrow(finish, schema)
+    return spread(blocks).mapInArrow(finish, schema)
 
 
 def _results(block: Block, docs: pa.Array, removed: np.ndarray) -> Iterator[pa.RecordBatch]:
