@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from cellarbook.llm.storage import open_store, stored
 from cellarbook.llm.words import small_batches
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 MOST_TASKS = 50_000
 ANSWER_TYPE = "array<struct<bucket: int, known: binary>>"
 

@@ -40,7 +40,7 @@ from cellarbook.session import new_table_path
 
 SLICE_BYTES = 1 << 17
 ANCHOR_SHARE = 0.6  # part of a window that its anchor takes
-BUCKET_BYTES = 4 << 20  # text whose digits meet in one bucket
+BUCKET_BYTES = 8 << 20  # text whose digits meet in one bucket
 PASSES = 4
 PLACE_BITS = np.uint64(21)  # enough for a place in a slice and its overlap
 
@@ -174,9 +174,15 @@ class Block:
 
     def removed(self, windows: Windows) -> np.ndarray:
         """For each byte, whether an earlier document holds a window that covers it."""
-        size = len(self.data) + 1
-        starts, ends = (np.bincount(x, minlength=size).astype(np.int32) for x in windows.removed)
-        return np.cumsum(starts - ends, dtype=np.int32)[:-1] > 0
+        order = np.argsort(windows.removed[0])
+        starts, ends = windows.removed[:, order]
+        ends = np.maximum.accumulate(ends)
+        apart = starts[1:] > ends[:-1]
+        change = np.zeros(len(self.data) + 1, dtype=np.int8)
+        if len(starts):
+            change[starts[np.concatenate(([True], apart))]] = 1
+            change[ends[np.concatenate((apart, [True]))]] = -1
+        return np.cumsum(change[:-1], dtype=np.int8).view(bool)
 
 
 def _read(folder: str, file: str, length: int, buckets: int) -> tuple[Block, pa.Array]:
