@@ -23,8 +23,7 @@ def _schema(ddl: str) -> str:
     return " ".join(ddl.split()) + f", `{CORRUPT}` string"
 
 
-ORDER = _schema(
-    """
+_ORDER_HEADER = """
     id string, orderNumber string, customerId string, posProfileId string, refundOrderId string,
     orderSubmittedDate string, orderPaidDate string, orderFulfilledDate string,
     createdAt string, updatedAt string,
@@ -38,7 +37,9 @@ ORDER = _schema(
     metaData struct<`tasting-lounge`: string, `event-fee-or-wine`: string,
                     `event-specific-sale`: string, `event-revenue-relization-date`: string>,
     linkedOrders array<struct<orderId: string, purchaseType: string>>,
-    fulfillments array<struct<id: string>>,
+    fulfillments array<struct<id: string>>
+    """
+_ORDER_CHILDREN = """
     promotions array<struct<id: string, promotionId: string, title: string,
                             productValue: string, shippingValue: string, totalValue: string>>,
     items array<struct<id: string, purchaseType: string, type: string, productTitle: string,
@@ -47,7 +48,9 @@ ORDER = _schema(
                        price: string, comparePrice: string, originalPrice: string,
                        costOfGood: string, bottleDeposit: string, tax: string>>
     """
-)
+ORDER = _schema(f"{_ORDER_HEADER}, {_ORDER_CHILDREN}")
+# For jobs that read neither line items nor promotions, the bulk of a document.
+ORDER_HEADER = _schema(_ORDER_HEADER)
 
 # billTo / shipTo are kept as raw text so that a missing field, JSON null and
 # an empty object can be told apart; this schema types the address itself.

@@ -52,6 +52,17 @@ def current_commerce(feed: DataFrame, schema: str) -> DataFrame:
     )
 
 
+def commerce_version() -> Column:
+    """Rank of a current document among the versions of its id."""
+    updated = utc_instant(F.col("doc.updatedAt"))
+    return F.struct(F.col("load_ts"), F.col("position"), updated.isNull(), updated)
+
+
+def export_version() -> Column:
+    """Rank of a current export record among the occurrences of its id."""
+    return F.struct(export_file_number(F.col("file_name")), F.col("file_pos"))
+
+
 def current_export(feed: DataFrame, schema: str) -> DataFrame:
     """Last occurrence per id of the parseable records of an export feed.
 

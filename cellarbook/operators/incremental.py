@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from cellarbook.config import DEFAULT_SETTINGS, Settings
 from cellarbook.functions.text import valid_id
 from cellarbook.functions.time import utc_instant
-from cellarbook.sources.store import VersionedTable
+from cellarbook.session import materialize
+from cellarbook.sources.buckets import BucketedTable
 
 RAW_COLUMNS = ["id", "last_processed_at", "data", "row_hash", "loaded_at", "position"]
 EXPORT_RAW_COLUMNS = ["id", "data", "source_file", "last_processed_at"]
@@ -89,8 +90,9 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str], compare:
     if compare:
         same = target.select(*keys, *compare)
         incoming = batch.join(same, keys + compare, "left_anti")
-    kept = target.join(incoming.select(*keys), keys, "left_anti")
-    return kept.unionByName(incoming.select(*target.columns))
+    gone = incoming.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]  # null is a key like any other
+    return target.join(gone, same_key, "left_anti").unionByName(incoming.select(*target.columns))
 
 
 # Ways to treat a load whose columns differ from the stored table's.
@@ -144,18 +146,19 @@ def as_utc(micros: int | None) -> dt.datetime | None:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
-def load_commerce_batch(table: VersionedTable, feed: DataFrame, loaded_at: dt.datetime) -> LoadReport:
+def load_commerce_batch(table: BucketedTable, feed: DataFrame, loaded_at: dt.datetime) -> LoadReport:
     """Clean the landed rows and upsert those that are later than what ``table`` holds.
 
-    The reported watermark is the table's before the load.
+    Only buckets with a later row are rewritten. The reported watermark is the table's
+    before the load.
     """
     current = table.read()
     watermark = high_watermark(current)
     # Counted with a separate one-column aggregate: an observed metric is not
     # reliably delivered inside a streaming micro-batch.
     dropped = feed.select("id").agg(F.count_if(~F.coalesce(valid_id(F.col("id")), F.lit(False)))).first()[0]
-    batch = later_arrivals(current, raw_envelope(clean_batch(feed), loaded_at))
-    table.commit(upsert(current, batch, ["id"]))
+    batch = materialize(later_arrivals(current, raw_envelope(clean_batch(feed), loaded_at)))
+    table.replace(batch, batch)
     return LoadReport(as_utc(watermark), int(dropped or 0))
 
 
@@ -178,11 +181,23 @@ def clean_export(feed: DataFrame) -> DataFrame:
     )
 
 
-def load_export_files(table: VersionedTable, feed: DataFrame, loaded_at: dt.datetime) -> None:
+def load_export_files(table: BucketedTable, feed: DataFrame, loaded_at: dt.datetime) -> None:
     """First (or repeated) load of reservation-system export records, upserted by id."""
     batch = clean_export(feed).withColumn("last_processed_at", F.lit(loaded_at).cast("timestamp"))
-    merged = upsert(table.read(), batch.select(*EXPORT_RAW_COLUMNS), ["id"], compare=["data", "source_file"])
-    table.commit(merged)
+    current, compared = table.read(), ["id", "data", "source_file"]
+    if current is not None:
+        batch = batch.join(current.select(*compared), compared, "left_anti")
+    batch = materialize(batch.select(*EXPORT_RAW_COLUMNS))
+    table.replace(batch, batch)
+
+
+def newer_documents(stored: DataFrame | None, fresh: DataFrame, version: Column) -> DataFrame:
+    """Documents of ``fresh`` with a greater ``version`` than the stored one of their id, or without one."""
+    if stored is None:
+        return fresh
+    before = stored.select("id", version.alias("_stored"))
+    newer = F.col("_stored").isNull() | (version > F.col("_stored"))
+    return fresh.join(before, "id", "left").filter(newer).select(*fresh.columns)
 
 
 def commerce_current_from_raw(raw: DataFrame) -> DataFrame:

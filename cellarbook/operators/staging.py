@@ -45,6 +45,11 @@ def current_orders(order_feed: DataFrame) -> DataFrame:
     return current_commerce(order_feed, D.ORDER)
 
 
+def current_order_headers(order_feed: DataFrame) -> DataFrame:
+    """Current orders without their items and promotions."""
+    return current_commerce(order_feed, D.ORDER_HEADER)
+
+
 def current_customers(customer_feed: DataFrame) -> DataFrame:
     return current_commerce(customer_feed, D.CUSTOMER)
 

@@ -5,8 +5,10 @@ One call runs the whole cycle against a warehouse root on shared storage:
 1. every landed feed is cleaned and upserted into its raw table (from the
    table's watermark on), and rows with unusable ids or documents are written
    to the quarantine table;
-2. staging, dimensions and facts are rebuilt from the raw tables (the order
-   fact partitioned by paid month);
+2. usable documents are merged into the tables of current documents, the staged
+   rows of changed documents are replaced, and dimensions and facts are rebuilt
+   (the order fact partitioned by paid month). A truncated refetch goes to the
+   raw and quarantine tables only, so it never hides the version before it;
 3. the daily tables, staff and product reports, KPI facts, finance exports and
    customer scores are rebuilt, and deferred revenue that was exported is
    recorded in the warehouse's own export ledger, so the next refresh exports
@@ -22,6 +24,7 @@ rerun and readers never see a half-written table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +32,10 @@ from pyspark.sql import functions as F
 from cellarbook.config import DEFAULT_SETTINGS, Settings
 from cellarbook.operators import customers as C
 from cellarbook.operators import finance, incremental, kpi, quality, revenue, staff, star
+from cellarbook.plans import staged
 from cellarbook.plans.warehouse import Warehouse
+from cellarbook.session import run_together
+from cellarbook.sources.buckets import BucketedTable
 from cellarbook.sources.store import VersionedTable
 from cellarbook.sources.tables import COMMERCE_FEEDS, FEEDS, read_table
 
@@ -43,12 +49,6 @@ RAW_NAMES = {
 }
 
 
-def _as_feed(raw: DataFrame, commerce: bool) -> DataFrame:
-    if commerce:
-        return incremental.commerce_current_from_raw(raw)
-    return raw.select("id", F.col("source_file").alias("file_name"), F.lit(0).alias("file_pos"), "data")
-
-
 def record_exported(ledger: VersionedTable, exported: DataFrame, posted_at: dt.datetime) -> None:
     """Add exported deferred revenue to the ledger; a refresh without any leaves it as it is."""
     if not exported.isEmpty():
@@ -76,28 +76,26 @@ def hourly_refresh(
     # 1. land: quarantine, then clean and upsert every feed into its raw table
     feeds = {name: read_table(spark, landed, name) for name in FEEDS}
     publish("land", "quarantine", quality.quarantine_feeds({n: (df, n in COMMERCE_FEEDS) for n, df in feeds.items()}))
-    raw = {}
-    for name, df in feeds.items():
-        t = table(RAW_NAMES[name])
-        if name in COMMERCE_FEEDS:
-            incremental.load_commerce_batch(t, df, now)
-        else:
-            incremental.load_export_files(t, df, now)
-        raw[name] = t.read()
-        written.append(("land", RAW_NAMES[name], raw[name].count()))
-
-    # 2. restage from the raw tables and rebuild the star schema
-    overrides = {n: _as_feed(df, n in COMMERCE_FEEDS) for n, df in raw.items()}
-    # The current documents are parsed and chosen once, written, and read
-    # back by everything below; the staged tables are pinned the same way.
-    w = Warehouse(spark, landed, settings, overrides=overrides)
-    for name in ("current_orders", "current_customers", "current_products",
-                 "current_memberships", "current_guests", "current_reservations"):
-        w.pin(name, publish("stage", name, getattr(w, name)))
-    for table_name, name in (("stg_order", "orders"), ("stg_order_item", "order_items"),
-                             ("stg_customer", "customers"), ("stg_product", "products"),
-                             ("stg_club_membership", "memberships"), ("stg_reservation", "reservations")):
-        w.pin(name, publish("stage", table_name, getattr(w, name)))
+
+    def load_raw(name: str) -> None:
+        t = BucketedTable(spark, f"{root.rstrip('/')}/{RAW_NAMES[name]}")
+        load = incremental.load_commerce_batch if name in COMMERCE_FEEDS else incremental.load_export_files
+        load(t, feeds[name], now)
+        written.append(("land", RAW_NAMES[name], t.read().count()))
+
+    run_together([partial(load_raw, name) for name in FEEDS])
+
+    # 2. merge usable documents into the current ones, restage what changed, rebuild the star schema
+    w = Warehouse(spark, landed, settings)
+
+    def restage(name: str) -> None:
+        staged.load_documents(spark, root, name, feeds[name])
+        for table_name, rows in staged.restage(spark, root, name, settings).items():
+            w.pin(table_name, rows)
+            written.append(("stage", table_name, rows.count()))
+
+    run_together([partial(restage, name) for name in FEEDS])
+    w.pin("reservations", publish("stage", "staged_reservations", w.reservations))
     w.pin("dim_customer", publish("marts", "dim_customer", w.dim_customer))
     w.pin("dim_product_variant", publish("marts", "dim_product_variant", w.dim_product_variant))
     # An experience that left the lookup keeps the attribution of the previous refresh.
@@ -138,6 +136,9 @@ def hourly_refresh(
     metrics = w.purchase_metrics(as_of)
     publish("marts", "customer_rfm", C.customer_rfm(metrics))
 
+    publish("marts", "customer_segmentation", w.segmentation(as_of))
+    run_together([partial(publish, "kpi", name, card) for name, card in w.kpi_cards(as_of).items()])
+
     # 4. dashboard snapshots: replace only the recomputed as-of dates
     history = table("agg_kpi_dashboard")
     fresh = kpi.kpi_dashboard(facts, as_of, settings)

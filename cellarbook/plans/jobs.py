@@ -23,8 +23,9 @@ from cellarbook.operators import customers as C
 from cellarbook.operators import finance, incremental, kpi, quality, revenue, staff, staging, star
 from cellarbook.plans import hourly
 from cellarbook.plans.warehouse import Warehouse
-from cellarbook.session import materialize, new_table_path
+from cellarbook.session import new_table_path
 from cellarbook.sources import landing
+from cellarbook.sources.buckets import BucketedTable
 from cellarbook.sources.store import VersionedTable
 from cellarbook.sources.tables import COMMERCE_FEEDS, ENTITY_OF_FEED, FEEDS
 
@@ -304,33 +305,12 @@ def customer_lifecycle(spark, folder):
     return C.customer_lifecycle(w.customers, w.purchase_metrics(AS_OF))
 
 
-def _segmentation(w: Warehouse) -> DataFrame:
-    # Order lines feed five of the parts and the metrics three; each is
-    # written once so the document parsing behind them is not repeated.
-    lines = materialize(w.order_lines)
-    metrics = materialize(C.customer_purchase_metrics(lines, AS_OF))
-    return C.customer_segmentation(
-        C.customer_profile(w.current_customers, w.customers),
-        C.customer_geography(w.customers, w.table("zip_ruca")),
-        metrics,
-        C.customer_channel_mix(w.fct_order),
-        C.customer_primary_associate(w.order_items),
-        C.customer_club_history(w.customers, w.memberships, AS_OF),
-        C.customer_price_tier(lines),
-        C.customer_top_preferences(lines),
-        C.customer_favorite_month(lines),
-        C.customer_seasonal_affinity(lines),
-        C.customer_rfm(metrics),
-        C.customer_lifecycle(w.customers, metrics),
-    )
-
-
 def customer_segmentation(spark, folder):
-    return _segmentation(_wh(spark, folder))
+    return _wh(spark, folder).segmentation(AS_OF)
 
 
 def segment_summary(spark, folder):
-    return C.segment_summary(_segmentation(_wh(spark, folder)))
+    return C.segment_summary(_wh(spark, folder).segmentation(AS_OF))
 
 
 # --------------------------------------------------------------------------- staff and products
@@ -454,9 +434,9 @@ RAW_TABLE_OF_FEED = {
 }
 
 
-def load_raw_table(spark: SparkSession, folder: str, feed: str, root: str | None = None) -> VersionedTable:
+def load_raw_table(spark: SparkSession, folder: str, feed: str, root: str | None = None) -> BucketedTable:
     """Load one landed feed into its raw table (a fresh one unless ``root`` is given)."""
-    table = VersionedTable(spark, root or new_table_path(spark, RAW_TABLE_OF_FEED[feed]))
+    table = BucketedTable(spark, root or new_table_path(spark, RAW_TABLE_OF_FEED[feed]))
     rows = read_feed(spark, folder, feed)
     now = dt.datetime.now(dt.timezone.utc)
     if feed in COMMERCE_FEEDS:
@@ -528,7 +508,7 @@ def orders_incremental_merge(spark, folder):
     w = _wh(spark, folder)
     feed = w.table("order_feed")
     cut = incremental.median_fetch_time(feed)
-    raw = VersionedTable(spark, new_table_path(spark, "raw_orders"))
+    raw = BucketedTable(spark, new_table_path(spark, "raw_orders"))
     now = dt.datetime.now(dt.timezone.utc)
     incremental.load_commerce_batch(raw, feed.filter(F.col("fetched_at") <= incremental.instant(cut)), now)
     staged_table = VersionedTable(spark, new_table_path(spark, "staged_orders"))

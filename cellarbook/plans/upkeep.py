@@ -8,16 +8,20 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.config import DEFAULT_AS_OF
-from cellarbook.functions.time import utc_instant
+from cellarbook.functions.documents import is_json_object
+from cellarbook.functions.text import valid_id
 from cellarbook.operators import customers as C
 from cellarbook.operators import finance, incremental, kpi, quality, staging
+from cellarbook.operators.current import commerce_version
+from cellarbook.plans import staged
 from cellarbook.plans.warehouse import Warehouse
-from cellarbook.session import materialize, new_table_path
+from cellarbook.session import materialize, new_table_path, run_together
 from cellarbook.sources.store import VersionedTable
 from cellarbook.sources.tables import COMMERCE_FEEDS, read_table
 
@@ -117,17 +121,11 @@ def raw_duplicate_repair(spark, folder):
 
 # --------------------------------------------------------------------------- edited orders
 
-def _version() -> Column:
-    """Rank of an order's version: load time, position, then update time (none is latest)."""
-    updated = utc_instant(F.col("doc.updatedAt"))
-    return F.struct(F.col("load_ts"), F.col("position"), updated.isNull(), updated)
-
-
 def edited_orders(current: DataFrame, edits: DataFrame) -> DataFrame:
     """Current documents of ``edits`` that are no older than those of ``current``."""
-    before = current.select("id", _version().alias("before"))
+    before = current.select("id", commerce_version().alias("before"))
     return (
-        edits.withColumn("version", _version())
+        edits.withColumn("version", commerce_version())
         .join(before, "id", "left")
         .filter(F.col("before").isNull() | (F.col("version") >= F.col("before")))
         .select(*edits.columns)
@@ -185,3 +183,35 @@ def kpi_series_backfill_range(spark, folder):
     first = DEFAULT_AS_OF - dt.timedelta(days=27)
     history.commit(kpi.kpi_snapshots(facts, first, DEFAULT_AS_OF, w.settings), partition_by=["as_of_date"])
     return history.read()
+
+
+# --------------------------------------------------------------------------- loads and staged tables
+
+def refresh_run_log(spark, folder):
+    """Load the commerce feeds year by year into tables that are kept, and log what each load did.
+
+    After the last load the customer segmentation and the KPI cards are rebuilt from the
+    kept tables and written beside them.
+    """
+    root, source = new_table_path(spark, "refresh"), Warehouse(spark, folder)
+
+    def load_all(feed: str) -> list[tuple]:
+        rows, log_rows = source.table(feed).withColumn("load_year", F.year("fetched_at")), []
+        bad = ~(F.coalesce(valid_id(F.col("id")), F.lit(False)) & is_json_object(F.col("data")))
+        years = rows.groupBy("load_year").agg(F.count("*").alias("n"), F.count_if(bad).alias("bad"))
+        for year in sorted(years.collect(), key=lambda y: y.load_year):
+            load = rows.where(F.col("load_year") == year.load_year).drop("load_year")
+            counts = staged.load_and_count(spark, root, feed, load)
+            tables = staged.restage(spark, root, feed, source.settings)
+            log_rows.append((feed, year.load_year, year.n, year.bad, *counts))
+        for name, stored in tables.items() if log_rows else ():
+            source.pin(name, stored)
+        return log_rows
+
+    log_rows = sum(run_together([partial(load_all, feed) for feed in COMMERCE_FEEDS]), [])
+    marts = {"customer_segmentation": source.segmentation(DEFAULT_AS_OF)} | source.kpi_cards(DEFAULT_AS_OF)
+    run_together([partial(VersionedTable(spark, f"{root}/{name}").commit, mart) for name, mart in marts.items()])
+    return spark.createDataFrame(
+        log_rows,
+        "feed string, load_year int, rows_read bigint, bad_rows bigint, new_ids bigint, replaced_ids bigint, staged_ids bigint",
+    )

@@ -7,14 +7,15 @@ built once per instance so composed jobs share the same plan fragments.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.config import DEFAULT_SETTINGS, Settings
 from cellarbook.operators import customers as C
-from cellarbook.operators import finance, revenue, staging, star
-from cellarbook.session import use_utc
+from cellarbook.operators import finance, kpi, revenue, staging, star
+from cellarbook.session import materialize, use_utc
 from cellarbook.sources.tables import read_table
 
 
@@ -30,6 +31,7 @@ class Warehouse:
         self.folder = folder
         self.settings = settings
         self.overrides = dict(overrides or {})
+        self.pinned: set[str] = set()
 
     def pin(self, name: str, df: DataFrame) -> DataFrame:
         """Use ``df`` (typically a table just written) as the derived table ``name``.
@@ -40,6 +42,7 @@ class Warehouse:
         if not isinstance(getattr(type(self), name, None), cached_property):
             raise AttributeError(f"not a derived table: {name}")
         self.__dict__[name] = df
+        self.pinned.add(name)
         return df
 
     def table(self, name: str) -> DataFrame:
@@ -57,6 +60,13 @@ class Warehouse:
     def current_orders(self) -> DataFrame:
         return staging.current_orders(self.table("order_feed"))
 
+    @cached_property
+    def current_order_headers(self) -> DataFrame:
+        """Current orders for jobs that need no items; a written table of whole orders prunes them itself."""
+        if "current_orders" in self.pinned:
+            return self.current_orders
+        return staging.current_order_headers(self.table("order_feed"))
+
     @cached_property
     def current_customers(self) -> DataFrame:
         return staging.current_customers(self.table("customer_feed"))
@@ -80,7 +90,7 @@ class Warehouse:
     # staging
     @cached_property
     def orders(self) -> DataFrame:
-        return staging.stage_orders(self.current_orders, self.tz)
+        return staging.stage_orders(self.current_order_headers, self.tz)
 
     @cached_property
     def order_items(self) -> DataFrame:
@@ -161,6 +171,40 @@ class Warehouse:
     def purchase_metrics(self, as_of):
         return C.customer_purchase_metrics(self.order_lines, as_of)
 
+    def segmentation(self, as_of: dt.date) -> DataFrame:
+        """One wide row of labels and measures per customer."""
+        # Order lines feed five of the parts and the metrics three; each is
+        # written once so the document parsing behind them is not repeated.
+        lines = materialize(self.order_lines)
+        metrics = materialize(C.customer_purchase_metrics(lines, as_of))
+        return C.customer_segmentation(
+            C.customer_profile(self.current_customers, self.customers),
+            C.customer_geography(self.customers, self.table("zip_ruca")),
+            metrics,
+            C.customer_channel_mix(self.fct_order),
+            C.customer_primary_associate(self.order_items),
+            C.customer_club_history(self.customers, self.memberships, as_of),
+            C.customer_price_tier(lines),
+            C.customer_top_preferences(lines),
+            C.customer_favorite_month(lines),
+            C.customer_seasonal_affinity(lines),
+            C.customer_rfm(metrics),
+            C.customer_lifecycle(self.customers, metrics),
+        )
+
+    def kpi_cards(self, as_of: dt.date) -> dict[str, DataFrame]:
+        """The to-date cards of the dashboard by name."""
+        revenue_by_day = (self.order_revenue, self.fct_reservation, as_of, self.settings)
+        return {
+            "bottles_sold_kpis": kpi.bottles_sold_kpis(self.order_lines, self.products, as_of, self.settings),
+            "wine_revenue_kpis": kpi.wine_revenue_kpis(self.fct_order, as_of, self.settings),
+            "tasting_fee_kpis": kpi.tasting_fee_kpis(self.fct_order, as_of, self.settings),
+            "revenue_fy_kpis": kpi.revenue_fy_kpis(*revenue_by_day),
+            "revenue_monthly_kpis": kpi.revenue_monthly_kpis(*revenue_by_day),
+            "revenue_quarterly_kpis": kpi.revenue_quarterly_kpis(*revenue_by_day),
+            "club_signup_kpis": kpi.club_signup_kpis(self.membership_flow, as_of, self.settings),
+        }
+
     # finance
     @cached_property
     def ledger_lines(self) -> DataFrame:

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -57,3 +61,9 @@ def materialize(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def run_together(jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+    """Results of independent steps, several of which run on the cluster at a time."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return [job.result() for job in [pool.submit(job) for job in jobs]]

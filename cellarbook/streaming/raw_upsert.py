@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cellarbook.operators.incremental import load_commerce_batch
-from cellarbook.sources.store import VersionedTable
+from cellarbook.sources.buckets import BucketedTable
 
 FEED_SCHEMA = T.StructType(
     [
@@ -33,7 +33,7 @@ FEED_SCHEMA = T.StructType(
 def upsert_stream(
     spark: SparkSession,
     landing: str,
-    table: VersionedTable,
+    table: BucketedTable,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ):

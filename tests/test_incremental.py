@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.operators import incremental
 from cellarbook.session import new_table_path
-from cellarbook.sources.store import VersionedTable
+from cellarbook.sources.buckets import BucketedTable
 from cellarbook.streaming.raw_upsert import upsert_stream
 
 FEED = "id string, fetched_at timestamp, run_id bigint, position int, data string"
@@ -37,7 +37,7 @@ def _feed(spark):
 
 
 def _table(spark):
-    return VersionedTable(spark, new_table_path(spark, f"raw-test-{uuid.uuid4().hex}"))
+    return BucketedTable(spark, new_table_path(spark, f"raw-test-{uuid.uuid4().hex}"))
 
 
 def _state(df):
@@ -123,3 +123,10 @@ def test_upsert_replaces_whole_rows_and_never_deletes(spark):
     batch = spark.createDataFrame([("b", 20), ("c", 30)], "id string, v int")
     out = incremental.upsert(target, batch, ["id"])
     assert sorted(map(tuple, out.collect())) == [("a", 1), ("b", 20), ("c", 30)]
+
+
+def test_upsert_matches_null_keys(spark):
+    target = spark.createDataFrame([(None, 1), ("b", 2)], "id string, v int")
+    batch = spark.createDataFrame([(None, 10)], "id string, v int")
+    out = incremental.upsert(target, batch, ["id"])
+    assert sorted(map(tuple, out.collect()), key=repr) == [("b", 2), (None, 10)]
