@@ -16,9 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round hangs the larger neighbours of every node, and then the smaller
     ones, on its smallest neighbour. The rounds needed grow with the logarithm
-    of the longest path. Minima are combined before the shuffle, and the join
-    back is one that Spark can split, so a node with very many edges does not
-    land in one task. Rounds are written to shared storage.
+    of the longest path. Minima are combined before the shuffle; the join back
+    brings all edges of a node to one task, narrow rows of two numbers. Rounds are
+    written to shared storage.
     """
     edges = stored(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cellarbook.llm.storage import stored
+from cellarbook.llm.storage import stored, whole_row
 
 MOST_SITES = 5
 MARGIN = 0.25
@@ -31,7 +31,8 @@ def widespread_lines(lines: DataFrame, most_sites: int = MOST_SITES) -> DataFram
     spread = lines.groupBy("line").agg(
         F.min("site").alias("low"), F.max("site").alias("high"), F.min("doc").alias("owner")
     ).where("low <> high")
-    shared = stored(lines.join(spread.select("line", "owner"), "line"), "shared-lines")
+    spread = stored(spread.select("line", "owner"), "spread-lines")  # Spark splits hot lines only beside a written table
+    shared = stored(lines.join(spread, "line"), "shared-lines")
     estimates = stored(
         shared.groupBy("line")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min("owner").alias("owner"))
@@ -59,31 +60,30 @@ def without_boilerplate(docs: DataFrame, site: str = "source", most_sites: int =
     Lines are what line feeds separate; outer blanks do not count and lines
     without words are never removed. One document keeps each line: the
     one with the smallest key, so no line is lost from the corpus. Returns the
-    columns of ``docs`` with the shorter ``text``, and ``removed_lines``. A null
+    columns of ``docs`` with the shorter ``text``, and ``removed_lines`` (which replaces
+    a column of that name). A null
     text stays null; a null site counts as a site of its own. Rows that repeat
     id, site and text are treated alike.
     """
-    keyed = docs.withColumn("line_doc", F.xxhash64("doc_id", site, "text"))
-    line = F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line")
-    lines = keyed.select(F.xxhash64(site).alias("site"), F.col("line_doc").alias("doc"), line).where("line is not null")
+    cleaned = _cleaned(docs, site, most_sites)
+    kept = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_lines"]
+    return cleaned.select(*kept, "removed_lines")
+
+
+def _cleaned(docs: DataFrame, site: str, most_sites: int) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with its shorter ``text`` and ``removed_lines``."""
+    keyed = docs.select(whole_row(docs), F.xxhash64("doc_id", site, "text").alias("doc"))
+    line = F.explode(F.array_distinct(F.transform(F.split("row.text", "\n"), line_key))).alias("line")
+    lines = keyed.select(F.xxhash64(F.col("row")[site]).alias("site"), "doc", line).where("line is not null")
     lines = stored(lines, "lines")
     widespread = widespread_lines(lines, most_sites)
-    drop = (
-        lines.join(widespread, "line")
-        .where("doc <> owner")
-        .groupBy(F.col("doc").alias("line_doc"))
-        .agg(F.collect_set("line").alias("line_drop"))
-    )
-    parts = F.split("text", "\n")
-    left = F.filter(parts, lambda x: ~F.coalesce(F.array_contains("line_drop", line_key(x)), F.lit(False)))
-    joined = keyed.join(drop, "line_doc", "left").withColumn(
-        "line_left", F.when(F.col("line_drop").isNotNull(), left)
-    )
-    removed = F.when(F.col("line_left").isNull(), 0).otherwise(F.size(parts) - F.size("line_left"))
-    text = F.when(F.col("line_left").isNull(), F.col("text")).otherwise(F.array_join("line_left", "\n"))
-    return joined.select(
-        *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], removed.cast("int").alias("removed_lines")
-    )
+    drop = lines.join(widespread, "line").where("doc <> owner").groupBy("doc").agg(F.collect_set("line").alias("drop"))
+    parts = F.split("row.text", "\n")
+    left = F.filter(parts, lambda x: ~F.coalesce(F.array_contains("drop", line_key(x)), F.lit(False)))
+    joined = keyed.join(drop, "doc", "left").withColumn("left", F.when(F.col("drop").isNotNull(), left))
+    removed = F.when(F.col("left").isNull(), 0).otherwise(F.size(parts) - F.size("left"))
+    text = F.when(F.col("left").isNull(), F.col("row.text")).otherwise(F.array_join("left", "\n"))
+    return joined.select("row", text.alias("text"), removed.cast("int").alias("removed_lines"))
 
 
 def cleaned_documents(docs: DataFrame) -> DataFrame:
@@ -91,8 +91,10 @@ def cleaned_documents(docs: DataFrame) -> DataFrame:
 
     A document that consisted of widespread lines alone is left out.
     """
-    cleaned = without_boilerplate(docs).where((F.col("removed_lines") == 0) | (F.btrim("text", F.lit(" \t\n\r\x0b\f")) != ""))
-    return cleaned.drop("removed_lines").withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = _cleaned(docs, "source", MOST_SITES)
+    cleaned = cleaned.where((F.col("removed_lines") == 0) | (F.btrim("text", F.lit(" \t\n\r\x0b\f")) != ""))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return cleaned.select(*[new.get(c, F.col(f"row.`{c}`")) for c in docs.columns])
 
 
 def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

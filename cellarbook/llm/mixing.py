@@ -8,9 +8,10 @@ one after another, so inverting the demand gives each document its position.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from cellarbook.llm.storage import stored
+from cellarbook.llm.storage import stored, whole_row
 
 MOST_REPEATS = 3
 TILT = 0.8
@@ -129,18 +130,31 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     reach, and those without words, are left out. Ids may be null or repeated: of
     rows alike in id, source and text, one takes the positions of all.
     """
-    key = F.xxhash64("doc_id", "source", "text_hash").alias("mix_key")
+    key = F.xxhash64("doc_id", "source", "text_hash").alias("key")
     whole = F.slice("positions", F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))
     plan = curriculum(docs, seed).where("taken > 0").select(key, whole.alias("positions"))
-    plan = plan.groupBy("mix_key").agg(F.flatten(F.collect_list("positions")).alias("mix_positions"))
-    rows = docs.withColumn("mix_key", F.xxhash64("doc_id", "source", F.xxhash64("text")))
-    return (
-        rows.join(plan, "mix_key")
-        .dropDuplicates(["mix_key"])
-        .select(*[F.col(f"`{c}`") for c in docs.columns], F.explode("mix_positions").alias("mix_position"))
-        .orderBy("mix_position")
-        .drop("mix_position")
-    )
+    plan = plan.groupBy("key").agg(F.flatten(F.collect_list("positions")).alias("positions"))
+    rows = docs.select(whole_row(docs), F.xxhash64("doc_id", "source", F.xxhash64("text")).alias("key"))
+    placed = rows.join(plan, "key").dropDuplicates(["key"]).select("row", F.explode("positions").alias("position"))
+    return placed.orderBy("position").select("row.*")
+
+
+def with_written_order(docs: DataFrame, name: str) -> DataFrame:
+    """Add the place (from 0) that each row had when the table was written to its files.
+
+    Spark reads files in any order; their names and the rows' places in them tell the
+    order in which a sorted table was written. Rows that come from no file are numbered
+    in their present order, with gaps. A column called ``name`` is replaced.
+    """
+    docs = docs.drop(name)
+    try:
+        placed = docs.select(whole_row(docs), "_metadata.file_name", "_metadata.row_index")
+    except AnalysisException:
+        return docs.withColumn(name, F.monotonically_increasing_id())
+    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    files = placed.groupBy("file_name").agg(F.count("*").alias("n"))
+    files = files.select("file_name", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    return placed.join(files, "file_name").select("row.*", (F.col("first") + F.col("row_index")).alias(name))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cellarbook.llm.components import connected_components
-from cellarbook.llm.storage import stored
+from cellarbook.llm.storage import stored, whole_row
 from cellarbook.llm.words import hash_strings, scramble, small_batches, window_hashes, words_of
 
 KEPT_VALUES = 32
@@ -224,8 +224,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, and all others; repeated rows once."""
     dropped = near_duplicates(docs).where("not kept").select("row_key").distinct()
-    rows = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
-    return rows.join(dropped.hint("merge"), "row_key", "left_anti").dropDuplicates(["row_key"]).select(*docs.columns)
+    rows = docs.select(whole_row(docs), _row_key())
+    return rows.join(dropped.hint("merge"), "row_key", "left_anti").dropDuplicates(["row_key"]).select("row.*")
 
 
 def _candidates(held: DataFrame, percent: int) -> DataFrame:

@@ -321,10 +321,10 @@ def _model(definition: bytes) -> PieceModel:
     return PieceModel(definition)
 
 
-def encode_pieces(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = 0, vary_by: tuple = ("doc_id",)) -> DataFrame:
     """Add each text's ``piece_ids`` and ``restored``: they decode to the same text.
 
-    A null or empty text has no pieces. A hash of ``doc_id`` varies the segmentation;
+    A null or empty text has no pieces. A hash of the columns ``vary_by`` varies the segmentation;
     ``dropout`` 0 gives the model's own. Columns with these names are replaced.
     """
     with open(model_file, "rb") as source:
@@ -342,7 +342,7 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = DROPOUT, se
             yield pa.RecordBatch.from_arrays([*columns, ids, same], [*batch.schema.names[:-1], "piece_ids", "restored"])
 
     added = [StructField("piece_ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]
-    key = F.xxhash64(F.lit(seed), "doc_id").alias("piece_key")
+    key = F.xxhash64(F.lit(seed), *vary_by).alias("piece_key")
     return docs.select("*", key).mapInArrow(run, StructType([*docs.schema.fields, *added]))
 
 

@@ -22,6 +22,7 @@ from cellarbook.llm.words import small_batches
 
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
+MOST_BROADCAST = 10_000  # languages whose references are sent to every task
 GUARD_WORDS = 40
 MOST_CLASS_DISTANCE = 0.22
 # The word histogram of a short text is noisy, by about one over the root of its length.
@@ -86,6 +87,9 @@ def quality_rules(docs: DataFrame) -> DataFrame:
         F.array(*[F.percentile_approx(F.col("classes")[i] / F.col("word_chars"), 0.5) for i in range(len(CLASSES))]).alias("usual_classes"),
         F.array(*[F.avg(F.col("common")[i] / F.col("n_words")) for i in range(len(LISTED) + 1)]).alias("usual_common"),
     )
+    usual = stored(usual.withColumnRenamed("lang", "usual_lang"), "usual")
+    if usual.count() <= MOST_BROADCAST:
+        usual = F.broadcast(usual)  # else a language would be one task
     guarded = F.col("n_words") >= GUARD_WORDS
     base_failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
@@ -95,7 +99,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     )
     return (
         measured.alias("m")
-        .join(usual.withColumnRenamed("lang", "usual_lang"), F.expr("lang <=> usual_lang"), "left")
+        .join(usual, F.expr("lang <=> usual_lang"), "left")
         .select("doc_id", *COUNTS, base_failed.alias("base_failed"),
                 F.when(guarded, _distance("classes", "usual_classes")).alias("class_distance"),
                 F.when(guarded, _distance("common", "usual_common")).alias("word_distance"))

@@ -36,7 +36,8 @@ def write_shards(docs: DataFrame, path: str, n_shards: int = 8, seed: int = 0) -
     Spark can order is carried along inside the column ``document``. Each row also
     has its ``shard`` and its ``slot`` there, counted from 0 without gaps. Null
     ids and texts are values like any other, repeated rows all stay, and an
-    empty table gives empty shards. Equal seeds give equal shards.
+    empty table gives empty shards. Equal seeds give equal
+    shards; the slots in them also depend on the session's number of shuffle partitions.
     """
     rows = docs.select(
         F.struct("doc_id", *[c for c in docs.columns if c != "doc_id"]).alias("document"),

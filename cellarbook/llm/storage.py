@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cellarbook.session import new_table_path
 
@@ -21,6 +21,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns in one struct called ``row``, so that columns added beside it clash with none."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+
+
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """File system of a shared folder and the folder's place in it, for tasks that write their own files."""
     uri = path if "://" in path or path.startswith("file:") else f"file://{os.path.abspath(path)}"

@@ -201,7 +201,8 @@ def read_documents(files: DataFrame) -> DataFrame:
                 doc_id = documents.column("doc_id").to_pandas(types_mapper=pd.ArrowDtype)
                 yield pd.DataFrame({"doc_id": doc_id, "start": starts + start, "n_tokens": counts, "ids_crc32": sums})
 
-    return files.repartition("part").mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A number keeps Spark from merging the partitions of this small table.
+    return files.repartition(max(1, files.count()), "part").mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

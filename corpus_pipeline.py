@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.llm.line_dedup import cleaned_documents
-from cellarbook.llm.mixing import mixed_documents
+from cellarbook.llm.mixing import mixed_documents, with_written_order
 from cellarbook.llm.near_duplicates import without_near_duplicates
 from cellarbook.llm.pieces import encode_pieces
 from cellarbook.llm.storage import stored
@@ -39,8 +39,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the piece ids of each text; ``TOKENIZER_DIR`` names the folder of the piece model."""
-    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Add the piece ids of each text and its ``mix_position`` in the training order.
+
+    Repeats of a document are split differently. ``TOKENIZER_DIR`` names the folder of
+    the piece model.
+    """
+    docs = with_written_order(docs, "mix_position")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(docs, model, vary_by=("doc_id", "mix_position"))
 
 
 STAGES = [
@@ -53,7 +59,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``folder``."""
+    """Apply all stages to the ``documents`` table of ``folder``.
+
+    Training reads the result in order of ``mix_position``.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name)

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from cellarbook.llm import pieces
 
-MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 ODD = ["", " ", "  two  blanks ", "Line\n\nbreak\tand\r\n", "世界 é é 🙂 \x00", "x" * 300, "▁ real ▁▁ signs", "aaaa aaaaaaaa",
        "Ciónmente ñosll THTHER!! ***", "    " * 20, "unbroken" * 9]
 

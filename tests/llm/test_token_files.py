@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from cellarbook.llm.token_files import SequenceFile, read_documents, write_tokens
 from cellarbook.session import new_table_path
 
-TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
 
 def test_round_trip_and_random_access(spark, made_up_texts):
