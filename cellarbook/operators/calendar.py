@@ -54,3 +54,20 @@ def calendar(spark: SparkSession, start: dt.date, end: dt.date, s: int) -> DataF
         F.trunc(d, "year").alias("year_start"),
         F.date_sub(F.add_months(F.trunc(d, "year"), 12), 1).alias("year_end"),
     )
+
+
+def sales_by_fiscal_month(order_fact: DataFrame, config: DataFrame | None) -> DataFrame:
+    """Orders and subtotals per calendar month, with its place in the fiscal year that ``config`` sets.
+
+    ``config`` is the table ``(id, fiscal_start_month)``; see
+    :func:`cellarbook.functions.fiscal.resolve_start_month`.
+    """
+    start = fiscal.resolve_start_month(config)
+    month = F.trunc("order_date_key", "month").alias("month_start")
+    totals = order_fact.filter("order_date_key is not null").groupBy(month).agg(
+        F.count("*").alias("orders"), F.sum("subtotal").cast("decimal(18,2)").alias("subtotal")
+    )
+    return fiscal.with_fiscal_periods(totals, "month_start", start).select(
+        F.lit(start).alias("start_month"), "month_start", F.col("fiscal_year").cast("int"), "fiscal_year_name",
+        F.col("fiscal_month").cast("int"), F.col("fiscal_quarter").cast("int"), "orders", "subtotal",
+    )

@@ -29,8 +29,8 @@ def export_file_number(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"-(\d+)\.json$", 1).try_cast("bigint")
 
 
-def current_commerce(feed: DataFrame, schema: str) -> DataFrame:
-    """Latest usable version per id of a commerce feed.
+def current_commerce(feed: DataFrame, schema: str, every_load: bool = False) -> DataFrame:
+    """Latest usable version per id of a commerce feed, or per id and load with ``every_load``.
 
     Returns ``(id, load_ts, position, doc)`` where ``doc`` is the parsed
     document and ``load_ts`` the ``fetched_at`` of the chosen row.
@@ -41,7 +41,8 @@ def current_commerce(feed: DataFrame, schema: str) -> DataFrame:
     )
     updated = utc_instant(F.col("doc.updatedAt"))
     rank = F.struct(F.col("fetched_at"), F.col("position"), updated.isNull(), updated)
-    latest = parsed.groupBy("id").agg(
+    load = [F.col("fetched_at").alias("load")] if every_load else []
+    latest = parsed.groupBy("id", *load).agg(
         F.max_by(F.struct("fetched_at", "position", "doc"), rank).alias("r")
     )
     return latest.select(

@@ -10,18 +10,19 @@ import datetime as dt
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarbook.config import DEFAULT_AS_OF
-from cellarbook.functions.documents import is_json_object
+from cellarbook.functions.documents import CUSTOMER, is_json_object
 from cellarbook.functions.text import valid_id
 from cellarbook.operators import customers as C
-from cellarbook.operators import finance, incremental, kpi, quality, staging
-from cellarbook.operators.current import commerce_version
+from cellarbook.operators import finance, history, incremental, kpi, quality, staging
+from cellarbook.operators.current import commerce_version, current_commerce
 from cellarbook.plans import staged
 from cellarbook.plans.warehouse import Warehouse
 from cellarbook.session import materialize, new_table_path, run_together
+from cellarbook.sources.buckets import BucketedTable
 from cellarbook.sources.store import VersionedTable
 from cellarbook.sources.tables import COMMERCE_FEEDS, read_table
 
@@ -62,10 +63,10 @@ def record_segments(spark: SparkSession, folder: str, history: str, day: dt.date
 
 def customer_segment_history(spark, folder):
     """Month-end segment labels per customer, with the stage of the month before."""
-    history = new_table_path(spark, "customer_segments")
+    snapshots = new_table_path(spark, "customer_segments")
     for day in month_ends(FIRST_SNAPSHOT, SNAPSHOTS):
-        record_segments(spark, folder, history, day)
-    return C.segment_moves(spark.read.parquet(history))
+        record_segments(spark, folder, snapshots, day)
+    return C.segment_moves(spark.read.parquet(snapshots))
 
 
 # --------------------------------------------------------------------------- export ledger
@@ -179,10 +180,10 @@ def kpi_series_backfill_range(spark, folder):
     """Dashboard snapshots of the 28 days up to the reporting date, rebuilt in one pass."""
     w = Warehouse(spark, folder)
     facts = kpi.kpi_daily(w.daily_revenue(DEFAULT_AS_OF), w.table("kpi_definitions"))
-    history = VersionedTable(spark, new_table_path(spark, "kpi_dashboard_history"))
+    table = VersionedTable(spark, new_table_path(spark, "kpi_dashboard_history"))
     first = DEFAULT_AS_OF - dt.timedelta(days=27)
-    history.commit(kpi.kpi_snapshots(facts, first, DEFAULT_AS_OF, w.settings), partition_by=["as_of_date"])
-    return history.read()
+    table.commit(kpi.kpi_snapshots(facts, first, DEFAULT_AS_OF, w.settings), partition_by=["as_of_date"])
+    return table.read()
 
 
 # --------------------------------------------------------------------------- loads and staged tables
@@ -215,3 +216,59 @@ def refresh_run_log(spark, folder):
         log_rows,
         "feed string, load_year int, rows_read bigint, bad_rows bigint, new_ids bigint, replaced_ids bigint, staged_ids bigint",
     )
+
+
+# --------------------------------------------------------------------------- restated sales
+
+def load_sales(spark: SparkSession, root: str, feeds: list[DataFrame], tz: str) -> None:
+    """Apply loads to the daily sales totals below ``root`` and log every restated day.
+
+    Only the changed orders and the days they touch are read and rewritten: each change
+    takes the order's old amount off its day and adds the new one. Loads must come in
+    order of time, and a load that was applied before changes nothing.
+    """
+    orders, totals = BucketedTable(spark, f"{root}/order_sales", "order_id"), BucketedTable(spark, f"{root}/daily_sales", "sales_date")
+    versions = materialize(history.sale_versions(feeds, tz))
+    before = orders.read_keys(versions)
+    if before is not None:
+        stored = before.select("order_id", F.col("loaded_at").alias("stored_at"))
+        versions = versions.join(stored, "order_id", "left").filter("stored_at is null or loaded_at > stored_at").drop("stored_at")
+    changes = materialize(history.sale_differences(versions, before))
+    known = totals.read_keys(changes)
+    by_load = Window.partitionBy("sales_date").orderBy("loaded_at")
+    running = F.sum("change_amount").over(by_load)
+    if known is not None:
+        changes = changes.join(known.select("sales_date", F.col("total").alias("known")), "sales_date", "left")
+        running = running + F.coalesce("known", F.lit(0))
+    changes = changes.withColumn("total_after", running.cast("decimal(18,2)"))
+    restated = changes.select("loaded_at", "sales_date", "orders_changed", "change_amount", "total_after")
+    restated.write.mode("append").parquet(f"{root}/restatements")
+    day_totals = restated.groupBy("sales_date").agg(F.max_by("total_after", "loaded_at").alias("total"))
+    totals.replace(restated, day_totals)
+    last = versions.groupBy("order_id").agg(F.max_by(F.struct("loaded_at", "sales_date", "amount"), "loaded_at").alias("v"))
+    orders.replace(versions, last.select("order_id", "v.*"))
+
+
+def revenue_restatements(spark, folder):
+    """How each load of new and edited orders changed the sales of past days; applied in two parts."""
+    w, root = Warehouse(spark, folder), new_table_path(spark, "sales")
+    feeds = [w.table("order_feed"), w.table("order_edit_feed")]
+    cut = incremental.instant(incremental.median_fetch_time(feeds[0]))
+    for part in (F.col("fetched_at") <= cut, F.col("fetched_at") > cut):
+        load_sales(spark, root, [feed.filter(part) for feed in feeds], w.tz)
+    return spark.read.parquet(f"{root}/restatements")
+
+
+# --------------------------------------------------------------------------- customers over time
+
+def customer_profile_history(spark, folder):
+    """Every past state of a customer's profile, with the span of time in which it held."""
+    w = Warehouse(spark, folder)
+    versions = current_commerce(w.table("customer_feed"), CUSTOMER, every_load=True)
+    return history.profile_spans(staging.stage_customers(versions, w.tz))
+
+
+def rolling_buyers(spark, folder):
+    """Distinct customers of the last 1, 28, 90 and 365 days, for every day and channel."""
+    w = Warehouse(spark, folder)
+    return history.rolling_buyers(w.fct_order, w.settings.history_floor, DEFAULT_AS_OF)

@@ -93,6 +93,41 @@ def rejected_export_files(spark: SparkSession, path: str) -> DataFrame:
     return recs.select("file_name", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def export_file_log(spark: SparkSession, path: str) -> DataFrame:
+    """What became of each export file: ``file_name``, ``status``, ``reason``, ``records`` and its ``text``.
+
+    A file loads if its whole text is one JSON array or object. The reason is
+    ``not_json`` for text that is no JSON, and ``not_records`` for any other value.
+    """
+    files = _whole_files(spark, path).withColumn("text", F.btrim("value", F.lit(" \t\r\n")))
+    # In brackets, a text is one JSON value if it makes an array of one element.
+    is_json = F.coalesce(F.json_array_length(F.concat(F.lit("["), "text", F.lit("]"))) == 1, F.lit(False))
+    is_array, is_object = F.col("text").startswith("["), F.col("text").startswith("{")
+    reason = F.when(~is_json, "not_json").when(~is_array & ~is_object, "not_records")
+    records = F.when(reason.isNotNull(), 0).when(is_object, 1).otherwise(F.json_array_length("text"))
+    return files.select(
+        "file_name",
+        F.when(reason.isNull(), "loaded").otherwise("rejected").alias("status"),
+        reason.alias("reason"),
+        records.cast("bigint").alias("records"),
+        "text",
+    )
+
+
+def load_export_folder(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Write the records of good export files and the texts of rejected ones below ``root``.
+
+    Records go to ``records``, rejected files to ``rejected``. Returns a row per file
+    without its text.
+    """
+    log = export_file_log(spark, path)
+    text = F.when(F.col("text").startswith("{"), F.concat(F.lit("["), "text", F.lit("]"))).otherwise(F.col("text"))
+    records = F.posexplode(F.from_json(text, "array<string>")).alias("record_index", "data")
+    log.filter("status = 'loaded'").select("file_name", records).write.parquet(f"{root}/records")
+    log.filter("status = 'rejected'").write.parquet(f"{root}/rejected")
+    return log.drop("text")
+
+
 def latest_export(feed: DataFrame, prefix: str) -> DataFrame:
     """Records of the newest export file of ``prefix``, last occurrence per valid id.
 

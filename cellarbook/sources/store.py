@@ -63,12 +63,20 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version and make it current."""
-        seq = self._latest()[0] + 1
-        path = f"{self.root}/v{seq:06d}-{uuid.uuid4().hex}"
+        return self.publish(self.write(df, partition_by))
+
+    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` beside the current version, which stays current; returns the new folder."""
+        path = f"{self.root}/v{self._latest()[0] + 1:06d}-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        return path
+
+    def publish(self, path: str) -> str:
+        """Make a written version current."""
+        seq = self._latest()[0] + 1
         entry = self.spark.createDataFrame([(seq, path)], _MANIFEST)
         entry.coalesce(1).write.mode("append").json(self.manifest_path)
         return path
