@@ -77,8 +77,8 @@ def text_features(docs: DataFrame, known: np.ndarray | None = None) -> DataFrame
     return docs.select("text").mapInArrow(run, "features array<long>")
 
 
-def _collect(docs: DataFrame, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Features of a bounded sample: one row per word, and the word's text."""
+def _collect(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Known features of a bounded sample: one row per word with any, and the word's text."""
     column = text_features(docs, known).toArrow().column("features").combine_chunks()
     width = len(STEMS) + 1
     counts = pc.list_value_length(column).to_numpy(zero_copy_only=False) // width
@@ -119,12 +119,13 @@ def fit_severity(toxic: DataFrame, clean: DataFrame, n_clean: int, n_toxic: int)
     from its number of telltale words: words with a feature that is at least five
     times as common among toxic texts as it can be among clean ones.
     """
-    features, text = _collect(toxic)
-    keys, counts = np.unique(features, return_counts=True)
-    keys = keys[counts >= LEAST_TEXTS]
-    in_toxic, in_clean = _text_counts(features, text, keys), _counts_by_task(clean, keys)
+    keys = text_features(toxic).select(F.explode("features").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
+    keys = keys.where(F.col("n") >= LEAST_TEXTS).select("key").toArrow().column("key").to_numpy()
+    keys = np.sort(keys.view(np.uint64))
+    in_toxic, in_clean = _counts_by_task(toxic, keys), _counts_by_task(clean, keys)
     telltale = (in_toxic >= LEAST_TEXTS) & (in_toxic / max(1, n_toxic) >= 5 * (in_clean + 1) / max(1, n_clean))
     keys = keys[telltale]
+    features, text = _collect(toxic, keys)
     clean_features, clean_text = _collect(clean, keys)
 
     marked = np.isin(features, keys)
