@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.config import DEFAULT_SETTINGS, Settings
 from cellarbook.operators.star import MONEY
+from cellarbook.session import materialize
 
 CASES = "decimal(18,5)"
 
@@ -196,18 +197,45 @@ def _cases() -> Column:
     return F.round(F.sum("quantity").cast("decimal(28,5)") / size, 5)
 
 
-def _receipt_frame(lines: DataFrame, routes: list[int], date_col: str, same_month: bool,
-                   unrefunded: bool, full_price: bool) -> DataFrame:
-    kept = lines.filter(
+def _fulfilled_in_month() -> Column:
+    return F.col("in_month") & (F.col("month_end_fulfilled") == F.col("month_end_paid"))
+
+
+def _on_receipt(routes: list[int], same_month: bool, unrefunded: bool, full_price: bool) -> Column:
+    """Lines that a receipt of these routes takes."""
+    taken = (
         F.col("route").isin(*routes)
         & (F.col("case_size") > 0)
         & (F.col("product_subtotal") != 0)
         & (F.col("is_full_price") == F.lit(full_price))
     )
     if same_month:
-        kept = kept.filter(F.col("in_month") & (F.col("month_end_fulfilled") == F.col("month_end_paid")))
+        taken = taken & _fulfilled_in_month()
     if unrefunded:
-        kept = kept.filter(F.col("is_refunded") == F.lit(False))
+        taken = taken & ~F.col("is_refunded")
+    return taken
+
+
+def _receivable() -> Column:
+    return (
+        F.col("fulfilled_date").isNull()
+        & (F.col("quantity") > 0)
+        & (F.col("product_subtotal") != 0)
+        & ~F.col("is_refunded")
+    )
+
+
+def _free_in_month() -> Column:
+    return _fulfilled_in_month() & (F.col("product_subtotal") == 0)
+
+
+def _deferred() -> Column:
+    return ~F.col("in_month") & F.col("month_end_fulfilled").isNotNull() & ~F.col("is_refunded")
+
+
+def _receipt_frame(lines: DataFrame, routes: list[int], date_col: str, same_month: bool,
+                   unrefunded: bool, full_price: bool) -> DataFrame:
+    kept = lines.filter(_on_receipt(routes, same_month, unrefunded, full_price))
     keys = ["route", F.col(date_col).alias("transaction_date"), "sku", "extrapolated_price", "unit"]
     if not full_price:
         keys += ["unit_price_from_order", "case_size"]
@@ -261,13 +289,7 @@ def unfulfilled_receipts_discounted(lines: DataFrame) -> DataFrame:
 
 def outstanding_receivables(lines: DataFrame) -> DataFrame:
     """Cases paid for but not fulfilled, valued at the list case price."""
-    kept = lines.filter(
-        F.col("fulfilled_date").isNull()
-        & (F.col("quantity") > 0)
-        & (F.col("product_subtotal") != 0)
-        & (F.col("is_refunded") == F.lit(False))
-    )
-    agg = kept.groupBy("month_end_paid", "month_name", "sku", "unit").agg(
+    agg = lines.filter(_receivable()).groupBy("month_end_paid", "month_name", "sku", "unit").agg(
         F.max("class_code").alias("class_code"),
         _cases().alias("quantity"),
         F.max("extrapolated_price").alias("list_price"),
@@ -306,11 +328,7 @@ def no_charge_adjustments(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     the planner; the numbering window runs over the already aggregated rows of
     one month.
     """
-    kept = lines.filter(
-        (F.col("in_month") == F.lit(True))
-        & (F.col("month_end_fulfilled") == F.col("month_end_paid"))
-        & (F.col("product_subtotal") == 0)
-    ).join(accounts.select("customer_id", F.col("full_name").alias("customer"), "no_charge_class", "no_charge_gl"),
+    kept = lines.filter(_free_in_month()).join(accounts.select("customer_id", F.col("full_name").alias("customer"), "no_charge_class", "no_charge_gl"),
            "customer_id")
     agg = kept.groupBy(
         "no_charge_gl", "month_end_fulfilled", "customer", "no_charge_class", "sku", "month_name"
@@ -344,12 +362,7 @@ def export_entries(deferred: DataFrame) -> DataFrame:
 
 def deferred_revenue(lines: DataFrame, export_totals: DataFrame) -> DataFrame:
     """Cases paid in one month and fulfilled in another, less what was already exported."""
-    kept = lines.filter(
-        (F.col("in_month") == F.lit(False))
-        & F.col("month_end_fulfilled").isNotNull()
-        & (F.col("is_refunded") == F.lit(False))
-    )
-    base = kept.groupBy(
+    base = lines.filter(_deferred()).groupBy(
         F.col("month_end_paid").alias("payment_date"), F.col("sku").alias("item"), "class_code", "month_name"
     ).agg(_cases().alias("current_quantity")).filter(F.col("current_quantity") != 0)
     exported = export_totals.select("payment_date", "item", "class_code", F.col("exported_quantity"))
@@ -375,3 +388,70 @@ def deferred_revenue(lines: DataFrame, export_totals: DataFrame) -> DataFrame:
         "class_code",
         "payment_date",
     )
+
+
+# --------------------------------------------------------------------------- lines without an export
+
+# Columns of the list of lines that finance books by hand.
+GAP_COLUMNS = ["order_item_id", "order_id", "customer_id", "sku", "channel", "paid_date", "fulfilled_date", "quantity", "product_subtotal"]
+
+
+def _export_groups() -> Column:
+    """The groups of lines, one per export, that a ledger line is added up in."""
+    def group(taken: Column, export: str, *keys: str) -> Column:
+        return F.when(taken, F.struct(F.lit(export).alias("export"), "sku", F.to_json(F.struct(*keys)).alias("keys")))
+
+    groups = []
+    for full_price in (True, False):
+        prices = ["extrapolated_price", "unit"] + ([] if full_price else ["unit_price_from_order", "case_size"])
+        receipt, name = ["route", *prices], "full price" if full_price else "discounted"
+        groups += [
+            group(_on_receipt(FULFILLED_ROUTES, True, False, full_price), name, "month_end_fulfilled", *receipt),
+            group(_on_receipt(UNFULFILLED_ROUTES, False, True, full_price), f"unfulfilled, {name}", "month_end_paid", *receipt),
+        ]
+    return F.array(
+        *groups,
+        group(_receivable(), "receivables", "month_end_paid", "unit"),
+        group(_free_in_month() & F.col("no_charge_name").isNotNull(), "no charge",
+              "month_end_fulfilled", "no_charge_name", "no_charge_class", "no_charge_gl"),
+        group(_deferred() & F.col("class_code").isNotNull(), "deferred", "month_end_paid", "class_code"),
+    )
+
+
+def _gap_reason() -> Column:
+    """Why no export takes a line: the first of these that holds."""
+    free, refunded = F.col("product_subtotal") == 0, F.col("is_refunded")
+    return (
+        F.when(F.coalesce("case_size", F.lit(0)) <= 0, "no case size for the SKU")
+        .when(free & F.col("fulfilled_date").isNull(), "free of charge and not fulfilled")
+        .when(free & F.col("no_charge_name").isNull(), "free of charge without a no-charge account")
+        .when(refunded & F.col("fulfilled_date").isNull(), "refunded and not fulfilled")
+        .when(refunded & (F.col("month_end_fulfilled") != F.col("month_end_paid")), "refunded and fulfilled in another month")
+        .when(_deferred() & F.col("class_code").isNull(), "no ledger class for the channel")
+        .when(F.col("route").isNull() & ~_deferred(), "no route for the channel, delivery and state")
+        .when(F.col("is_full_price").isNull() & ~_deferred(), "no unit price or list price")
+        .otherwise("cancelled out by other lines")
+    )
+
+
+def export_gaps(lines: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Paid inventory lines that reach none of the accounting exports, with the reason.
+
+    ``lines`` are all order lines and ``ledger`` those prepared for export. Exports add
+    lines up and leave out groups of zero cases, so a line is exported only if one of its
+    groups is. Deferred lines count as exported when their cases are due or were posted before.
+    """
+    named = accounts.select("customer_id", F.col("full_name").alias("no_charge_name"), "no_charge_class", "no_charge_gl")
+    prepared = materialize(ledger.join(named, "customer_id", "left"))
+    grouped = prepared.select("order_item_id", "quantity", "case_size", F.explode(_export_groups()).alias("group"))
+    grouped = grouped.filter("group is not null")
+    exported = grouped.groupBy("group").agg(_cases().alias("cases")).filter("cases != 0").select("group")
+    reached = grouped.join(exported, "group").select(F.col("order_item_id").alias("reached_id")).distinct()
+    missed = prepared.filter("paid_date is not null").join(reached, F.col("order_item_id").eqNullSafe(F.col("reached_id")), "left_anti")
+    # A line stands in the ledger once per list price of its SKU.
+    rest = F.struct(_gap_reason().alias("reason"), *GAP_COLUMNS[1:])
+    missed = missed.groupBy("order_item_id").agg(F.min(rest).alias("line")).select("order_item_id", "line.*")
+    outside = lines.filter(
+        F.col("external_order_vendor").isNotNull() & F.col("item_type").isin(*INVENTORY_TYPES) & F.col("paid_date").isNotNull()
+    ).withColumn("reason", F.lit("sold through an external vendor"))
+    return missed.select(*GAP_COLUMNS, "reason").unionByName(outside.select(*GAP_COLUMNS, "reason"))
