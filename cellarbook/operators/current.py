@@ -53,6 +53,14 @@ def current_commerce(feed: DataFrame, schema: str, every_load: bool = False) ->
     )
 
 
+def current_before(versions: DataFrame, moment: Column) -> DataFrame:
+    """Current documents as they were before ``moment``; ``versions`` has one per id and load."""
+    latest = versions.filter(F.col("load_ts") < moment).groupBy("id").agg(
+        F.max_by(F.struct("load_ts", "position", "doc"), "load_ts").alias("r")
+    )
+    return latest.select("id", "r.*")
+
+
 def commerce_version() -> Column:
     """Rank of a current document among the versions of its id."""
     updated = utc_instant(F.col("doc.updatedAt"))

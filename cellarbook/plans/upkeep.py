@@ -14,17 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarbook.config import DEFAULT_AS_OF
-from cellarbook.functions.documents import CUSTOMER, is_json_object
+from cellarbook.functions.documents import CUSTOMER, MEMBERSHIP, ORDER, PRODUCT, is_json_object
 from cellarbook.functions.text import valid_id
 from cellarbook.operators import customers as C
 from cellarbook.operators import finance, history, incremental, kpi, quality, staging
-from cellarbook.operators.current import commerce_version, current_commerce
+from cellarbook.operators.current import commerce_version, current_before, current_commerce
 from cellarbook.plans import staged
 from cellarbook.plans.warehouse import Warehouse
 from cellarbook.session import materialize, new_table_path, run_together
 from cellarbook.sources.buckets import BucketedTable
 from cellarbook.sources.store import VersionedTable
-from cellarbook.sources.tables import COMMERCE_FEEDS, read_table
+from cellarbook.sources.tables import COMMERCE_FEEDS
 
 log = logging.getLogger(__name__)
 
@@ -47,15 +47,27 @@ def month_ends(first: dt.date, count: int) -> list[dt.date]:
     return [dt.date(m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for m in months]
 
 
-def record_segments(spark: SparkSession, folder: str, history: str, day: dt.date) -> None:
+def document_versions(w: Warehouse) -> dict[str, DataFrame]:
+    """The documents that each load of the commerce feeds brought, parsed and written once."""
+    feeds = {
+        "current_orders": ("order_feed", ORDER),
+        "current_customers": ("customer_feed", CUSTOMER),
+        "current_products": ("product_feed", PRODUCT),
+        "current_memberships": ("membership_feed", MEMBERSHIP),
+    }
+    return {name: materialize(current_commerce(w.table(feed), schema, every_load=True)) for name, (feed, schema) in feeds.items()}
+
+
+def record_segments(spark: SparkSession, folder: str, versions: dict[str, DataFrame], history: str, day: dt.date) -> None:
     """Write the segment labels of ``day``, as known at its end (UTC), to the history.
 
     Each day is a partition folder of its own, so a repeated refresh replaces
     its own date and no other.
     """
-    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-    known = F.col("fetched_at") < incremental.instant(_micros(end))
-    w = Warehouse(spark, folder, overrides={n: read_table(spark, folder, n).filter(known) for n in COMMERCE_FEEDS})
+    end = incremental.instant(_micros(dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)))
+    w = Warehouse(spark, folder)
+    for name, documents in versions.items():
+        w.pin(name, current_before(documents, end))
     clubs = C.customer_club_history(w.customers, w.memberships, day).select("customer_id", "club_engagement")
     labels = C.customer_lifecycle(w.customers, w.purchase_metrics(day)).join(clubs, "customer_id")
     labels.write.mode("overwrite").parquet(f"{history}/snapshot_date={day.isoformat()}")
@@ -64,8 +76,9 @@ def record_segments(spark: SparkSession, folder: str, history: str, day: dt.date
 def customer_segment_history(spark, folder):
     """Month-end segment labels per customer, with the stage of the month before."""
     snapshots = new_table_path(spark, "customer_segments")
-    for day in month_ends(FIRST_SNAPSHOT, SNAPSHOTS):
-        record_segments(spark, folder, snapshots, day)
+    versions = document_versions(Warehouse(spark, folder))
+    days = month_ends(FIRST_SNAPSHOT, SNAPSHOTS)
+    run_together([partial(record_segments, spark, folder, versions, snapshots, day) for day in days], at_once=4)
     return C.segment_moves(spark.read.parquet(snapshots))
 
 
