@@ -8,7 +8,8 @@ are its sketch. The work runs in five steps:
 3. The union of two sketches estimates their similarity. Pairs far below the
    threshold go (five standard deviations, so that no true link is lost).
 4. What remains joined forms candidate classes. Each class meets in blocks with
-   its full shingle sets, and exact Jaccard similarity decides.
+   its full shingle sets, and exact Jaccard similarity decides. In a class of many
+   blocks, only nodes that such links leave outside its largest group meet all others.
 5. Connected components of the confirmed links give the groups.
 
 A long inverted list comes from a passage that many documents share, or from a
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,8 @@ POSTED_VALUES = 16
 DENSE_VALUES = 10
 SHORT_LIST = 64
 BLOCK_ROWS = 256
+BLOCK_SHINGLES = 1_000_000
+DEALS = 2
 LIST_BLOCK_ROWS = 1024
 CERTAINTY = 5.0
 
@@ -176,12 +180,16 @@ def _exact_links(percent: int):
 
 def _block_pairs(rows: DataFrame, blocks) -> DataFrame:
     """Deal rows of a group into ``blocks`` blocks, and repeat them for each pair of blocks."""
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    return _met(rows.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")), blocks)
+
+
+def _met(rows: DataFrame, others: Column) -> DataFrame:
+    """Repeat the rows of each block ``own`` for the first ``others`` blocks, as ``pair``."""
     pairs = F.transform(
-        F.sequence(F.lit(0), (blocks - 1).cast("int")),
+        F.sequence(F.lit(0), (others - 1).cast("int")),
         lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")),
     )
-    return rows.withColumn("own", own).withColumn("pair", F.explode(pairs))
+    return rows.withColumn("pair", F.explode(pairs))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -206,7 +214,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     held = stored(held.select("node", "n_shingles", "sketch"), "node-sketches")
 
     classes = stored(connected_components(_candidates(held, percent)), "classes")
-    links = _confirmed(docs, classes, width, percent)
+    links = _confirmed(docs, classes, held, width, percent)
     groups = connected_components(links)
     return (
         all_sketches.join(nodes, key, "left")
@@ -280,23 +288,61 @@ def _tail(limit: int, share: float) -> float:
     return sum(math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(limit + 1, n + 1))
 
 
-def _confirmed(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+def _blocks(rows: Column, shingles: Column) -> Column:
+    """Blocks that hold so many rows and shingles; a block's memory is bounded whatever the texts' length."""
+    return F.ceil(F.greatest(rows / BLOCK_ROWS, shingles / BLOCK_SHINGLES, F.lit(1))).cast("int")
+
+
+def _confirmed(docs: DataFrame, classes: DataFrame, held: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges that join the same nodes as all exact links inside candidate classes."""
-    sizes = classes.groupBy("component").agg(F.count("*").alias("members"))
-    members = classes.join(sizes, "component").select(
-        "node", F.col("component").alias("class"), F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks")
-    )
+    sized = classes.join(held.select("node", "n_shingles"), "node")
+    totals = (F.count("*"), F.sum("n_shingles"))
+    sizes = stored(sized.groupBy(F.col("component").alias("class")).agg(_blocks(*totals).alias("blocks")), "class-sizes")
+    members = classes.withColumnRenamed("component", "class").join(sizes, "class")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     texts = texts.join(members.hint("merge"), "node")  # the classes grow with the corpus: no broadcast
-    sets = _full_sets(texts, width).where(F.size("values") > 0)
-    bundles = max(1, math.ceil(classes.count() / BLOCK_ROWS))
-    bundle = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("class"), F.lit(bundles))).otherwise(F.col("class"))
-    return (
-        _block_pairs(sets, F.col("blocks"))
-        .select("node", "class", "blocks", "pair", "values", bundle.alias("bundle"))
-        .groupBy("bundle", "blocks", "pair")
-        .applyInPandas(_exact_links(percent), "a long, b long")
+    sets = stored(_full_sets(texts, width).where(F.size("values") > 0), "full-sets")
+
+    bundles = sized.agg(_blocks(*totals)).first()[0] or 1
+    bundle = F.pmod(F.xxhash64("class"), F.lit(bundles)).alias("bundle")
+    links = _compared(sets.where("blocks = 1").select("*", bundle), percent, "bundle")
+    if sizes.where("blocks > 1").isEmpty():
+        return links
+    return links.unionByName(_large_class_links(sets.where("blocks > 1"), percent))
+
+
+def _compared(sets: DataFrame, percent: int, *block: str) -> DataFrame:
+    return sets.groupBy(*block).applyInPandas(_exact_links(percent), "a long, b long")
+
+
+def _large_class_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links of classes that fill several blocks, without comparing every two blocks.
+
+    Nodes are dealt into blocks anew a few times. In a group of copies, the links
+    inside these blocks already join nearly all. A link that could still join two
+    groups has an end outside the largest group of its class, so only the nodes
+    outside it meet the whole class.
+    """
+    deals = [F.pmod(F.xxhash64("node", F.lit(deal)), "blocks").alias("own") for deal in range(DEALS)]
+    found = [stored(_compared(sets.select("*", own), percent, "class", "own"), "block-links") for own in deals]
+    links = reduce(DataFrame.unionByName, found)
+
+    grouped = sets.join(connected_components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    counts = grouped.groupBy("class", "group").agg(F.count("*").alias("n"), F.sum(F.size("values")).alias("shingles"))
+    counts = stored(counts, "class-groups")
+    largest = counts.groupBy("class").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
+    outside = F.col("group") != F.col("largest")
+    totals = counts.join(largest, "class").groupBy("class", "largest").agg(
+        _blocks(F.sum(F.when(outside, F.col("n"))), F.sum(F.when(outside, F.col("shingles")))).alias("apart"),
+        _blocks(F.sum(F.when(~outside, F.col("n"))), F.sum(F.when(~outside, F.col("shingles")))).alias("joined"),
+        F.max(outside).alias("open"),
     )
+    rows = grouped.join(totals.where("open"), "class").select("node", "class", "values", "apart", "joined", outside.alias("outside"))
+    hashed = F.xxhash64("node")
+    own = F.when(F.col("outside"), F.pmod(hashed, "apart")).otherwise(F.col("apart") + F.pmod(hashed, "joined"))
+    others = F.col("apart") + F.when(F.col("outside"), F.col("joined")).otherwise(0)
+    rest = _met(rows.withColumn("own", own.cast("int")), others)
+    return links.unionByName(_compared(rest.select("node", "class", "values", "pair"), percent, "class", "pair"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
