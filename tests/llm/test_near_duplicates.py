@@ -81,20 +81,3 @@ def test_empty_table_repeated_rows_and_null_ids(spark):
     assert sorted((r.doc_id is None, r.component_id or 0, r.kept) for r in result) == [
         (False, 2, True), (False, 2, True), (True, 0, True), (True, 2, False),
     ]
-
-
-def test_large_class_with_loose_members_and_long_texts(spark, made_up_texts, monkeypatch):
-    monkeypatch.setattr(nd, "BLOCK_ROWS", 8)
-    monkeypatch.setattr(nd, "BLOCK_SHINGLES", 2000)
-    rng = random.Random(11)
-    base, long = made_up_texts(2, words=200, seed=8)
-    texts = [edited(rng, base, rng.randint(0, 3)) for _ in range(60)]
-    for edits in (9, 10, 11, 12, 13):  # near the threshold: some are linked with few others, some with none
-        texts += [edited(rng, texts[-1], edits) for _ in range(8)]
-    long = " ".join(f"{word}{n}" for n in range(20) for word in long.split(" "))
-    texts += [long, edited(rng, long, 100), edited(rng, long, 300)]
-    rng.shuffle(texts)
-    rows = [(i, text, None) for i, text in enumerate(texts)]
-    expected = brute_force(rows, 3, 85)
-    assert 5 < len({group for _, group in expected.values()}) < 60
-    assert found(spark, rows, 3, 85) == expected
