@@ -29,6 +29,9 @@ from cellarbook.session import new_table_path
 SEQUENCE_LENGTH = 1024
 BATCH_SEQUENCES = 256
 WORDS_PER_CALL = 1000
+TEXT_BYTES = 4 << 20  # text encoded at a time; a task's memory is some forty times as much
+FREQUENT_WORDS = 200_000
+FREQUENT_LENGTH = 40
 
 
 def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -45,15 +48,16 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-def encode_words(words: Words, definition: str) -> tuple[np.ndarray, np.ndarray]:
-    """Flat ids of all texts and the number of ids of each.
+@lru_cache(maxsize=2)
+def _frequent_words(definition: str) -> dict[str, bytes]:
+    """Ids of words that this process met more than once in a batch, as 32-bit integers."""
+    return {}
 
-    For a tokenizer with a special token that never joins words and drops blanks. Every distinct word is
-    encoded once and its ids are copied to all places where it occurs.
-    """
-    tokenizer, distinct = _tokenizer(definition), words.dictionary.to_pylist()
+
+def _encode_distinct(distinct: list[str], definition: str) -> Iterator[bytes]:
+    """Ids of each word, as 32-bit integers."""
+    tokenizer = _tokenizer(definition)
     marker_id, marker = min((i, str(t.content)) for i, t in tokenizer.get_added_tokens_decoder().items())
-    ids, owner = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for first in range(0, len(distinct), WORDS_PER_CALL):
         some = distinct[first : first + WORDS_PER_CALL]
         joined = marker.join(some)
@@ -63,10 +67,30 @@ def encode_words(words: Words, definition: str) -> tuple[np.ndarray, np.ndarray]
         else:
             encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             found, place, keep = np.array(encoded.ids), np.array(encoded.word_ids), slice(None)
-        ids.append(found[keep])
-        owner.append(place[keep] + first)
-    flat = np.concatenate(ids)
-    counts = np.bincount(np.concatenate(owner), minlength=len(distinct))
+        ids = found[keep].astype(np.uint32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(place[keep], minlength=len(some)))).tolist()
+        yield from (ids[start:end] for start, end in zip([0, *ends], ends))
+
+
+def encode_words(words: Words, definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """Flat ids of all texts and the number of ids of each.
+
+    For a tokenizer with a special token that never joins words and drops blanks. Every distinct word is
+    encoded once and its ids are copied to all places where it occurs. Short frequent words are kept for
+    the next batches, so that these can be small.
+    """
+    distinct, frequent = words.dictionary.to_pylist(), _frequent_words(definition)
+    ids = [frequent.get(word) for word in distinct]
+    new = [i for i, found in enumerate(ids) if found is None]
+    for i, found in zip(new, _encode_distinct([distinct[i] for i in new], definition)):
+        ids[i] = found
+    if len(frequent) > FREQUENT_WORDS:
+        frequent.clear()
+    repeated = np.flatnonzero(np.bincount(words.codes, minlength=len(distinct)) > 1).tolist()
+    frequent.update((distinct[i], ids[i]) for i in repeated if len(distinct[i]) <= FREQUENT_LENGTH)
+
+    flat = np.frombuffer(b"".join(ids), np.uint32)
+    counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     starts = np.cumsum(counts) - counts
     of_word = counts[words.codes]
     total = np.concatenate([[0], np.cumsum(of_word)])[words.starts]
@@ -159,7 +183,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
         name = f"{part:06d}-{uuid.uuid4().hex}"
         writer, total = None, 0
         index_schema = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=TEXT_BYTES):
             if writer is None:
                 sinks = [store.open_output_stream(f"{place}/{name}{end}") for end in (".arrow", ".docs.arrow")]
                 writer, index = SequenceWriter(sinks[0], length, largest_id), pa.ipc.new_file(sinks[1], index_schema)

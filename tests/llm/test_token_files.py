@@ -6,9 +6,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from cellarbook.llm.token_files import SequenceFile, read_documents, write_tokens
+from cellarbook.llm import token_files
+from cellarbook.llm.token_files import SequenceFile, encode_words, read_documents, write_tokens
+from cellarbook.llm.words import words_of
 from cellarbook.session import new_table_path
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -41,3 +44,19 @@ def test_round_trip_and_random_access(spark, made_up_texts):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert read_documents(write_tokens(docs, new_table_path(spark, "t"), TOKENIZER, 2)).count() == 0
+
+
+def test_small_batches_reuse_frequent_words(made_up_texts, monkeypatch):
+    """Kept words change no id, are no longer than allowed, and make way for others."""
+    monkeypatch.setattr(token_files, "FREQUENT_WORDS", 50)
+    with open(TOKENIZER, encoding="utf-8") as source:
+        definition = source.read()
+    tokenizer, kept = Tokenizer.from_str(definition), token_files._frequent_words(definition)
+    texts, most = made_up_texts(60) + ["x" * 500 + " " + "x" * 500], 0
+    for first in range(0, len(texts), 5):
+        batch = texts[first : first + 5]
+        ids, counts = encode_words(words_of(pa.array(batch)), definition)
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+        assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(x) for x in expected]
+        most = max(most, len(kept))
+    assert 0 < most < 2000 and max(map(len, kept)) <= token_files.FREQUENT_LENGTH
