@@ -27,6 +27,7 @@ LEAST_TEXTS = 3
 GRADE_WORDS = (2, 5)
 PENALTY = 1e-3
 REJECTED_FROM = 0.5
+TEXT_BYTES = 4 << 20  # text taken at a time; a task's memory is some forty times as much
 
 
 class SeverityModel(NamedTuple):
@@ -61,7 +62,7 @@ def text_features(docs: DataFrame, known: np.ndarray | None = None) -> DataFrame
     """Feature hashes of each text's distinct words, four per word; 0 stands for one not in ``known``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=TEXT_BYTES):
             words = _letter_words(batch.column("text"))
             features = _word_features(words)
             if known is not None:
@@ -99,7 +100,7 @@ def _counts_by_task(docs: DataFrame, keys: np.ndarray) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(keys), np.int64)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=TEXT_BYTES):
             words = _letter_words(batch.column("text"))
             text, code = _distinct(words)
             total += _text_counts(_word_features(words)[code], text, keys)
@@ -176,7 +177,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.append(model.weights, 0.0)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=TEXT_BYTES):
             words = _letter_words(batch.column("text"))
             features = _word_features(words)
             place = np.searchsorted(model.keys, features)
