@@ -52,6 +52,9 @@ ORDER = _schema(f"{_ORDER_HEADER}, {_ORDER_CHILDREN}")
 # For jobs that read neither line items nor promotions, the bulk of a document.
 ORDER_HEADER = _schema(_ORDER_HEADER)
 
+# For jobs that only add up orders by day.
+ORDER_TOTALS = _schema("id string, orderPaidDate string, updatedAt string, subTotal string, total string")
+
 # billTo / shipTo are kept as raw text so that a missing field, JSON null and
 # an empty object can be told apart; this schema types the address itself.
 ADDRESS = (

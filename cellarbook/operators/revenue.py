@@ -493,6 +493,17 @@ def daily_revenue_chart(
     )
 
 
+def order_totals(orders: DataFrame, tz: str) -> DataFrame:
+    """The columns of the order fact that daily totals need, straight from current orders."""
+    d = F.col("doc")
+    return orders.select(
+        F.col("id").alias("order_id"),
+        F.to_date(local_wall_clock(d["orderPaidDate"], tz)).alias("order_date_key"),
+        to_currency(cents_or_zero(d["subTotal"])).alias("subtotal"),
+        to_currency(cents_or_zero(d["total"])).alias("order_total"),
+    )
+
+
 def daily_sales(order_fact: DataFrame) -> DataFrame:
     """Per local paid date (unpaid orders form the NULL group): totals and orders.
 

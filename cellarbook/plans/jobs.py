@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.config import DEFAULT_AS_OF
+from cellarbook.functions.documents import ORDER_TOTALS
 from cellarbook.functions.text import valid_id
 from cellarbook.operators import customers as C
 from cellarbook.operators import finance, incremental, kpi, quality, revenue, staff, staging, star
+from cellarbook.operators.current import current_commerce
 from cellarbook.plans import hourly
 from cellarbook.plans.warehouse import Warehouse
 from cellarbook.session import new_table_path
 from cellarbook.sources import landing
 from cellarbook.sources.buckets import BucketedTable
 from cellarbook.sources.store import VersionedTable
-from cellarbook.sources.tables import COMMERCE_FEEDS, ENTITY_OF_FEED, FEEDS
+from cellarbook.sources.tables import COMMERCE_FEEDS, ENTITY_OF_FEED, FEEDS, spread_rows
 
 AS_OF = DEFAULT_AS_OF
 
@@ -164,7 +166,9 @@ def daily_revenue_chart(spark, folder):
 
 
 def daily_sales(spark, folder):
-    return revenue.daily_sales(_wh(spark, folder).fct_order)
+    w = _wh(spark, folder)
+    orders = current_commerce(spread_rows(w.table("order_feed")), ORDER_TOTALS)
+    return revenue.daily_sales(revenue.order_totals(orders, w.tz))
 
 
 def daily_visitors(spark, folder):

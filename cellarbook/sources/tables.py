@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarbook.session import materialize
+
 COMMERCE_FEEDS = ("order_feed", "customer_feed", "membership_feed", "product_feed")
 EXPORT_FEEDS = ("guest_feed", "reservation_feed")
 FEEDS = COMMERCE_FEEDS + EXPORT_FEEDS
@@ -24,3 +26,13 @@ ENTITY_OF_FEED = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a warehouse folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread_rows(feed: DataFrame) -> DataFrame:
+    """A written copy of a feed whose rows are dealt evenly to files.
+
+    A scan has one task per row group at most, and a feed of millions of documents may
+    come in a few groups. Parsing them costs far more than moving their text once. The
+    copy is written because Spark moves filters, which parse too, before an exchange.
+    """
+    return materialize(feed.repartition("id", "data"))
