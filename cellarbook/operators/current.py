@@ -16,7 +16,7 @@ frequently re-fetched ids are collapsed map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.documents import is_json_object, parse
@@ -53,12 +53,19 @@ def current_commerce(feed: DataFrame, schema: str, every_load: bool = False) ->
     )
 
 
+def with_next_load(versions: DataFrame) -> DataFrame:
+    """Add ``next_load_ts``, when the next version of the id came; ``versions`` has one per id and load."""
+    return versions.withColumn("next_load_ts", F.lead("load_ts").over(Window.partitionBy("id").orderBy("load_ts")))
+
+
 def current_before(versions: DataFrame, moment: Column) -> DataFrame:
-    """Current documents as they were before ``moment``; ``versions`` has one per id and load."""
-    latest = versions.filter(F.col("load_ts") < moment).groupBy("id").agg(
-        F.max_by(F.struct("load_ts", "position", "doc"), "load_ts").alias("r")
-    )
-    return latest.select("id", "r.*")
+    """Current documents as they were before ``moment``, out of :func:`with_next_load`.
+
+    Every version says how long it stood, so that no document is moved, however many
+    moments are asked for.
+    """
+    stood = (F.col("load_ts") < moment) & (F.col("next_load_ts").isNull() | (F.col("next_load_ts") >= moment))
+    return versions.filter(stood).drop("next_load_ts")
 
 
 def commerce_version() -> Column:

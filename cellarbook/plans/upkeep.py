@@ -18,7 +18,7 @@ from cellarbook.functions.documents import CUSTOMER, MEMBERSHIP, ORDER, PRODUCT,
 from cellarbook.functions.text import valid_id
 from cellarbook.operators import customers as C
 from cellarbook.operators import finance, history, incremental, kpi, quality, staging
-from cellarbook.operators.current import commerce_version, current_before, current_commerce
+from cellarbook.operators.current import commerce_version, current_before, current_commerce, with_next_load
 from cellarbook.plans import staged
 from cellarbook.plans.warehouse import Warehouse
 from cellarbook.session import materialize, new_table_path, run_together
@@ -55,7 +55,10 @@ def document_versions(w: Warehouse) -> dict[str, DataFrame]:
         "current_products": ("product_feed", PRODUCT),
         "current_memberships": ("membership_feed", MEMBERSHIP),
     }
-    return {name: materialize(current_commerce(w.table(feed), schema, every_load=True)) for name, (feed, schema) in feeds.items()}
+    return {
+        name: materialize(with_next_load(current_commerce(w.table(feed), schema, every_load=True)))
+        for name, (feed, schema) in feeds.items()
+    }
 
 
 def record_segments(spark: SparkSession, folder: str, versions: dict[str, DataFrame], history: str, day: dt.date) -> None:

@@ -53,14 +53,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where one intermediate feeds several passes (a count, a sample and
     the final numbering, or many report branches): each pass then scans the
-    written copy instead of recomputing the whole lineage, and the copy
-    survives the loss of the executors that computed it.
+    columns it needs of the written copy instead of recomputing the whole
+    lineage, and the copy survives the loss of the executors that computed it.
+    It is compressed Parquet, a fraction of the size of the rows in memory.
     """
-    spark = df.sparkSession
-    root = storage_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = new_table_path(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_together(jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellarbook.operators import customers, incremental, quality, staging, star
+from cellarbook.operators.current import current_before, with_next_load
 from cellarbook.plans import upkeep
 from cellarbook.plans.warehouse import Warehouse
-from cellarbook.session import new_table_path
+from cellarbook.session import materialize, new_table_path
 from cellarbook.sources.lookups import read_lookup
 from cellarbook.sources.store import VersionedTable
+from cellarbook.sources.tables import spread_rows
 
 FEED = "id string, fetched_at timestamp, run_id bigint, position int, data string"
 T0 = dt.datetime(2024, 1, 1, 10)
@@ -119,3 +121,20 @@ def test_lookup_file_keeps_text_as_written(spark, tmp_path):
     schema = T.StructType.fromDDL("code string, name string, n int")
     rows = read_lookup(spark, str(path), schema).collect()
     assert set(map(tuple, rows)) == {("00501", ' a "b", c ', 1), (" é ", "two\nlines", None), (None, "x", 3)}
+
+
+def test_documents_before_a_moment_are_read_in_place(spark):
+    rows = [("a", 10, "old"), ("a", 20, "new"), ("b", 15, "only"), ("c", 30, "late"), ("a", None, "undated")]
+    versions = spark.createDataFrame(rows, "id string, load_ts int, doc string")
+    versions = materialize(with_next_load(versions))
+    assert versions.inputFiles()
+    for moment, expected in ((10, []), (20, ["old", "only"]), (21, ["new", "only"]), (99, ["late", "new", "only"])):
+        found = current_before(versions, F.lit(moment))
+        assert sorted(r.doc for r in found.collect()) == expected
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spread_rows_keeps_every_row(spark):
+    rows = [("a", "{}"), ("a", "{}"), (None, None), ("", "[1"), ("b", None)]
+    feed = spark.createDataFrame(rows, "id string, data string").coalesce(1)
+    assert sorted(map(repr, spread_rows(feed).collect())) == sorted(map(repr, feed.collect()))
