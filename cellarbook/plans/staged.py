@@ -46,7 +46,8 @@ def load_documents(spark: SparkSession, root: str, feed: str, rows: DataFrame) -
     name, table = DOCUMENTS[feed], documents(spark, root, feed)
     fresh = materialize(getattr(Warehouse(spark, "", overrides={feed: rows}), name))
     version = commerce_version() if feed in COMMERCE_FEEDS else export_version()
-    newer = materialize(incremental.newer_documents(table.read(), fresh, version))
+    stored = table.read()
+    newer = fresh if stored is None else materialize(incremental.newer_documents(stored, fresh, version))
     table.replace(newer, newer)
     return fresh
 
