@@ -37,7 +37,7 @@ from cellarbook.plans.warehouse import Warehouse
 from cellarbook.session import run_together
 from cellarbook.sources.buckets import BucketedTable
 from cellarbook.sources.store import VersionedTable
-from cellarbook.sources.tables import COMMERCE_FEEDS, FEEDS, read_table
+from cellarbook.sources.tables import COMMERCE_FEEDS, FEEDS, read_table, spread_rows
 
 RAW_NAMES = {
     "order_feed": "raw_orders",
@@ -74,7 +74,8 @@ def hourly_refresh(
         return stored
 
     # 1. land: quarantine, then clean and upsert every feed into its raw table
-    feeds = {name: read_table(spark, landed, name) for name in FEEDS}
+    spread = [partial(spread_rows, read_table(spark, landed, name)) for name in FEEDS]
+    feeds = dict(zip(FEEDS, run_together(spread)))
     publish("land", "quarantine", quality.quarantine_feeds({n: (df, n in COMMERCE_FEEDS) for n, df in feeds.items()}))
 
     def load_raw(name: str) -> None:
