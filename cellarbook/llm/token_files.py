@@ -14,9 +14,10 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
+from string import punctuation
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -30,7 +31,7 @@ SEQUENCE_LENGTH = 1024
 BATCH_SEQUENCES = 256
 WORDS_PER_CALL = 1000
 TEXT_BYTES = 4 << 20  # text encoded at a time; a task's memory is some forty times as much
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 400_000
 FREQUENT_LENGTH = 40
 
 
@@ -50,10 +51,33 @@ def _tokenizer(definition: str):
 
 @lru_cache(maxsize=2)
 def _frequent_words(definition: str) -> dict[str, bytes]:
-    """Ids of words that this process met more than once in a batch, as 32-bit integers."""
+    """Ids of words that this process met lately, as 32-bit integers."""
     return {}
 
 
+@lru_cache(maxsize=2)
+def _word_ends(definition: str) -> np.ndarray | None:
+    """For each id, whether it ends a word.
+
+    None if the tokenizer does not mark ends, or may join letters with the punctuation after them.
+    """
+    tokenizer = _tokenizer(definition)
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    letter, *marks = (tokenizer.encode(x, add_special_tokens=False).ids for x in ("a", *punctuation))
+    joined = [tokenizer.encode(f"a{x}", add_special_tokens=False).ids for x in punctuation]
+    if not suffix or joined != [letter + mark for mark in marks]:
+        return None
+    vocabulary = tokenizer.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends
+
+
+def _cut(ids: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    data, ends = ids.astype(np.uint32).tobytes(), (4 * ends).tolist()
+    return (data[start:end] for start, end in zip([0, *ends], ends))
+
+
 def _encode_distinct(distinct: list[str], definition: str) -> Iterator[bytes]:
     """Ids of each word, as 32-bit integers."""
     tokenizer = _tokenizer(definition)
@@ -61,34 +85,55 @@ def _encode_distinct(distinct: list[str], definition: str) -> Iterator[bytes]:
     for first in range(0, len(distinct), WORDS_PER_CALL):
         some = distinct[first : first + WORDS_PER_CALL]
         joined = marker.join(some)
-        if joined.count(marker) == len(some) - 1:  # a special token parts the words: the fastest way
+        if joined.count(marker) == len(some) - 1:  # a special token parts the words
             found = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.int64)
             place, keep = np.cumsum(found == marker_id), found != marker_id
         else:
             encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             found, place, keep = np.array(encoded.ids), np.array(encoded.word_ids), slice(None)
-        ids = found[keep].astype(np.uint32).tobytes()
-        ends = (4 * np.cumsum(np.bincount(place[keep], minlength=len(some)))).tolist()
-        yield from (ids[start:end] for start, end in zip([0, *ends], ends))
+        yield from _cut(found[keep], np.cumsum(np.bincount(place[keep], minlength=len(some))))
+
+
+def _encode_letters(distinct: list[str], definition: str) -> Iterator[bytes]:
+    """The same for words of letters only, which mostly need no special token between them."""
+    tokenizer, is_end = _tokenizer(definition), _word_ends(definition)
+    for first in range(0, len(distinct), WORDS_PER_CALL):
+        some = distinct[first : first + WORDS_PER_CALL]
+        found = np.array(tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids)
+        ends = np.flatnonzero(is_end[found]) + 1
+        yield from _cut(found, ends) if len(ends) == len(some) else _encode_distinct(some, definition)
+
+
+def _ids_of(distinct: list[str], definition: str) -> list[bytes]:
+    """Ids of each word; letters and the punctuation after them are looked up apart."""
+    known = _frequent_words(definition)
+    if len(known) > FREQUENT_WORDS:  # the oldest make way
+        for part in list(islice(known, len(known) - FREQUENT_WORDS // 2)):
+            del known[part]
+    apart, stems = _word_ends(definition) is not None, distinct
+    if apart:
+        stems = [stem if stem.isalpha() else word for word in distinct for stem in (word.rstrip(punctuation),)]
+    tails = [word[len(stem) :] for word, stem in zip(distinct, stems)]
+    new = [part for part in {*stems, *tails} if part and part not in known]
+    letters = [part for part in new if apart and part.isalpha()]
+    others = [part for part in new if not (apart and part.isalpha())]
+    known.update(zip(letters, _encode_letters(letters, definition)))
+    known.update(zip(others, _encode_distinct(others, definition)))
+    ids = [known[stem] + known[tail] if tail else known[stem] for stem, tail in zip(stems, tails)]
+    for part in new:
+        if len(part) > FREQUENT_LENGTH:
+            del known[part]
+    return ids
 
 
 def encode_words(words: Words, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """Flat ids of all texts and the number of ids of each.
 
     For a tokenizer with a special token that never joins words and drops blanks. Every distinct word is
-    encoded once and its ids are copied to all places where it occurs. Short frequent words are kept for
-    the next batches, so that these can be small.
+    encoded once and its ids are copied to all places where it occurs. Short words are kept for the next
+    batches, so that these can be small.
     """
-    distinct, frequent = words.dictionary.to_pylist(), _frequent_words(definition)
-    ids = [frequent.get(word) for word in distinct]
-    new = [i for i, found in enumerate(ids) if found is None]
-    for i, found in zip(new, _encode_distinct([distinct[i] for i in new], definition)):
-        ids[i] = found
-    if len(frequent) > FREQUENT_WORDS:
-        frequent.clear()
-    repeated = np.flatnonzero(np.bincount(words.codes, minlength=len(distinct)) > 1).tolist()
-    frequent.update((distinct[i], ids[i]) for i in repeated if len(distinct[i]) <= FREQUENT_LENGTH)
-
+    ids = _ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist(), definition)
     flat = np.frombuffer(b"".join(ids), np.uint32)
     counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     starts = np.cumsum(counts) - counts
@@ -212,9 +257,9 @@ def read_documents(files: DataFrame) -> DataFrame:
     The checksum is over the ids as little-endian unsigned 32-bit integers.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, start in zip(batch["file"], batch["start"]):
+            for file, start in zip(batch.column("file").to_pylist(), batch.column("start").to_pylist()):
                 tokens, place = SequenceFile(f"{file}.arrow"), 0
                 store, path = fs.FileSystem.from_uri(f"{file}.docs.arrow")
                 with store.open_input_file(path) as source:
@@ -222,11 +267,12 @@ def read_documents(files: DataFrame) -> DataFrame:
                 counts = documents.column("n_tokens").to_numpy()
                 starts = np.cumsum(counts) - counts
                 sums = [zlib.crc32(tokens.ids(s, n).astype("<u4")) for s, n in zip(starts.tolist(), counts.tolist())]
-                doc_id = documents.column("doc_id").to_pandas(types_mapper=pd.ArrowDtype)
-                yield pd.DataFrame({"doc_id": doc_id, "start": starts + start, "n_tokens": counts, "ids_crc32": sums})
+                doc_id = documents.column("doc_id").combine_chunks()  # written in several batches
+                columns = [doc_id, pa.array(starts + start), pa.array(counts), pa.array(sums, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     # A number keeps Spark from merging the partitions of this small table.
-    return files.repartition(max(1, files.count()), "part").mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return files.repartition(max(1, files.count()), "part").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -41,6 +41,28 @@ def test_round_trip_and_random_access(spark, made_up_texts):
             assert ids[mask].tolist() == part[16 * index : 16 * index + 16].tolist()
 
 
+def test_files_of_several_batches_read_back_whole(spark, made_up_texts, monkeypatch):
+    monkeypatch.setattr(token_files, "TEXT_BYTES", 500)
+    texts, tokenizer = made_up_texts(60), Tokenizer.from_file(TOKENIZER)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    files = write_tokens(docs, new_table_path(spark, "t"), TOKENIZER, end_id=2, length=16)
+    found = {r.doc_id: (r.n_tokens, r.ids_crc32) for r in read_documents(files).collect()}
+    ids = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for text in texts]
+    assert found == {i: (len(x), zlib.crc32(x.tobytes())) for i, x in enumerate(ids)}
+
+
+def test_words_of_letters_marks_and_special_tokens():
+    """Made-up words whose letters, punctuation or special tokens lie close together."""
+    with open(TOKENIZER, encoding="utf-8") as source:
+        definition = source.read()
+    words = ["end.", "end", "End?!", "it's,", "o'", "İi", "é", "e\u0301.",
+             "x<|endoftext|>", "<|endoftext|>", "|>", "—,", "9.", "a1%%", "ﬁ#", "ß$$"]
+    texts, tokenizer = [" ".join(words), *words], Tokenizer.from_str(definition)
+    ids, counts = encode_words(words_of(pa.array(texts)), definition)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(x) for x in expected]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert read_documents(write_tokens(docs, new_table_path(spark, "t"), TOKENIZER, 2)).count() == 0
