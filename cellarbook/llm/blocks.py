@@ -29,12 +29,17 @@ ANSWER_TYPE = "array<struct<bucket: int, known: binary>>"
 
 
 class Digits(NamedTuple):
-    """Distinct digits by bucket, the first row that has each, and the digit of each row."""
+    """Distinct digits by bucket, the first row that has each, and the digit of each row.
+
+    Digits of one ``kind`` lie in one bucket. With kinds, a block also learns which of its
+    digits are not the only one of their kind.
+    """
 
     buckets: np.ndarray
     keys: np.ndarray
     first: np.ndarray
     group: np.ndarray
+    kinds: np.ndarray | None = None
 
 
 def grouped(buckets: np.ndarray, keys: np.ndarray) -> Digits:
@@ -59,10 +64,11 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
-def known_digits(answer: dict[int, bytes], buckets: np.ndarray) -> np.ndarray:
-    """The bits of an answer in the order of the digits."""
-    names, sizes = np.unique(buckets, return_counts=True)
-    parts = [np.unpackbits(np.frombuffer(answer[b], np.uint8), count=n) for b, n in zip(names.tolist(), sizes.tolist())]
+def known_digits(answer: dict[int, bytes], buckets: np.ndarray, question: int = 0) -> np.ndarray:
+    """The bits of an answer in the order of the digits; question 1 is the one about kinds."""
+    names, sizes = (x.tolist() for x in np.unique(buckets, return_counts=True))
+    bits = [np.unpackbits(np.frombuffer(answer[b], np.uint8), count=n * (question + 1)) for b, n in zip(names, sizes)]
+    parts = [x[n * question :] for x, n in zip(bits, sizes)]
     return np.concatenate([*parts, np.zeros(0, np.uint8)]).astype(bool)
 
 
@@ -112,9 +118,16 @@ def spread(blocks: DataFrame) -> DataFrame:
     return blocks.repartition(min(max(1, blocks.count()), MOST_TASKS))
 
 
+def several(values: np.ndarray) -> np.ndarray:
+    """For each value, whether it occurs more than once."""
+    _, group, count = np.unique(values, return_inverse=True, return_counts=True)
+    return count[group] > 1
+
+
 def _answers(rows: pd.DataFrame) -> pd.DataFrame:
     """For each digit of a bucket, whether another block has it or, with documents, has an earlier one.
 
+    With kinds, a second bit per digit tells whether any block has another digit of its kind.
     A negative bucket returns what blocks sent for themselves.
     """
     if rows["bucket"].iloc[0] < 0:
@@ -122,7 +135,7 @@ def _answers(rows: pd.DataFrame) -> pd.DataFrame:
     short = rows["docs"].isna().all()
     keys = [np.frombuffer(x, np.uint32 if short else np.uint64) for x in rows["keys"]]
     flat, ends = np.concatenate(keys), np.cumsum([len(x) for x in keys])
-    _, group, count = np.unique(flat, return_inverse=True, return_counts=True)
+    _, first, group, count = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
     if short:
         known = count[group] > 1
     else:
@@ -130,7 +143,12 @@ def _answers(rows: pd.DataFrame) -> pd.DataFrame:
         least = np.full(len(count), np.iinfo(np.int64).max)
         np.minimum.at(least, group, docs)
         known = least[group] < docs
-    bits = [np.packbits(part).tobytes() for part in np.split(known, ends[:-1])]
+    parts = np.split(known, ends[:-1])
+    if rows["kinds"].notna().all():
+        kinds = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["kinds"]])
+        mixed = several(kinds[first])[group]
+        parts = [np.concatenate(x) for x in zip(parts, np.split(mixed, ends[:-1]))]
+    bits = [np.packbits(part).tobytes() for part in parts]
     return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "known": bits})
 
 
@@ -149,20 +167,22 @@ def ask(blocks: DataFrame, digits_of: Callable[[dict], tuple[Digits, np.ndarray
                 parts = [slice(*cut) for cut in zip(cuts, cuts[1:])]
                 names = [int(digits.buckets[p.start]) for p in parts]
                 keys = [digits.keys[p].tobytes() for p in parts]
-                first = [None if docs is None else docs[p].tobytes() for p in parts]
+                first, kinds = ([None if x is None else x[p].tobytes() for p in parts] for x in (docs, digits.kinds))
                 if state is not None:
                     names.append(-1 - row["block"] % buckets)
                     keys.append(state)
                     first.append(None)
+                    kinds.append(None)
                 columns = [pa.array([row["block"]] * len(names), pa.int64()), pa.array(names, pa.int32())]
-                columns += [pa.array(x, pa.binary()) for x in (keys, first)]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "bucket", "keys", "docs"])
+                columns += [pa.array(x, pa.binary()) for x in (keys, first, kinds)]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "bucket", "keys", "docs", "kinds"])
 
-    digits = spread(blocks).mapInArrow(run, "block long, bucket int, keys binary, docs binary")
+    digits = spread(blocks).mapInArrow(run, "block long, bucket int, keys binary, docs binary, kinds binary")
     known = digits.groupBy("bucket").applyInPandas(_answers, "block long, bucket int, known binary")
     answers = known.groupBy("block").agg(F.collect_list(F.struct("bucket", "known")).alias("new"))
-    joined = blocks.join(answers, "block", "left")
-    return stored(joined.select("block", "file", "n_bytes", F.coalesce("new", "answer").alias("answer")), "block-answers")
+    joined = blocks.drop("answer").join(answers, "block", "left")
+    answer = F.coalesce("new", F.array().cast(ANSWER_TYPE)).alias("answer")
+    return stored(joined.select("block", "file", "n_bytes", answer), "block-answers")
 
 
 def answer_of(row: dict) -> dict[int, bytes]:

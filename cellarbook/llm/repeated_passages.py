@@ -9,7 +9,8 @@ the most significant first, and only what shares all digits so far goes on:
    smallest hash. Neighbouring windows mostly have the same anchor and form a run,
    which takes part as one. Runs whose anchor no other document has drop out.
 2. *Run.* All bytes that a run covers. A run that an earlier document holds whole
-   is removed whole.
+   is removed whole. If all runs with its anchor are alike, it is settled: no other
+   window can have that anchor. So copies of whole texts end here.
 3. *Short window.* 32 bits of each window of the other runs. Windows that no other
    document has drop out.
 4. *Window.* All bytes of the windows that are left.
@@ -34,7 +35,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellarbook.llm.blocks import Digits, answer_of, ask, bucket_of, grouped, known_digits, read_block, spread, write_blocks
+from cellarbook.llm.blocks import Digits, answer_of, ask, bucket_of, grouped, known_digits, read_block, several, spread, write_blocks
 from cellarbook.llm.words import scramble
 from cellarbook.session import new_table_path
 
@@ -46,20 +47,35 @@ PLACE_BITS = np.uint64(21)  # enough for a place in a slice and its overlap
 
 
 class Windows(NamedTuple):
-    """Runs of windows (first window and their number) and the parts removed so far (start and end)."""
+    """Runs of windows and the parts removed so far (start and end).
+
+    A run has a first window, a number of windows and the place of its anchor, which
+    single windows lack.
+    """
 
     starts: np.ndarray
     counts: np.ndarray
+    anchors: np.ndarray
     removed: np.ndarray
 
+    def only(self, kept: np.ndarray) -> Windows:
+        anchors = self.anchors[kept] if len(self.anchors) else self.anchors
+        return Windows(self.starts[kept], self.counts[kept], anchors, self.removed)
+
     def packed(self) -> bytes:
-        """As small numbers, which compress well: differences of neighbours, modulo 2^32."""
-        return pickle.dumps([np.diff(x.astype(np.uint32), prepend=np.uint32(0)) for x in (self.starts, self.counts, *self.removed)])
+        """As distances to the neighbour, which are small numbers, byte by byte and compressed."""
+        gaps = self.starts - np.concatenate(([0], (self.starts + self.counts)[:-1]))[: len(self.starts)]
+        numbers = (gaps, self.counts, self.anchors - self.starts[: len(self.anchors)], *np.diff(self.removed, prepend=0))
+        data = pickle.dumps([x.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes() for x in numbers])
+        return len(data).to_bytes(8) + pa.compress(data, codec="zstd", asbytes=True)
 
     @classmethod
     def unpacked(cls, data: bytes) -> Windows:
-        starts, counts, *removed = (np.cumsum(x, dtype=np.uint32).astype(np.int64) for x in pickle.loads(data))
-        return cls(starts, counts, np.stack(removed))
+        parts = pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8]), codec="zstd", asbytes=True))
+        numbers = (np.frombuffer(x, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel() for x in parts)
+        gaps, counts, anchors, *removed = (x.view(np.int32).astype(np.int64) for x in numbers)
+        starts = np.cumsum(gaps + counts) - counts
+        return cls(starts, counts, anchors + starts[: len(anchors)], np.cumsum(removed, axis=1))
 
 
 @lru_cache(maxsize=1)
@@ -111,9 +127,9 @@ class Block:
     def doc_of(self, starts: np.ndarray) -> np.ndarray:
         return self.docs[np.searchsorted(self.ends, starts, side="right") - 1]
 
-    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First window, number of windows and anchor's hash of each run."""
-        mask, found = (np.uint64(1) << PLACE_BITS) - np.uint64(1), [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)]
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First window, number of windows, anchor's place and anchor's hash of each run."""
+        mask, found = (np.uint64(1) << PLACE_BITS) - np.uint64(1), [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)]
         for begin in range(0, len(self.data) - self.length + 1, SLICE_BYTES):
             part = self.data[begin : begin + SLICE_BYTES + self.length - 1]
             grams = Sums.of(part).hashes(slice(None), self.anchor)
@@ -122,36 +138,39 @@ class Block:
             starts = np.flatnonzero(self.whole[begin : begin + len(least)])
             places = (least[starts] & mask).astype(np.int64)
             first = np.flatnonzero(np.diff(places, prepend=-1))
-            found.append((starts[first] + begin, np.diff(first, append=len(starts)), grams[places[first]]))
+            places, counts = places[first], np.diff(first, append=len(starts))
+            found.append((starts[first] + begin, counts, places + begin, grams[places]))
         return tuple(np.concatenate(x) for x in zip(*found))
 
-    def hashes(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent hashes of the window at each start; starts ascend."""
-        found = np.zeros((2, len(starts)), dtype=np.uint64)
+    def hashes(self, starts: np.ndarray, width: int, kinds: tuple[bool, ...] = (False, True)) -> np.ndarray:
+        """Independent hashes of the ``width`` bytes from each start on; starts ascend."""
+        found = np.zeros((len(kinds), len(starts)), dtype=np.uint64)
         borders = np.searchsorted(starts, np.arange(0, len(self.data) + SLICE_BYTES, SLICE_BYTES)).tolist()
         for number, (first, end) in enumerate(zip(borders, borders[1:])):
             begin = number * SLICE_BYTES
             part = self.data[begin : begin + SLICE_BYTES + self.length - 1]
             if end > first:
-                for row, other in enumerate((False, True)):
-                    found[row, first:end] = Sums.of(part, other).hashes(starts[first:end] - begin, self.length)
-        return found[0], found[1]
+                for row, other in enumerate(kinds):
+                    found[row, first:end] = Sums.of(part, other).hashes(starts[first:end] - begin, width)
+        return found
 
     def digits(self, number: int, windows: Windows | None) -> tuple[Windows, Digits]:
         """Digits of a pass over what is left; the first pass starts with all windows of the block."""
         if number == 0:
-            starts, counts, keys = self.runs()
-            windows = Windows(starts, counts, np.zeros((2, 0), dtype=np.int64))
+            *runs, keys = self.runs()
+            windows = Windows(*runs, np.zeros((2, 0), dtype=np.int64))
             return windows, grouped(bucket_of(keys, self.buckets), keys.astype(np.uint32))
-        starts, counts, removed = windows
-        if number == 2:
-            starts = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-            windows = Windows(starts, np.ones(len(starts), dtype=np.int64), removed)
-        keys, other = self.hashes(starts)
+        starts, counts, anchors, removed = windows
         if number == 1:
-            end_keys, end_other = self.hashes(starts + counts - 1)
+            (keys,), (end_keys,) = (self.hashes(x, self.length, (True,)) for x in (starts, starts + counts - 1))
             keys = scramble(keys * np.uint64(3) + end_keys + counts.astype(np.uint64))
-            other = scramble(other * np.uint64(3) + end_other)
+            kinds = self.hashes(anchors, self.anchor, (False,))[0]
+            digits = grouped(bucket_of(kinds, self.buckets), keys)
+            return windows, digits._replace(kinds=kinds[digits.first].astype(np.uint32))
+        if number == 2:
+            starts = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+            windows = Windows(starts, np.ones(len(starts), dtype=np.int64), anchors[:0], removed)
+        keys, other = self.hashes(starts, self.length)
         return windows, grouped(bucket_of(other, self.buckets), other.astype(np.uint32) if number == 2 else keys)
 
     def settle(self, number: int, windows: Windows, digits: Digits, answer: dict[int, bytes]) -> Windows:
@@ -159,13 +178,16 @@ class Block:
         known = known_digits(answer, digits.buckets)
         if number % 2 == 0:
             known |= np.bincount(digits.group, minlength=len(known)) > 1
-            return Windows(*(x[known[digits.group]] for x in windows[:2]), windows.removed)
+            return windows.only(known[digits.group])
         docs = self.doc_of(windows.starts)
         repeated = known[digits.group] | (docs > docs[digits.first][digits.group])
         starts, counts = (x[repeated] for x in windows[:2])
         parts = np.stack([starts, starts + counts - 1 + self.length])
-        left = (x[~repeated] for x in windows[:2])
-        return Windows(*left, np.concatenate([windows.removed, parts], axis=1))
+        left = ~repeated
+        if digits.kinds is not None:
+            mixed = several(digits.buckets.astype(np.uint64) << np.uint64(32) | digits.kinds)
+            left &= (mixed | known_digits(answer, digits.buckets, 1))[digits.group]
+        return windows.only(left)._replace(removed=np.concatenate([windows.removed, parts], axis=1))
 
     def after(self, number: int, answer: dict[int, bytes]) -> Windows:
         """What is left after pass ``number``; its answer brings the windows that went into it."""

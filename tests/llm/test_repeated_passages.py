@@ -88,3 +88,19 @@ def test_small_blocks_and_slices_change_nothing():
 
 def test_empty_table(spark):
     assert found(spark, [], 50) == []
+
+
+def test_copies_of_whole_texts_are_settled_as_runs():
+    """The first of several equal texts does not go on with each of its windows."""
+    import pyarrow as pa
+
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("abcdefgh ", k=2000)) for _ in range(3)]  # made up
+    texts += [*texts, texts[0][:1000] + "-" + texts[0][1000:]]
+    block = repeated_passages.Block(pa.array(texts, pa.large_string()), pa.array(range(7)), 50, 1)
+    windows = None
+    for number in range(2):
+        windows, digits = block.digits(number, windows)
+        windows = block.settle(number, windows, digits, {0: bytes(len(digits.keys) // 8 + 1)})
+    assert 0 < windows.counts.sum() < 200
+    assert all(abs(start % 12_000 - 975) < 100 for start in windows.starts)
