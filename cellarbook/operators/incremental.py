@@ -157,8 +157,7 @@ def load_commerce_batch(table: BucketedTable, feed: DataFrame, loaded_at: dt.dat
     # Counted with a separate one-column aggregate: an observed metric is not
     # reliably delivered inside a streaming micro-batch.
     dropped = feed.select("id").agg(F.count_if(~F.coalesce(valid_id(F.col("id")), F.lit(False)))).first()[0]
-    batch = materialize(later_arrivals(current, raw_envelope(clean_batch(feed), loaded_at)))
-    table.replace(batch, batch)
+    table.upsert(later_arrivals(current, raw_envelope(clean_batch(feed), loaded_at)))
     return LoadReport(as_utc(watermark), int(dropped or 0))
 
 

@@ -75,8 +75,7 @@ class BucketedTable:
         read from this table. Without any key, only ``positions`` are recorded.
         """
         state = self.state()
-        seq, name = state.seq + 1, uuid.uuid4().hex
-        changed, folder = f"{self.root}/changed/{seq:06d}-{name}", f"{self.root}/rows/{seq:06d}-{name}"
+        changed, folder = self._new_folders(state)
         bucket = self._bucket(state.buckets).alias("bucket")
         keys.select(self.key, bucket).distinct().write.parquet(changed)
         keys = self.spark.read.parquet(changed)
@@ -85,19 +84,55 @@ class BucketedTable:
             return 0
         folders = {b: path for b, path in state.folders.items() if b not in touched}
         if touched:
-            stored = self.read(touched)
-            if stored is not None:
-                gone = keys.select(F.col(self.key).alias("gone"))
-                kept = stored.join(gone, F.col(self.key).eqNullSafe(F.col("gone")), "left_anti")
-                rows = kept.unionByName(rows.select(*stored.columns))
+            kept = self._kept(touched, keys)
+            if kept is not None:
+                rows = kept.unionByName(rows.select(*kept.columns))
             rows.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(folder)
             folders |= {b: f"{folder}/bucket={b}" for b in self._written(folder)}
-        line = [(
-            seq, state.buckets, list(folders.items()), changed, list((state.positions | (positions or {})).items())
-        )]
-        self.spark.createDataFrame(line, MANIFEST).coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
+        self._record(state, folders, changed, positions or {})
         return len(touched)
 
+    def upsert(self, rows: DataFrame) -> int:
+        """Put ``rows`` in the place of all rows with one of their keys; returns how many buckets were rewritten.
+
+        ``rows`` are computed once and written where they stay, so large rows move no
+        further than their own computation moves them.
+        """
+        state = self.state()
+        changed, folder = self._new_folders(state)
+        bucket = self._bucket(state.buckets)
+
+        def add(part: DataFrame) -> None:
+            part = part.withColumn("bucket", bucket)
+            part.write.mode("append").option("compression", "zstd").partitionBy("bucket").parquet(folder)
+
+        add(rows)
+        touched = self._written(folder)
+        if not touched:
+            return 0
+        self.spark.read.parquet(folder).select(self.key, "bucket").write.parquet(changed)
+        kept = self._kept(list(touched), self.spark.read.parquet(changed))
+        if kept is not None:
+            add(kept)
+        self._record(state, state.folders | {b: f"{folder}/bucket={b}" for b in touched}, changed, {})
+        return len(touched)
+
+    def _new_folders(self, state: State) -> tuple[str, str]:
+        """Folders for the changed keys and the rows of the next change."""
+        name = f"{state.seq + 1:06d}-{uuid.uuid4().hex}"
+        return f"{self.root}/changed/{name}", f"{self.root}/rows/{name}"
+
+    def _kept(self, buckets: list[int], keys: DataFrame) -> DataFrame | None:
+        """Stored rows of some buckets without those of ``keys``."""
+        stored = self.read(buckets)
+        gone = keys.select(F.col(self.key).alias("gone"))
+        return None if stored is None else stored.join(gone, F.col(self.key).eqNullSafe(F.col("gone")), "left_anti")
+
+    def _record(self, state: State, folders: dict[int, str], changed: str, positions: dict[str, int]) -> None:
+        """Make a written change current."""
+        line = [(state.seq + 1, state.buckets, list(folders.items()), changed, list((state.positions | positions).items()))]
+        self.spark.createDataFrame(line, MANIFEST).coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
+
     def _written(self, folder: str) -> set[int]:
         try:
             files = self.spark.read.parquet(folder).inputFiles()

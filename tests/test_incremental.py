@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from cellarbook.operators import incremental
-from cellarbook.session import new_table_path
+from cellarbook.session import new_table_path, storage_root
 from cellarbook.sources.buckets import BucketedTable
 from cellarbook.streaming.raw_upsert import upsert_stream
 
@@ -99,6 +100,16 @@ def test_load_can_be_rerun_after_a_crash_before_the_manifest(spark, monkeypatch)
     assert table.read().count() == 3
 
 
+def test_documents_of_a_load_are_written_once(spark):
+    """No copy of the documents is stored beside the table."""
+    folder = Path(storage_root(spark)) / "cellarbook"
+    table, before = _table(spark), set(folder.glob("*"))
+    for part in ("run_id = 1", "run_id = 2"):
+        incremental.load_commerce_batch(table, _feed(spark).filter(part), dt.datetime.now(dt.timezone.utc))
+    assert set(folder.glob("*")) - before == {Path(table.root)}
+    assert table.read().count() == 3
+
+
 def test_stream_of_single_files_and_new_checkpoint(spark, tmp_path):
     feed = _feed(spark)
     landing = str(tmp_path / "landing")
