@@ -30,6 +30,13 @@ LEAST_LISTS = 48
 SOUGHT_RECALL = 0.99
 TRIAL_QUERIES = 1000
 BLOCK_ROWS = 2048
+MATRIX_CELLS = 1 << 20
+
+
+def _row_blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """Slices of the rows of a large matrix, so that only ``MATRIX_CELLS`` of it are held at once."""
+    step = max(1, MATRIX_CELLS // n_columns)
+    return (slice(at, at + step) for at in range(0, n_rows, step))
 
 
 class Centroids(NamedTuple):
@@ -66,10 +73,14 @@ class Centroids(NamedTuple):
 
     def lists_of(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Nearest lists of each vector, and which of them hold it: the first, and others hardly farther."""
-        far = self.distances(_lifted(vectors, self.radius))
-        near = np.argsort(far, axis=1, kind="stable")[:, :MOST_COPIES]
-        far = np.take_along_axis(far, near, 1)
-        return near, far <= BORDER_RATIO * far[:, :1] + 1e-12
+        near = np.empty((len(vectors), min(MOST_COPIES, len(self.points))), np.int64)
+        held = np.empty(near.shape, bool)
+        for part in _row_blocks(len(vectors), len(self.points)):
+            far = self.distances(_lifted(vectors[part], self.radius))
+            near[part] = np.argsort(far, axis=1, kind="stable")[:, :MOST_COPIES]
+            far = np.take_along_axis(far, near[part], 1)
+            held[part] = far <= BORDER_RATIO * far[:, :1] + 1e-12
+        return near, held
 
 
 def fit_centroids(sample: np.ndarray, n_lists: int, radius: float, rounds: int = 8) -> Centroids:
@@ -77,8 +88,8 @@ def fit_centroids(sample: np.ndarray, n_lists: int, radius: float, rounds: int =
     rng = np.random.default_rng(0)
     points = sample[rng.permutation(len(sample))[:n_lists]]
     for _ in range(rounds):
-        squares = (points**2).sum(1)[None, :] - 2 * sample @ points.T
-        owner = squares.argmin(1)
+        squares = (points**2).sum(1)[None, :]
+        owner = np.concatenate([(squares - 2 * sample[part] @ points.T).argmin(1) for part in _row_blocks(len(sample), len(points))])
         count = np.bincount(owner, minlength=len(points))
         sums = np.zeros_like(points)
         np.add.at(sums, owner, sample)
@@ -89,9 +100,11 @@ def fit_centroids(sample: np.ndarray, n_lists: int, radius: float, rounds: int =
             if count[spare] < count[full] / 4:
                 points[spare] = sample[rng.choice(np.flatnonzero(owner == full))]
     points = np.unique(points, axis=0)
-    squares = (points**2).sum(1)[None, :] - 2 * points @ points.T
-    links = np.zeros(squares.shape, bool)
-    np.put_along_axis(links, squares.argsort(1)[:, : GRAPH_DEGREE + 1], True, 1)
+    squares = (points**2).sum(1)[None, :]
+    links = np.zeros((len(points), len(points)), bool)
+    for part in _row_blocks(len(points), len(points)):
+        near = (squares - 2 * points[part] @ points.T).argsort(1)[:, : GRAPH_DEGREE + 1]
+        np.put_along_axis(links[part], near, True, 1)
     return Centroids(points, links | links.T, radius)
 
 
@@ -124,18 +137,24 @@ def search_limits(
     """
     if not len(queries):
         return LEAST_LISTS, LEAST_RATIO
-    vectors, asked = _matrix(sample["vector"]), _matrix(queries["vector"])
-    scores = asked @ vectors.T
-    scores[queries["vec_id"].to_numpy()[:, None] == sample["vec_id"].to_numpy()] = -np.inf
+    vectors, every_asked = _matrix(sample["vector"]), _matrix(queries["vector"])
+    ids, asked_ids = sample["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     few = min(len(sample), -(-count * len(sample) // n_rows))
-    close = np.argpartition(-scores, few - 1, axis=1)[:, :few]
-    query = np.repeat(np.arange(len(asked)), few)
-    far = centroids.distances(_aimed(asked, centroids.radius))
-    near, held = centroids.lists_of(vectors[close.ravel()])
-    first = np.where(held, far.argsort(1).argsort(1)[query[:, None], near], len(centroids.points)).min(1)
-    far = np.maximum(np.sort(far, axis=1), 1e-9)
-    lists = np.quantile(first, SOUGHT_RECALL, method="higher") + 1
-    ratio = np.quantile(far[query, first] / far[query, 0], SOUGHT_RECALL, method="higher")
+    places, ratios = [], []
+    for part in _row_blocks(len(every_asked), len(sample)):
+        asked = every_asked[part]
+        scores = asked @ vectors.T
+        scores[asked_ids[part, None] == ids] = -np.inf
+        close = np.argpartition(-scores, few - 1, axis=1)[:, :few]
+        query = np.repeat(np.arange(len(asked)), few)
+        far = centroids.distances(_aimed(asked, centroids.radius))
+        near, held = centroids.lists_of(vectors[close.ravel()])
+        first = np.where(held, far.argsort(1).argsort(1)[query[:, None], near], len(centroids.points)).min(1)
+        far = np.maximum(np.sort(far, axis=1), 1e-9)
+        places.append(first)
+        ratios.append(far[query, first] / far[query, 0])
+    lists = np.quantile(np.concatenate(places), SOUGHT_RECALL, method="higher") + 1
+    ratio = np.quantile(np.concatenate(ratios), SOUGHT_RECALL, method="higher")
     return max(LEAST_LISTS, int(lists)), max(LEAST_RATIO, float(ratio))
 
 
@@ -202,6 +221,18 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
+def drawn_vectors(rows: DataFrame, n_rows: int, most: int) -> pd.DataFrame:
+    """The ``most`` of ``n_rows`` vectors with the smallest hashes of their ids: the same sample in every run.
+
+    Only about twice as many are sorted. Without that bound each task would pass on
+    ``most`` vectors of its own.
+    """
+    draw = F.xxhash64("vec_id")
+    if n_rows > 2 * most:
+        rows = rows.where(draw < -(2**63) + 2**65 * most // n_rows)
+    return rows.orderBy(draw).limit(most).toArrow().to_pandas()
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` vectors with the largest inner product for each query.
 
@@ -218,7 +249,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
     schema = "query_id long, rank int, vec_id long, score double"
     if not n_rows:
         return vectors.sparkSession.createDataFrame([], schema)
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
+    sample = drawn_vectors(rows, n_rows, SAMPLE_ROWS)
     n_lists = min(-(-n_rows // LIST_ROWS), -(-len(sample) // 8))
     centroids = fit_centroids(_lifted(_matrix(sample["vector"]), longest), n_lists, longest)
 
@@ -228,7 +259,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
     for row in lists.groupBy("list").count().collect():  # one row per centroid
         list_rows[row["list"]] = row["count"]
     asked = stored(usable_vectors(queries), "queries")
-    trial = asked.orderBy(F.xxhash64("vec_id")).limit(TRIAL_QUERIES).toPandas()
+    trial = drawn_vectors(asked, asked.count(), TRIAL_QUERIES)
     width, ratio = search_limits(centroids, sample, trial, n_rows, count)
     route = _route(centroids, width, ratio, list_rows, 2 * MOST_COPIES * count)
     asked = asked.mapInPandas(route, "list long, query_id long, query array<double>")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 
+from cellarbook.llm import vector_search
 from cellarbook.llm.vector_search import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -52,3 +56,27 @@ def test_few_and_no_rows(spark):
     found = nearest_vectors(table, table.where("vec_id = 0")).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 2, 3.0), (0, 2, 1, 1.0)]
     assert nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_memory_of_fitting_and_limits():
+    """No matrix of all sampled vectors by all lists or queries (64 MB each here) is held at once."""
+    vectors = np.random.default_rng(3).normal(size=(8000, 8))
+    sample = pd.DataFrame({"vec_id": range(8000), "vector": list(vectors)})
+    radius = np.linalg.norm(vectors, axis=1).max()
+    tracemalloc.start()
+    try:
+        centroids = vector_search.fit_centroids(vector_search._lifted(vectors, radius), 1000, radius, rounds=2)
+        vector_search.search_limits(centroids, sample, sample[:1000], 10**7, 20)
+        centroids.lists_of(vectors)
+        assert tracemalloc.get_traced_memory()[1] < 48e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_drawn_vectors_have_the_smallest_hashes(spark):
+    table = spark.range(5000).selectExpr("id AS vec_id", "array(double(id), 1D) AS vector")
+    hashed = table.selectExpr("vec_id", "xxhash64(vec_id) AS hash").toPandas().sort_values("hash")["vec_id"].tolist()
+    for most in (100, 2499, 2500, 6000):
+        drawn = vector_search.drawn_vectors(table, 5000, most)
+        assert drawn["vec_id"].tolist() == hashed[:most]
+        assert [v.tolist() for v in drawn["vector"]] == [[i, 1.0] for i in hashed[:most]]
